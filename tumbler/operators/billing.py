@@ -52,19 +52,23 @@ def completed_selection(orders: DataFrame, start: DateLike = None, end: DateLike
     return filter_range(sel, "completed_at", start, end)
 
 
+def completed_kpis_of(balanced: DataFrame) -> DataFrame:
+    """KPI row over already-selected completed orders carrying their balances."""
+    return balanced.agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("gross_revenue"),
+        F.coalesce(F.sum("total_paid"), F.lit(0)).alias("total_received"),
+        F.count_if("has_payment").alias("paid_orders_count"),
+    ).withColumn("pending_balance", F.col("gross_revenue") - F.col("total_received"))
+
+
 def completed_kpis(orders: DataFrame, payments: DataFrame, start: DateLike = None,
                    end: DateLike = None, customer_id=None) -> DataFrame:
     """One row of billing headline figures over completed orders (no customer join)."""
     sel = completed_selection(orders.select("order_id", "customer_id", "total_amount",
                                             "execution_status", "completed_at"),
                               start, end, customer_id)
-    b = with_balances(sel, payments)
-    return b.agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("gross_revenue"),
-        F.coalesce(F.sum("total_paid"), F.lit(0)).alias("total_received"),
-        F.count_if("has_payment").alias("paid_orders_count"),
-    ).withColumn("pending_balance", F.col("gross_revenue") - F.col("total_received"))
+    return completed_kpis_of(with_balances(sel, payments))
 
 
 def _completed_named(orders, customers, start, end, customer_id):
@@ -76,16 +80,23 @@ def _newest_completion_first(df: DataFrame) -> DataFrame:
     return rank_rows(df, [F.col("completed_at").desc_nulls_last(), F.col("order_id").asc()])
 
 
+def receivables_of(balanced: DataFrame, customers: DataFrame, start: DateLike = None,
+                   end: DateLike = None, customer_id=None) -> DataFrame:
+    """Receivables from orders that already carry their balances."""
+    sel = _completed_named(balanced, customers, start, end, customer_id).where(
+        F.col("payment_status").isin(UNPAID, PART_PAID))
+    rows = sel.select("order_id", "customer_name", "payment_status", "created_at",
+                      "completed_at", "total_amount", "total_paid", "remaining_balance")
+    return _newest_completion_first(rows)
+
+
 def receivables(orders: DataFrame, payments: DataFrame, customers: DataFrame,
                 start: DateLike = None, end: DateLike = None, customer_id=None) -> DataFrame:
     """Completed orders still unpaid or part paid (chosen by status, not balance), of
     registered customers, newest completion first."""
-    sel = _completed_named(orders, customers, start, end, customer_id).where(
+    sel = completed_selection(orders, start, end, customer_id).where(
         F.col("payment_status").isin(UNPAID, PART_PAID))
-    rows = with_balances(sel, payments).select(
-        "order_id", "customer_name", "payment_status", "created_at", "completed_at",
-        "total_amount", "total_paid", "remaining_balance")
-    return _newest_completion_first(rows)
+    return receivables_of(with_balances(sel, payments), customers)
 
 
 def completed_orders(orders: DataFrame, customers: DataFrame, start: DateLike = None,
@@ -96,16 +107,14 @@ def completed_orders(orders: DataFrame, customers: DataFrame, start: DateLike =
     return _newest_completion_first(rows)
 
 
-def billing_totals(orders: DataFrame, payments: DataFrame, customers: DataFrame,
-                   start: DateLike = None, end: DateLike = None, customer_id=None) -> DataFrame:
-    """Footer totals of the receivables and completed-order lists, in one pass."""
-    sel = _completed_named(orders.select("order_id", "customer_id", "total_amount",
-                                         "execution_status", "payment_status", "completed_at"),
-                           customers.select("customer_id", "name"), start, end, customer_id)
-    b = with_balances(sel, payments)
+def billing_totals_of(balanced: DataFrame, customers: DataFrame, start: DateLike = None,
+                      end: DateLike = None, customer_id=None) -> DataFrame:
+    """Footer totals from orders that already carry their balances."""
+    sel = _completed_named(balanced, customers.select("customer_id", "name"), start, end,
+                           customer_id)
     due = F.col("payment_status").isin(UNPAID, PART_PAID)
     zero = F.lit(0)
-    return b.agg(
+    return sel.agg(
         F.count_if(due).alias("receivable_count"),
         F.coalesce(F.sum(F.when(due, F.col("total_amount"))), zero).alias("receivable_amount"),
         F.coalesce(F.sum(F.when(due, F.col("total_paid"))), zero).alias("receivable_paid"),
@@ -115,6 +124,15 @@ def billing_totals(orders: DataFrame, payments: DataFrame, customers: DataFrame,
     )
 
 
+def billing_totals(orders: DataFrame, payments: DataFrame, customers: DataFrame,
+                   start: DateLike = None, end: DateLike = None, customer_id=None) -> DataFrame:
+    """Footer totals of the receivables and completed-order lists, in one pass."""
+    sel = completed_selection(orders.select("order_id", "customer_id", "total_amount",
+                                            "execution_status", "payment_status",
+                                            "completed_at"), start, end, customer_id)
+    return billing_totals_of(with_balances(sel, payments), customers)
+
+
 ITEM_FIELDS = ("order_item_id", "product_name", "category", "quantity", "unit_price", "total_price")
 
 

@@ -77,23 +77,37 @@ def _wip_measures():
     ]
 
 
-def _active(orders: DataFrame, payments: DataFrame, customer_id) -> DataFrame:
-    sel = orders.select("order_id", "customer_id", "total_amount", "execution_status",
-                        "payment_status").where(F.col("execution_status").isin(*ACTIVE_STATUSES))
+def _active(orders: DataFrame, customer_id) -> DataFrame:
+    sel = orders.where(F.col("execution_status").isin(*ACTIVE_STATUSES))
     if customer_id is not None:
         sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
+    return sel
+
+
+def wip_summary_of(balanced: DataFrame, customer_id=None) -> DataFrame:
+    """Work in progress per active status from orders carrying their balances."""
+    agg = _active(balanced, customer_id).groupBy("execution_status").agg(*_wip_measures())
+    statuses = fixed_rows(balanced, "execution_status", ACTIVE_STATUSES)
+    return statuses.join(agg, "execution_status", "left").select(
+        "execution_status", *[F.coalesce(m, F.lit(0)).alias(m) for m in WIP_MEASURES])
+
+
+def wip_totals_of(balanced: DataFrame, customer_id=None) -> DataFrame:
+    return _active(balanced, customer_id).agg(*_wip_measures())
+
+
+def _active_balanced(orders: DataFrame, payments: DataFrame, customer_id) -> DataFrame:
+    sel = _active(orders.select("order_id", "customer_id", "total_amount", "execution_status",
+                                "payment_status"), customer_id)
     return with_balances(sel, payments)
 
 
 def wip_summary(orders: DataFrame, payments: DataFrame, customer_id=None) -> DataFrame:
     """Per active status (all three, zero-filled): counts and values of paid and unpaid
     orders; ``unpaid_value`` is what unpaid orders still owe."""
-    agg = _active(orders, payments, customer_id).groupBy("execution_status").agg(*_wip_measures())
-    statuses = fixed_rows(orders, "execution_status", ACTIVE_STATUSES)
-    return statuses.join(agg, "execution_status", "left").select(
-        "execution_status", *[F.coalesce(m, F.lit(0)).alias(m) for m in WIP_MEASURES])
+    return wip_summary_of(_active_balanced(orders, payments, customer_id))
 
 
 def wip_totals(orders: DataFrame, payments: DataFrame, customer_id=None) -> DataFrame:
     """The work-in-progress measures over the three active statuses, as one row."""
-    return _active(orders, payments, customer_id).agg(*_wip_measures())
+    return wip_totals_of(_active_balanced(orders, payments, customer_id))
