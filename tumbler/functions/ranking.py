@@ -8,6 +8,12 @@ of similar size; each bucket numbers and sums its own rows; and a bucket adds th
 counts and sums of the same group in earlier buckets.  Groups are contiguous in the
 sort order, so only the group straddling a bucket's lower boundary needs an offset:
 the offset table has at most one row per bucket and is broadcast with that bound.
+
+Range bounds are sampled when the exchange runs, so two evaluations of the same
+range partitioning may cut the buckets differently.  The per-bucket rows are therefore
+checkpointed once (a reliable checkpoint in the session's shared folder) and both the
+rows and the bucket totals read that one copy.  The checkpoint also cuts the lineage,
+so a lost executor never re-samples bounds.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tumbler.session import buckets as default_buckets
+from tumbler.session import buckets as default_buckets, shared_dir
 
 
 def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
@@ -48,7 +54,10 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[
     for v, s in zip(values, sums):
         local = local.withColumn(s, F.sum(v).over(upto))
 
-    totals = parted.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"),
+    shared_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
+
+    totals = local.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"),
                                         *[F.sum(v).alias(f"__t{v}") for v in values])
     before = Window.partitionBy(*partition_by).orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1)

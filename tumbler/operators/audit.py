@@ -121,3 +121,107 @@ def integrity_verdict(balances: DataFrame) -> DataFrame:
                    F.struct(F.lit("all").alias("check"),
                             sum((F.col(c) for c in CHECKS), F.lit(0)).alias("violations")))
     return figures.select(F.inline(rows)).withColumn("passed", F.col("violations") == 0)
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the audit.
+
+_AUDITED_SQL = """
+paid AS (
+  SELECT order_id, SUM(amount) AS paid_sum, COUNT(*) AS payment_rows FROM order_payments
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+b AS (
+  SELECT o.order_id, o.total_amount, o.payment_status,
+         COALESCE(p.paid_sum, 0) AS total_paid, COALESCE(p.payment_rows > 0, FALSE) AS has_payment,
+         o.total_amount - COALESCE(p.paid_sum, 0) AS remaining_balance
+  FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.execution_status IS NOT NULL AND o.execution_status <> 'CANCELADO')"""
+
+PAYMENT_STATUS_BREAKDOWN_SQL = f"""
+WITH {_AUDITED_SQL}
+SELECT payment_status, FALSE AS is_total, CAST(COUNT(*) AS BIGINT) AS order_count,
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS total_value
+FROM b GROUP BY payment_status
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), TRUE, CAST(COUNT(*) AS BIGINT),
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT)
+FROM b
+"""
+
+CHECK_STATUS_PARTITION_SQL = f"""
+WITH {_AUDITED_SQL},
+s AS (
+  SELECT CAST(COALESCE(SUM(total_amount) FILTER (WHERE payment_status IN
+              ('PAGO', 'PAGO_PARCIALMENTE', 'AGUARDANDO_PAGAMENTO')), 0) AS BIGINT) AS known_sum,
+         CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS grand_total
+  FROM b)
+SELECT known_sum, grand_total, known_sum = grand_total AS passed FROM s
+"""
+
+CHECK_RECEIPTS_RECONCILE_SQL = f"""
+WITH {_AUDITED_SQL},
+s AS (
+  SELECT CAST(COALESCE(SUM(total_paid), 0) AS BIGINT) AS total_received,
+         CAST(COALESCE(SUM(remaining_balance) FILTER (WHERE payment_status IS NOT NULL
+              AND payment_status <> 'PAGO'), 0) AS BIGINT) AS outstanding,
+         CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS grand_total
+  FROM b)
+SELECT total_received, outstanding, grand_total,
+       total_received + outstanding = grand_total AS passed
+FROM s
+"""
+
+NEVER_PAID_TOTAL_SQL = f"""
+WITH {_AUDITED_SQL}
+SELECT CAST(COUNT(*) AS BIGINT) AS order_count,
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS total_value
+FROM b WHERE payment_status = 'AGUARDANDO_PAGAMENTO' AND NOT has_payment
+"""
+
+CHECK_PAID_MISMATCH_SQL = f"""
+WITH {_AUDITED_SQL}
+SELECT order_id, total_amount, CAST(total_paid AS BIGINT) AS total_paid,
+       CAST(total_amount - total_paid AS BIGINT) AS diff
+FROM b WHERE payment_status = 'PAGO' AND total_amount IS NOT NULL AND total_paid <> total_amount
+"""
+
+CHECK_PARTIAL_COVERED_SQL = f"""
+WITH {_AUDITED_SQL}
+SELECT order_id, total_amount, CAST(total_paid AS BIGINT) AS total_paid
+FROM b WHERE payment_status = 'PAGO_PARCIALMENTE' AND total_amount IS NOT NULL
+  AND total_paid >= total_amount
+"""
+
+CHECK_UNPAID_WITH_PAYMENTS_SQL = f"""
+WITH {_AUDITED_SQL}
+SELECT order_id, total_amount, CAST(total_paid AS BIGINT) AS total_paid
+FROM b WHERE payment_status = 'AGUARDANDO_PAGAMENTO' AND has_payment AND total_paid > 0
+"""
+
+INTEGRITY_VERDICT_SQL = f"""
+WITH {_AUDITED_SQL},
+f AS (
+  SELECT CAST(COALESCE(SUM(total_amount) FILTER (WHERE payment_status IN
+              ('PAGO', 'PAGO_PARCIALMENTE', 'AGUARDANDO_PAGAMENTO')), 0)
+              <> COALESCE(SUM(total_amount), 0) AS BIGINT) AS status_partition,
+         CAST(COALESCE(SUM(total_paid), 0) + COALESCE(SUM(remaining_balance) FILTER (WHERE
+              payment_status IS NOT NULL AND payment_status <> 'PAGO'), 0)
+              <> COALESCE(SUM(total_amount), 0) AS BIGINT) AS receipts_reconcile,
+         CAST(COUNT(*) FILTER (WHERE payment_status = 'PAGO' AND total_amount IS NOT NULL
+              AND total_paid <> total_amount) AS BIGINT) AS paid_mismatch,
+         CAST(COUNT(*) FILTER (WHERE payment_status = 'PAGO_PARCIALMENTE'
+              AND total_amount IS NOT NULL AND total_paid >= total_amount) AS BIGINT)
+              AS partial_covered,
+         CAST(COUNT(*) FILTER (WHERE payment_status = 'AGUARDANDO_PAGAMENTO' AND has_payment
+              AND total_paid > 0) AS BIGINT) AS unpaid_with_payments
+  FROM b),
+r AS (
+  SELECT 'status_partition' AS "check", status_partition AS violations FROM f
+  UNION ALL SELECT 'receipts_reconcile', receipts_reconcile FROM f
+  UNION ALL SELECT 'paid_mismatch', paid_mismatch FROM f
+  UNION ALL SELECT 'partial_covered', partial_covered FROM f
+  UNION ALL SELECT 'unpaid_with_payments', unpaid_with_payments FROM f
+  UNION ALL SELECT 'all', status_partition + receipts_reconcile + paid_mismatch
+                          + partial_covered + unpaid_with_payments FROM f)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r
+"""

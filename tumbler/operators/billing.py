@@ -170,3 +170,76 @@ def order_details(orders: DataFrame, customers: DataFrame, items: DataFrame,
             .select("order_id", "customer_name", "created_at", "completed_at", "total_amount",
                     "payment_status", F.coalesce("items", empty).alias("items"))
             .orderBy(F.col("completed_at").desc_nulls_last(), F.col("order_id")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their stored names), stating
+# what each billing report returns with its default parameters.
+
+PAYMENTS_PER_ORDER_SQL = """
+paid AS (
+  SELECT order_id, SUM(amount) AS paid_sum, COUNT(*) AS payment_rows
+  FROM order_payments WHERE order_id IS NOT NULL GROUP BY order_id)"""
+
+ORDER_BALANCES_SQL = f"""
+WITH {PAYMENTS_PER_ORDER_SQL}
+SELECT o.order_id, o.total_amount,
+       CAST(COALESCE(p.paid_sum, 0) AS BIGINT) AS total_paid,
+       COALESCE(p.payment_rows > 0, FALSE) AS has_payment,
+       CAST(o.total_amount - COALESCE(p.paid_sum, 0) AS BIGINT) AS remaining_balance
+FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+"""
+
+COMPLETED_KPIS_SQL = f"""
+WITH {PAYMENTS_PER_ORDER_SQL},
+sel AS (
+  SELECT o.total_amount, COALESCE(p.paid_sum, 0) AS total_paid,
+         COALESCE(p.payment_rows > 0, FALSE) AS has_payment
+  FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.execution_status = 'CONCLUIDO')
+SELECT CAST(COUNT(*) AS BIGINT) AS orders_count,
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS gross_revenue,
+       CAST(COALESCE(SUM(total_paid), 0) AS BIGINT) AS total_received,
+       CAST(COUNT(*) FILTER (WHERE has_payment) AS BIGINT) AS paid_orders_count,
+       CAST(COALESCE(SUM(total_amount), 0) - COALESCE(SUM(total_paid), 0) AS BIGINT)
+         AS pending_balance
+FROM sel
+"""
+
+RECEIVABLES_SQL = f"""
+WITH {PAYMENTS_PER_ORDER_SQL}
+SELECT o.order_id, c.name AS customer_name, o.payment_status, o.created_at, o.completed_at,
+       o.total_amount, CAST(COALESCE(p.paid_sum, 0) AS BIGINT) AS total_paid,
+       CAST(o.total_amount - COALESCE(p.paid_sum, 0) AS BIGINT) AS remaining_balance,
+       ROW_NUMBER() OVER (ORDER BY o.completed_at DESC NULLS LAST, o.order_id) AS position
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+LEFT JOIN paid p ON p.order_id = o.order_id
+WHERE o.execution_status = 'CONCLUIDO'
+  AND o.payment_status IN ('AGUARDANDO_PAGAMENTO', 'PAGO_PARCIALMENTE')
+"""
+
+COMPLETED_ORDERS_SQL = """
+SELECT o.order_id, c.name AS customer_name, o.created_at, o.completed_at, o.total_amount,
+       ROW_NUMBER() OVER (ORDER BY o.completed_at DESC NULLS LAST, o.order_id) AS position
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.execution_status = 'CONCLUIDO'
+"""
+
+BILLING_TOTALS_SQL = f"""
+WITH {PAYMENTS_PER_ORDER_SQL},
+sel AS (
+  SELECT o.payment_status IN ('AGUARDANDO_PAGAMENTO', 'PAGO_PARCIALMENTE') AS due,
+         o.total_amount, COALESCE(p.paid_sum, 0) AS total_paid,
+         o.total_amount - COALESCE(p.paid_sum, 0) AS remaining_balance
+  FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+  LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.execution_status = 'CONCLUIDO')
+SELECT CAST(COUNT(*) FILTER (WHERE due) AS BIGINT) AS receivable_count,
+       CAST(COALESCE(SUM(total_amount) FILTER (WHERE due), 0) AS BIGINT) AS receivable_amount,
+       CAST(COALESCE(SUM(total_paid) FILTER (WHERE due), 0) AS BIGINT) AS receivable_paid,
+       CAST(COALESCE(SUM(remaining_balance) FILTER (WHERE due), 0) AS BIGINT)
+         AS receivable_remaining,
+       CAST(COUNT(*) AS BIGINT) AS completed_count,
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS completed_amount
+FROM sel
+"""

@@ -55,3 +55,35 @@ def cohort_matrix(retention: DataFrame, periods=None) -> DataFrame:
     grid = (retention.groupBy("cohort_period").pivot("activity_period", list(periods))
             .agg(F.first("retention_pct")))
     return sizes.join(grid, "cohort_period").orderBy("cohort_period")
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the cohort reports at their defaults.
+
+COHORT_ACTIVITY_SQL = """
+WITH s AS (SELECT customer_id, created_at FROM pos_orders
+           WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT customer_id, strftime(MIN(created_at), '%Y-%m') AS cohort_period FROM s
+      GROUP BY customer_id)
+SELECT f.cohort_period, strftime(s.created_at, '%Y-%m') AS activity_period,
+       CAST(COUNT(DISTINCT s.customer_id) AS BIGINT) AS active_customers
+FROM s JOIN f ON f.customer_id = s.customer_id GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS ({COHORT_ACTIVITY_SQL}),
+z AS (SELECT *, CAST(COALESCE(MAX(CASE WHEN activity_period = cohort_period
+                                       THEN active_customers END)
+                                  OVER (PARTITION BY cohort_period), 0) AS BIGINT) AS cohort_size
+      FROM a)
+SELECT cohort_period, activity_period, active_customers, cohort_size,
+       CASE WHEN cohort_size > 0 THEN active_customers / cohort_size * 100.0 ELSE 0.0 END
+         AS retention_pct
+FROM z
+"""
+
+COHORT_PERIOD_TOTALS_SQL = f"""
+WITH a AS ({COHORT_ACTIVITY_SQL})
+SELECT activity_period, CAST(SUM(active_customers) AS BIGINT) AS total_active
+FROM a GROUP BY activity_period
+"""

@@ -74,3 +74,66 @@ def abc_concentration(period_revenue: DataFrame) -> DataFrame:
     in_b = (t > 0) & (2 * cum > t) & (5 * cum <= 4 * t)
     return ranked.groupBy("period").agg(F.count_if(in_a).alias("count_a"),
                                         F.count_if(in_b).alias("count_b"))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the customer reports at their defaults.
+
+CUSTOMER_DIRECTORY_SQL = """
+SELECT customer_id, name, ROW_NUMBER() OVER (ORDER BY name, customer_id) AS position
+FROM customers
+"""
+
+CUSTOMER_PERFORMANCE_SQL = """
+WITH per AS (
+  SELECT customer_id, COALESCE(SUM(total_amount), 0) AS total_revenue, COUNT(*) AS order_count
+  FROM pos_orders WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (
+  SELECT p.customer_id, c.name AS customer_name, CAST(p.total_revenue AS BIGINT) AS total_revenue,
+         CAST(p.order_count AS BIGINT) AS order_count
+  FROM per p JOIN customers c ON c.customer_id = p.customer_id)
+SELECT customer_id, customer_name, total_revenue, order_count,
+       CAST(SUM(total_revenue) OVER () AS BIGINT) AS grand_total_revenue
+FROM r
+"""
+
+CUSTOMER_PARETO_SQL = f"""
+WITH p AS ({CUSTOMER_PERFORMANCE_SQL}),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY total_revenue DESC, customer_id) AS position,
+         SUM(total_revenue) OVER (ORDER BY total_revenue DESC, customer_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM p)
+SELECT customer_id, position, total_revenue,
+       CASE WHEN grand_total_revenue > 0 THEN total_revenue / grand_total_revenue * 100.0
+            ELSE 0.0 END AS pct_of_total,
+       CAST(cum AS BIGINT) AS cumulative_revenue,
+       CASE WHEN grand_total_revenue > 0 THEN CAST(cum AS BIGINT) / grand_total_revenue * 100.0
+            ELSE 0.0 END AS cumulative_pct,
+       CASE WHEN order_count > 0 THEN total_revenue / order_count ELSE 0.0 END AS average_ticket
+FROM r
+"""
+
+CUSTOMER_PERIOD_REVENUE_SQL = """
+WITH per AS (
+  SELECT strftime(created_at, '%Y-%m') AS period, customer_id,
+         CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS revenue
+  FROM pos_orders WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT period, customer_id, revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY period) AS BIGINT) AS period_revenue
+FROM per
+"""
+
+ABC_CONCENTRATION_SQL = f"""
+WITH r AS ({CUSTOMER_PERIOD_REVENUE_SQL}),
+c AS (
+  SELECT period, period_revenue AS t,
+         SUM(revenue) OVER (PARTITION BY period ORDER BY revenue DESC, customer_id NULLS LAST
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM r)
+SELECT period,
+       CAST(COUNT(*) FILTER (WHERE t > 0 AND 2 * cum <= t) AS BIGINT) AS count_a,
+       CAST(COUNT(*) FILTER (WHERE t > 0 AND 2 * cum > t AND 5 * cum <= 4 * t) AS BIGINT)
+         AS count_b
+FROM c GROUP BY period
+"""

@@ -327,3 +327,196 @@ def current_credit(allocation: DataFrame) -> DataFrame:
     return allocation.agg(
         F.greatest(F.lit(0), F.coalesce(F.sum("payment_delta"), F.lit(0))).alias("payment_balance"),
         F.greatest(F.lit(0), F.coalesce(F.sum("bonus_delta"), F.lit(0))).alias("bonus_balance"))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the ledger reports at their defaults (month grain, no
+# range).  The allocation is restated as a recursive query that walks each customer's
+# rows one step at a time -- an independent formulation of the fold above.
+
+LEDGER_TIME_SQL = r"""
+norm AS (
+  SELECT l.*, regexp_replace(regexp_replace(l.timestamp, ' ', 'T', 'g'), '(?s)\..*', '') AS n
+  FROM ledger_transactions l),
+bare AS (
+  SELECT *, regexp_replace(n, '[+-][0-9]{2}:[0-9]{2}$', '') AS w FROM norm),
+parsed AS (
+  SELECT * EXCLUDE (n, w),
+         CASE WHEN regexp_full_match(n, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2})?)?([+-][0-9]{2}:[0-9]{2})?')
+              THEN try_strptime(CASE length(w) WHEN 10 THEN w || 'T00:00:00'
+                                               WHEN 16 THEN w || ':00' ELSE w END,
+                                '%Y-%m-%dT%H:%M:%S') END AS ts
+  FROM bare)"""
+
+NORMALIZE_LEDGER_TIMESTAMPS_SQL = f"""
+WITH {LEDGER_TIME_SQL}
+SELECT transaction_id, timestamp AS raw, ts FROM parsed
+"""
+
+LEDGER_BALANCE_SQL = """
+WITH t AS (
+  SELECT customer_id,
+         SUM(CASE WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED',
+                                            'BALANCE_CORRECTION_CREDIT') THEN amount
+                  WHEN transaction_type IN ('SALE', 'DISCOUNT_APPLIED',
+                                            'BALANCE_CORRECTION_DEBIT') THEN -amount
+                  ELSE 0 END) AS balance
+  FROM ledger_transactions GROUP BY customer_id)
+SELECT c.customer_id, CAST(COALESCE(t.balance, 0) AS BIGINT) AS balance
+FROM customers c LEFT JOIN t ON t.customer_id = c.customer_id
+"""
+
+CUSTOMER_BALANCES_SQL = """
+WITH t AS (
+  SELECT customer_id,
+         SUM(CASE WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED',
+                                            'BALANCE_CORRECTION_CREDIT') THEN amount
+                  ELSE -amount END) AS balance
+  FROM ledger_transactions GROUP BY customer_id)
+SELECT c.customer_id, c.name, c.phone, c.email, CAST(t.balance AS BIGINT) AS current_balance
+FROM customers c LEFT JOIN t ON t.customer_id = c.customer_id
+"""
+
+CUSTOMER_STATEMENT_SQL = f"""
+WITH {LEDGER_TIME_SQL}
+SELECT p.customer_id, p.transaction_id, p.timestamp AS raw, p.ts, p.transaction_type,
+       CASE p.transaction_type WHEN 'SALE' THEN 'Venda'
+            WHEN 'PAYMENT_RECEIVED' THEN 'Pagamento Recebido'
+            WHEN 'BONUS_ADDED' THEN 'Bônus Adicionado'
+            WHEN 'DISCOUNT_APPLIED' THEN 'Desconto Aplicado'
+            WHEN 'BALANCE_CORRECTION_CREDIT' THEN 'Ajuste (Crédito)'
+            WHEN 'BALANCE_CORRECTION_DEBIT' THEN 'Ajuste (Débito)'
+            ELSE p.transaction_type END AS type_label,
+       CASE WHEN p.transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED',
+                                        'BALANCE_CORRECTION_CREDIT') THEN 'credit'
+            WHEN p.transaction_type IN ('SALE', 'DISCOUNT_APPLIED', 'BALANCE_CORRECTION_DEBIT')
+            THEN 'debit' ELSE '' END AS entry_class,
+       CASE WHEN p.transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED',
+                                        'BALANCE_CORRECTION_CREDIT') THEN '+' ELSE '-' END AS sign,
+       p.description, p.amount,
+       ROW_NUMBER() OVER (PARTITION BY p.customer_id ORDER BY p.ts DESC NULLS LAST, p.seq DESC)
+         AS position
+FROM parsed p WHERE p.customer_id IN (SELECT customer_id FROM customers)
+"""
+
+
+def _allocation_step(source: str) -> str:
+    """One replay step over ``source`` rows carrying the previous state ``p0, b0``."""
+    spend = "transaction_type IN ('SALE', 'DISCOUNT_APPLIED')"
+    return f"""
+  SELECT transaction_id, customer_id, ts, transaction_type, amount, seq, rn,
+         up AS from_payment, ub AS from_bonus, dp AS payment_delta, db AS bonus_delta,
+         p0 + dp AS payment_balance, b0 + db AS bonus_balance
+  FROM (
+    SELECT *,
+           CASE WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BALANCE_CORRECTION_CREDIT') THEN amount
+                WHEN transaction_type = 'BALANCE_CORRECTION_DEBIT' THEN -amount
+                WHEN {spend} THEN -(amount - ub) ELSE 0 END AS dp,
+           CASE WHEN transaction_type = 'BONUS_ADDED' THEN amount
+                WHEN {spend} THEN -ub ELSE 0 END AS db
+    FROM (
+      SELECT *,
+             CASE WHEN {spend} THEN LEAST(amount, GREATEST(p0, 0)) ELSE 0 END AS up,
+             CASE WHEN {spend} THEN LEAST(amount - LEAST(amount, GREATEST(p0, 0)),
+                                          GREATEST(b0, 0)) ELSE 0 END AS ub
+      FROM {source}) x) y"""
+
+
+ALLOCATION_SQL = f"""
+{LEDGER_TIME_SQL},
+base AS (
+  SELECT transaction_id, customer_id, ts, transaction_type, amount, seq,
+         ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY ts, seq) AS rn
+  FROM parsed WHERE ts IS NOT NULL),
+alloc AS (
+  {_allocation_step("(SELECT *, CAST(0 AS BIGINT) AS p0, CAST(0 AS BIGINT) AS b0 FROM base WHERE rn = 1)")}
+  UNION ALL
+  {_allocation_step('''(SELECT nb.*, f.payment_balance AS p0, f.bonus_balance AS b0
+                        FROM alloc f JOIN base nb
+                          ON nb.customer_id = f.customer_id AND nb.rn = f.rn + 1)''')})"""
+
+ALLOCATE_CREDIT_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL}
+SELECT transaction_id, customer_id, ts, transaction_type, amount,
+       CAST(from_payment AS BIGINT) AS from_payment, CAST(from_bonus AS BIGINT) AS from_bonus,
+       CAST(payment_delta AS BIGINT) AS payment_delta, CAST(bonus_delta AS BIGINT) AS bonus_delta,
+       CAST(payment_balance AS BIGINT) AS payment_balance,
+       CAST(bonus_balance AS BIGINT) AS bonus_balance
+FROM alloc
+"""
+
+CURRENT_CREDIT_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL}
+SELECT CAST(GREATEST(0, COALESCE(SUM(payment_delta), 0)) AS BIGINT) AS payment_balance,
+       CAST(GREATEST(0, COALESCE(SUM(bonus_delta), 0)) AS BIGINT) AS bonus_balance
+FROM alloc
+"""
+
+CUSTOMER_CREDIT_POSITIONS_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL},
+last AS (
+  SELECT customer_id, payment_balance, bonus_balance, ts,
+         COUNT(*) OVER (PARTITION BY customer_id) AS replayed_rows,
+         ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY rn DESC) AS k
+  FROM alloc),
+skipped AS (SELECT customer_id, COUNT(*) AS n FROM parsed WHERE ts IS NULL GROUP BY customer_id)
+SELECT l.customer_id, c.name, CAST(l.payment_balance AS BIGINT) AS payment_balance,
+       CAST(l.bonus_balance AS BIGINT) AS bonus_balance,
+       CAST(l.payment_balance + l.bonus_balance AS BIGINT) AS total_balance,
+       l.ts AS last_activity, CAST(l.replayed_rows AS BIGINT) AS replayed_rows,
+       CAST(COALESCE(s.n, 0) AS BIGINT) AS skipped_rows
+FROM last l LEFT JOIN customers c ON c.customer_id = l.customer_id
+LEFT JOIN skipped s ON s.customer_id = l.customer_id
+WHERE l.k = 1
+"""
+
+DIRECT_RECEIPTS_SQL = """
+SELECT strftime(o.paid_at, '%Y-%m') AS period, CAST(SUM(p.amount) AS BIGINT) AS direct
+FROM order_payments p JOIN pos_orders o ON o.order_id = p.order_id
+WHERE p.method IS NOT NULL AND p.method <> 'SALDO' AND o.paid_at IS NOT NULL
+GROUP BY 1
+"""
+
+_LEDGER_PERIODS_SQL = """
+lp AS (
+  SELECT strftime(ts, '%Y-%m') AS period,
+         SUM(CASE WHEN transaction_type = 'SALE' THEN from_payment ELSE 0 END) AS credit_used,
+         SUM(CASE WHEN transaction_type = 'SALE' THEN from_bonus ELSE 0 END) AS bonus_used,
+         SUM(payment_delta) AS payment_delta, SUM(bonus_delta) AS bonus_delta
+  FROM alloc GROUP BY 1)"""
+
+_CASHFLOW_BODY_SQL = f"""
+{_LEDGER_PERIODS_SQL},
+dr AS ({DIRECT_RECEIPTS_SQL}),
+cf AS (
+  SELECT COALESCE(dr.period, lp.period) AS period, CAST(COALESCE(dr.direct, 0) AS BIGINT) AS direct,
+         CAST(COALESCE(lp.credit_used, 0) AS BIGINT) AS credit_used,
+         CAST(COALESCE(lp.bonus_used, 0) AS BIGINT) AS bonus_used
+  FROM dr FULL OUTER JOIN lp ON lp.period = dr.period),
+st AS (
+  SELECT period,
+         GREATEST(0, SUM(payment_delta) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING
+                                                AND CURRENT ROW)) AS payment_balance,
+         GREATEST(0, SUM(bonus_delta) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING
+                                              AND CURRENT ROW)) AS bonus_balance
+  FROM lp)"""
+
+CASHFLOW_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL}, {_CASHFLOW_BODY_SQL}
+SELECT period, direct, credit_used, bonus_used FROM cf
+"""
+
+CREDIT_STOCK_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL}, {_CASHFLOW_BODY_SQL}
+SELECT cf.period, CAST(COALESCE(st.payment_balance, 0) AS BIGINT) AS payment_balance,
+       CAST(COALESCE(st.bonus_balance, 0) AS BIGINT) AS bonus_balance
+FROM cf LEFT JOIN st ON st.period = cf.period
+"""
+
+CASHFLOW_REPORT_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL}, {_CASHFLOW_BODY_SQL}
+SELECT cf.period, cf.direct, cf.credit_used, cf.bonus_used,
+       CAST(COALESCE(st.payment_balance, 0) AS BIGINT) AS payment_balance,
+       CAST(COALESCE(st.bonus_balance, 0) AS BIGINT) AS bonus_balance
+FROM cf LEFT JOIN st ON st.period = cf.period
+"""

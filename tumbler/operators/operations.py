@@ -111,3 +111,73 @@ def wip_summary(orders: DataFrame, payments: DataFrame, customer_id=None) -> Dat
 def wip_totals(orders: DataFrame, payments: DataFrame, customer_id=None) -> DataFrame:
     """The work-in-progress measures over the three active statuses, as one row."""
     return wip_totals_of(_active_balanced(orders, payments, customer_id))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the shop-floor reports.
+
+WORK_QUEUES_SQL = """
+WITH q AS (
+  SELECT o.execution_status AS queue, o.order_id, c.name AS customer_name,
+         CASE WHEN o.execution_status = 'EM_EXECUCAO' THEN o.pickup_datetime
+              ELSE o.completed_at END AS due_at
+  FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+  WHERE o.execution_status IN ('EM_EXECUCAO', 'AGUARDANDO_ENTREGA', 'AGUARDANDO_RETIRADA'))
+SELECT queue, order_id, customer_name, due_at,
+       CAST(ROW_NUMBER() OVER (PARTITION BY queue ORDER BY
+         CASE WHEN queue = 'EM_EXECUCAO' THEN due_at END ASC NULLS FIRST,
+         CASE WHEN queue <> 'EM_EXECUCAO' THEN due_at END DESC NULLS LAST,
+         order_id) AS INTEGER) AS position
+FROM q
+"""
+
+QUEUE_COUNTS_SQL = """
+WITH queues(queue) AS (VALUES ('EM_EXECUCAO'), ('AGUARDANDO_ENTREGA'), ('AGUARDANDO_RETIRADA')),
+counts AS (
+  SELECT o.execution_status AS queue, COUNT(*) AS n
+  FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+  GROUP BY o.execution_status)
+SELECT q.queue, CAST(COALESCE(n, 0) AS BIGINT) AS order_count
+FROM queues q LEFT JOIN counts c ON c.queue = q.queue
+"""
+
+OPEN_ORDERS_SQL = """
+SELECT o.order_id, c.name AS customer_name, o.execution_status, o.payment_status,
+       o.pickup_datetime, o.total_amount,
+       ROW_NUMBER() OVER (ORDER BY o.pickup_datetime ASC NULLS FIRST,
+                          o.created_at ASC NULLS FIRST, o.order_id) AS position
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.execution_status IS NOT NULL AND o.execution_status <> 'CONCLUIDO'
+"""
+
+_WIP_SQL = """
+paid AS (
+  SELECT order_id, SUM(amount) AS paid_sum FROM order_payments
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+a AS (
+  SELECT o.execution_status, o.total_amount, COALESCE(o.payment_status = 'PAGO', FALSE) AS paid,
+         o.total_amount - COALESCE(p.paid_sum, 0) AS remaining_balance
+  FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.execution_status IN ('EM_EXECUCAO', 'AGUARDANDO_ENTREGA', 'AGUARDANDO_RETIRADA'))"""
+
+_WIP_MEASURES_SQL = """
+  CAST(COUNT(a.execution_status) AS BIGINT) AS total_count,
+  CAST(COALESCE(SUM(a.total_amount), 0) AS BIGINT) AS total_value,
+  CAST(COUNT(*) FILTER (WHERE a.paid) AS BIGINT) AS paid_count,
+  CAST(COALESCE(SUM(a.total_amount) FILTER (WHERE a.paid), 0) AS BIGINT) AS paid_value,
+  CAST(COUNT(*) FILTER (WHERE NOT a.paid) AS BIGINT) AS unpaid_count,
+  CAST(COALESCE(SUM(a.remaining_balance) FILTER (WHERE NOT a.paid), 0) AS BIGINT) AS unpaid_value"""
+
+WIP_SUMMARY_SQL = f"""
+WITH {_WIP_SQL},
+s(execution_status) AS (VALUES ('EM_EXECUCAO'), ('AGUARDANDO_ENTREGA'), ('AGUARDANDO_RETIRADA'))
+SELECT s.execution_status, {_WIP_MEASURES_SQL}
+FROM s LEFT JOIN a ON a.execution_status = s.execution_status
+GROUP BY s.execution_status
+"""
+
+WIP_TOTALS_SQL = f"""
+WITH {_WIP_SQL}
+SELECT {_WIP_MEASURES_SQL}
+FROM a
+"""

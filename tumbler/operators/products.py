@@ -154,3 +154,115 @@ def product_frequency_pareto(rollup: DataFrame, grand: DataFrame) -> DataFrame:
         .alias("order_pareto_pct"),
         F.when(gc > 0, F.col("cumulative_customers") / gc * 100.0).otherwise(0.0)
         .alias("customer_pareto_pct"))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the product report at its defaults: month grain, no range.
+
+PRODUCT_PERFORMANCE_SQL = """
+SELECT i.product_id, p.name AS product_name, p.category, SUM(i.quantity) AS total_quantity,
+       CAST(SUM(i.total_price) AS BIGINT) AS total_revenue,
+       CAST(COUNT(DISTINCT i.order_id) AS BIGINT) AS order_count,
+       CAST(COUNT(DISTINCT o.customer_id) AS BIGINT) AS distinct_customer_count
+FROM order_items i JOIN products p ON p.product_id = i.product_id
+JOIN pos_orders o ON o.order_id = i.order_id
+GROUP BY i.product_id, p.name, p.category
+"""
+
+PRODUCT_PERFORMANCE_BY_PERIOD_SQL = """
+SELECT i.product_id, strftime(o.created_at, '%Y-%m') AS period, p.name AS product_name,
+       p.category, SUM(i.quantity) AS total_quantity,
+       CAST(SUM(i.total_price) AS BIGINT) AS total_revenue,
+       CAST(COUNT(DISTINCT i.order_id) AS BIGINT) AS order_count,
+       CAST(COUNT(DISTINCT o.customer_id) AS BIGINT) AS distinct_customer_count
+FROM order_items i JOIN products p ON p.product_id = i.product_id
+JOIN pos_orders o ON o.order_id = i.order_id
+WHERE o.created_at IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+PRODUCT_GRAND_TOTALS_SQL = """
+SELECT CAST(COALESCE((SELECT SUM(i.total_price) FROM order_items i
+                      JOIN pos_orders o ON o.order_id = i.order_id), 0) AS BIGINT)
+         AS grand_revenue,
+       CAST((SELECT COUNT(DISTINCT order_id) FROM pos_orders) AS BIGINT) AS grand_orders,
+       CAST((SELECT COUNT(DISTINCT customer_id) FROM pos_orders) AS BIGINT) AS grand_customers
+"""
+
+PRODUCT_ROLLUP_SQL = f"""
+WITH b AS ({PRODUCT_PERFORMANCE_BY_PERIOD_SQL})
+SELECT product_id, product_name, category, SUM(total_quantity) AS total_quantity,
+       CAST(SUM(total_revenue) AS BIGINT) AS total_revenue,
+       CAST(SUM(order_count) AS BIGINT) AS order_count,
+       CAST(SUM(distinct_customer_count) AS BIGINT) AS customer_periods
+FROM b GROUP BY product_id, product_name, category
+"""
+
+PRODUCT_UNIT_METRICS_SQL = f"""
+WITH r AS ({PRODUCT_ROLLUP_SQL})
+SELECT product_id,
+       CASE WHEN order_count > 0 THEN total_quantity / order_count ELSE 0.0 END
+         AS quantity_per_order,
+       CASE WHEN total_quantity > 0 THEN total_revenue / total_quantity ELSE 0.0 END
+         AS revenue_per_unit,
+       CASE WHEN order_count > 0 THEN total_revenue / order_count ELSE 0.0 END
+         AS revenue_per_order
+FROM r
+"""
+
+TOP_PRODUCT_SERIES_SQL = f"""
+WITH b AS ({PRODUCT_PERFORMANCE_BY_PERIOD_SQL}),
+r AS ({PRODUCT_ROLLUP_SQL}),
+top AS (SELECT product_id FROM r ORDER BY total_revenue DESC, product_id LIMIT 3),
+periods AS (SELECT DISTINCT period FROM b),
+grid AS (SELECT t.product_id, p.period FROM top t, periods p),
+cells AS (
+  SELECT g.product_id, g.period, COALESCE(b.total_quantity, 0.0) AS total_quantity,
+         CAST(COALESCE(b.total_revenue, 0) AS BIGINT) AS total_revenue,
+         CAST(COALESCE(b.order_count, 0) AS BIGINT) AS order_count,
+         CAST(COALESCE(b.distinct_customer_count, 0) AS BIGINT) AS distinct_customer_count
+  FROM grid g LEFT JOIN b ON b.product_id = g.product_id AND b.period = g.period)
+SELECT *,
+       CASE WHEN order_count > 0 THEN total_quantity / order_count ELSE 0.0 END
+         AS quantity_per_order,
+       CASE WHEN total_quantity > 0 THEN total_revenue / total_quantity ELSE 0.0 END
+         AS revenue_per_unit,
+       CASE WHEN order_count > 0 THEN total_revenue / order_count ELSE 0.0 END
+         AS revenue_per_order
+FROM cells
+"""
+
+PRODUCT_REVENUE_PARETO_SQL = f"""
+WITH r AS ({PRODUCT_ROLLUP_SQL}), g AS ({PRODUCT_GRAND_TOTALS_SQL}),
+k AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY total_revenue DESC, product_id) AS rank,
+         SUM(total_revenue) OVER (ORDER BY total_revenue DESC, product_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM r)
+SELECT product_id, rank, total_revenue,
+       CASE WHEN total_quantity > 0 THEN total_revenue / total_quantity ELSE 0.0 END
+         AS average_price,
+       CAST(cum AS BIGINT) AS cumulative_revenue,
+       CASE WHEN g.grand_revenue > 0 THEN CAST(cum AS BIGINT) / g.grand_revenue * 100.0
+            ELSE 0.0 END AS revenue_pareto_pct
+FROM k, g
+"""
+
+PRODUCT_FREQUENCY_PARETO_SQL = f"""
+WITH r AS ({PRODUCT_ROLLUP_SQL}), g AS ({PRODUCT_GRAND_TOTALS_SQL}),
+k AS (
+  SELECT *,
+         ROW_NUMBER() OVER (ORDER BY order_count DESC, total_revenue DESC, product_id) AS rank,
+         SUM(order_count) OVER (ORDER BY order_count DESC, total_revenue DESC, product_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS co,
+         SUM(customer_periods) OVER (ORDER BY order_count DESC, total_revenue DESC, product_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cc
+  FROM r)
+SELECT product_id, rank, order_count, customer_periods,
+       CAST(co AS BIGINT) AS cumulative_orders, CAST(cc AS BIGINT) AS cumulative_customers,
+       CASE WHEN g.grand_orders > 0 THEN CAST(co AS BIGINT) / g.grand_orders * 100.0
+            ELSE 0.0 END AS order_pareto_pct,
+       CASE WHEN g.grand_customers > 0 THEN CAST(cc AS BIGINT) / g.grand_customers * 100.0
+            ELSE 0.0 END AS customer_pareto_pct
+FROM k, g
+"""

@@ -126,3 +126,82 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
             .select("segment", "segment_order", "description",
                     F.coalesce("customer_count", F.lit(0)).alias("customer_count"),
                     F.coalesce("scores", F.array().cast("array<string>")).alias("scores")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for RFM as of the date of the latest order, without a start.
+# NTILE(5) gives the same quintile groups as the distributed ranking.
+
+RFM_METRICS_SQL = """
+WITH as_of AS (SELECT CAST(MAX(created_at) AS DATE) AS d FROM pos_orders)
+SELECT o.customer_id, c.name AS customer_name,
+       CAST(date_diff('day', CAST(MAX(o.created_at) AS DATE), (SELECT d FROM as_of)) AS INTEGER)
+         AS recency,
+       CAST(COUNT(*) AS BIGINT) AS frequency, CAST(SUM(o.total_amount) AS BIGINT) AS monetary
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.created_at IS NOT NULL AND CAST(o.created_at AS DATE) <= (SELECT d FROM as_of)
+GROUP BY o.customer_id, c.name
+"""
+
+RFM_SCORES_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+s AS (
+  SELECT *,
+         CAST(NTILE(5) OVER (ORDER BY recency DESC, customer_id) AS INTEGER) AS r_score,
+         CAST(NTILE(5) OVER (ORDER BY frequency ASC, customer_id) AS INTEGER) AS f_score,
+         CAST(NTILE(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id) AS INTEGER) AS m_score
+  FROM m)
+SELECT customer_id, customer_name, recency, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+         AS rfm_score
+FROM s
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH s AS ({RFM_SCORES_SQL}),
+g AS (
+  SELECT *,
+         CASE WHEN r_score >= 4 AND f_score = 5 AND m_score >= 4 THEN 1
+              WHEN r_score <= 2 AND f_score >= 4 THEN 2
+              WHEN f_score >= 4 THEN 3
+              WHEN r_score >= 4 AND f_score <= 2 THEN 4
+              WHEN r_score >= 3 AND f_score >= 3 THEN 5
+              ELSE 6 END AS segment_order
+  FROM s)
+SELECT customer_id, customer_name, recency, frequency, monetary, r_score, f_score, m_score,
+       rfm_score,
+       CASE segment_order WHEN 1 THEN 'Campeões' WHEN 2 THEN 'Em Risco'
+            WHEN 3 THEN 'Clientes Leais' WHEN 4 THEN 'Novos' WHEN 5 THEN 'Potenciais'
+            ELSE 'Perdidos' END AS segment,
+       CAST(segment_order AS INTEGER) AS segment_order,
+       ROW_NUMBER() OVER (ORDER BY segment_order, rfm_score DESC, customer_id) AS position
+FROM g
+"""
+
+RFM_SCORE_BOUNDARIES_SQL = f"""
+WITH s AS ({RFM_SCORES_SQL})
+SELECT 'recency' AS metric, r_score AS score, CAST(MIN(recency) AS BIGINT) AS min_value,
+       CAST(MAX(recency) AS BIGINT) AS max_value, CAST(COUNT(*) AS BIGINT) AS customer_count
+FROM s GROUP BY r_score
+UNION ALL
+SELECT 'frequency', f_score, MIN(frequency), MAX(frequency), COUNT(*) FROM s GROUP BY f_score
+UNION ALL
+SELECT 'monetary', m_score, MIN(monetary), MAX(monetary), COUNT(*) FROM s GROUP BY m_score
+"""
+
+RFM_SEGMENT_SUMMARY_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}),
+catalog(segment, segment_order, description) AS (VALUES
+  ('Campeões', 1, 'Elite (R≥4, F≥5, M≥4).'),
+  ('Em Risco', 2, 'Eram muito frequentes, agora inativos (F≥4, R≤2).'),
+  ('Clientes Leais', 3, 'Alta frequência (F≥4).'),
+  ('Novos', 4, 'Muito recentes, baixa frequência (R≥4, F≤2).'),
+  ('Potenciais', 5, 'Ativos e com boa frequência (R≥3, F≥3).'),
+  ('Perdidos', 6, 'Clientes com baixa atividade geral.')),
+f AS (SELECT segment, COUNT(*) AS n, list_sort(list(DISTINCT rfm_score)) AS scores
+      FROM s GROUP BY segment)
+SELECT c.segment, CAST(c.segment_order AS INTEGER) AS segment_order, c.description,
+       CAST(COALESCE(f.n, 0) AS BIGINT) AS customer_count,
+       COALESCE(f.scores, CAST([] AS VARCHAR[])) AS scores
+FROM catalog c LEFT JOIN f ON f.segment = c.segment
+"""

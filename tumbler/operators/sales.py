@@ -213,3 +213,108 @@ def approx_ticket_quantiles(orders: DataFrame, grain=None, start: DateLike = Non
     return (sel.groupBy(period_key("created_at", grain).alias("period")).agg(q.alias("q"))
             .select("period", F.col("q")[0].cast("long").alias("approx_median"),
                     F.col("q")[1].cast("long").alias("approx_p90")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the sales reports at their defaults: month grain, no range.
+
+_SALES_ORDERS_SQL = """
+s AS (
+  SELECT order_id, customer_id, total_amount, created_at, strftime(created_at, '%Y-%m') AS period
+  FROM pos_orders WHERE customer_id IS NOT NULL AND created_at IS NOT NULL)"""
+
+PERIOD_SUMMARY_SQL = f"""
+WITH {_SALES_ORDERS_SQL}
+SELECT period, CAST(COUNT(*) AS BIGINT) AS order_count,
+       CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS total_revenue,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS distinct_customer_count
+FROM s GROUP BY period
+"""
+
+NEW_VS_RETURNING_SQL = f"""
+WITH {_SALES_ORDERS_SQL},
+f AS (SELECT customer_id, strftime(MIN(created_at), '%Y-%m') AS first_period FROM s
+      GROUP BY customer_id),
+cp AS (SELECT DISTINCT period, customer_id FROM s)
+SELECT period,
+       CAST(COUNT(*) FILTER (WHERE first_period = period) AS BIGINT) AS new_customer_count,
+       CAST(COUNT(*) FILTER (WHERE first_period <> period) AS BIGINT) AS returning_customer_count
+FROM cp JOIN f ON f.customer_id = cp.customer_id GROUP BY period
+"""
+
+TICKET_STATS_SQL = f"""
+WITH {_SALES_ORDERS_SQL}
+SELECT period,
+       CASE WHEN COALESCE(SUM(total_amount), 0) > 0
+            THEN CAST(SUM(total_amount) AS BIGINT) / COUNT(*) ELSE 0.0 END AS ticket_mean,
+       COALESCE(CAST(median(total_amount) AS DOUBLE), 0.0) AS ticket_median
+FROM s GROUP BY period
+"""
+
+REVENUE_PER_CUSTOMER_STATS_SQL = f"""
+WITH {_SALES_ORDERS_SQL},
+cp AS (SELECT period, customer_id, CAST(SUM(total_amount) AS BIGINT) AS revenue FROM s
+       GROUP BY period, customer_id)
+SELECT period, COALESCE(CAST(AVG(revenue) AS DOUBLE), 0.0) AS revenue_mean,
+       COALESCE(CAST(median(revenue) AS DOUBLE), 0.0) AS revenue_median
+FROM cp GROUP BY period
+"""
+
+PERIOD_VALUE_LISTS_SQL = f"""
+WITH {_SALES_ORDERS_SQL},
+cp AS (SELECT period, customer_id, CAST(SUM(total_amount) AS BIGINT) AS revenue FROM s
+       GROUP BY period, customer_id),
+t AS (SELECT period, list_sort(list(total_amount) FILTER (WHERE total_amount IS NOT NULL))
+             AS ticket_values FROM s GROUP BY period),
+r AS (SELECT period, list_sort(list(revenue) FILTER (WHERE revenue IS NOT NULL))
+             AS revenue_per_customer_values FROM cp GROUP BY period)
+SELECT t.period, COALESCE(ticket_values, []) AS ticket_values,
+       COALESCE(revenue_per_customer_values, []) AS revenue_per_customer_values
+FROM t JOIN r ON r.period = t.period
+"""
+
+MANAGEMENT_SUMMARY_SQL = f"""
+WITH ps AS ({PERIOD_SUMMARY_SQL}), nr AS ({NEW_VS_RETURNING_SQL}),
+     ts AS ({TICKET_STATS_SQL}), rc AS ({REVENUE_PER_CUSTOMER_STATS_SQL})
+SELECT ps.period, order_count, total_revenue, distinct_customer_count,
+       new_customer_count, returning_customer_count, ticket_mean, ticket_median,
+       revenue_mean, revenue_median
+FROM ps JOIN nr ON nr.period = ps.period JOIN ts ON ts.period = ps.period
+JOIN rc ON rc.period = ps.period
+"""
+
+ORDER_VALUES_SQL = "SELECT order_id, total_amount FROM pos_orders"
+
+ORDER_VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(COALESCE(total_amount, 0) AS DOUBLE) / 100.0 AS v FROM pos_orders),
+s AS (SELECT COUNT(*) AS n, FLOOR(MIN(v)) AS lo, CEIL(MAX(v)) AS hi FROM v),
+b AS (SELECT lo, CASE WHEN hi > lo THEN CAST(CEIL((hi - lo) / LEAST(10, CEIL(SQRT(n))))
+                                            AS DOUBLE) ELSE 10.0 END AS width, hi
+      FROM s WHERE n > 0),
+k AS (SELECT lo, width, CAST(CEIL((hi - lo) / width) AS INTEGER) AS k FROM b),
+g AS (SELECT lo, width, k, UNNEST(range(0, k)) AS bucket FROM k WHERE k > 0),
+c AS (SELECT CAST(LEAST(FLOOR((v.v - k.lo) / k.width), k.k - 1) AS INTEGER) AS bucket,
+             COUNT(*) AS cnt
+      FROM v, k WHERE k.k > 0 GROUP BY 1)
+SELECT CAST(g.bucket AS INTEGER) AS bucket, CAST(g.lo + g.bucket * g.width AS DOUBLE) AS lower,
+       CAST(g.lo + g.bucket * g.width + g.width AS DOUBLE) AS upper,
+       CAST(COALESCE(c.cnt, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON c.bucket = g.bucket
+"""
+
+CUMULATIVE_EVOLUTION_SQL = """
+WITH x AS (
+  SELECT strftime(created_at, '%Y-%m') AS period, CAST(dayofmonth(created_at) AS INTEGER) AS x,
+         COALESCE(SUM(total_amount), 0) AS v
+  FROM pos_orders WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT period, x,
+       CAST(SUM(v) OVER (PARTITION BY period ORDER BY x
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100.0 AS y
+FROM x
+"""
+
+COMPARE_PERIODS_SQL = f"""
+WITH e AS ({CUMULATIVE_EVOLUTION_SQL}),
+top AS (SELECT DISTINCT period FROM e ORDER BY period DESC LIMIT 3)
+SELECT period, x, y FROM e WHERE period IN (SELECT period FROM top)
+"""
