@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 from tumbler.operators import (audit, billing, cohorts, customers, ledger, operations, products,
                                rfm, sales)
 from tumbler.plans import jobs, reports
+from tumbler.streaming import order_feed
 
 CASES = {
     "work_queues": (jobs.work_queues, operations.WORK_QUEUES_SQL),
@@ -76,6 +77,9 @@ CASES = {
     "cashflow": (jobs.cashflow, ledger.CASHFLOW_SQL),
     "credit_stock": (jobs.credit_stock, ledger.CREDIT_STOCK_SQL),
     "cashflow_report": (jobs.cashflow_report, ledger.CASHFLOW_REPORT_SQL),
+    "latest_order_state": (jobs.latest_order_state, order_feed.LATEST_ORDER_STATE_SQL),
+    "live_work_queues": (jobs.live_work_queues, order_feed.LIVE_WORK_QUEUES_SQL),
+    "live_queue_counts": (jobs.live_queue_counts, order_feed.LIVE_QUEUE_COUNTS_SQL),
 }
 
 

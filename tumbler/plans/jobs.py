@@ -399,3 +399,26 @@ def integrity_verdict(spark, root):
     """Writes the whole audit under a new folder in the shared folder; returns the
     verdict rows."""
     return reports.run_integrity_audit(_t(spark, root), new_work_dir(spark, "integrity_audit"))
+
+
+# Streaming ---------------------------------------------------------------------------
+
+def _order_feed(spark, root):
+    from tumbler.streaming.order_feed import run_order_feed
+
+    return run_order_feed(spark, root, _t(spark, root).customers,
+                          new_work_dir(spark, "order_feed"), file_pattern="order_changes.parquet")
+
+
+def latest_order_state(spark, root):
+    """Streams the change feed once through (available-now trigger) and returns the
+    published current-state table."""
+    return _order_feed(spark, root).published("state")
+
+
+def live_work_queues(spark, root):
+    return _order_feed(spark, root).published("queues")
+
+
+def live_queue_counts(spark, root):
+    return _order_feed(spark, root).published("counts")

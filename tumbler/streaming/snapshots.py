@@ -1,0 +1,55 @@
+"""Versioned snapshot tables for streaming sinks without a transactional table format.
+
+Micro-batch ``k`` writes each published table to ``<base>/<table>/batch=<k>`` (overwrite,
+so a replayed batch rewrites the same rows) and then a commit marker
+``<base>/_commits/batch=<k>``.  Readers take the newest committed batch, so they never see
+a half-written batch; a batch reads the newest commit *before* itself, so replaying it
+after a restart gives the same output.  Old batches are not removed here: retention is
+the table owner's choice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class SnapshotTables:
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.base}/_commits")
+        except AnalysisException:
+            return None
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """Newest committed batch id (only ids below ``before`` when given)."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        row = commits.agg(F.max("batch")).first()
+        return None if row[0] is None else int(row[0])
+
+    def path(self, table: str, batch: int) -> str:
+        return f"{self.base}/{table}/batch={batch}"
+
+    def read(self, table: str, batch: int | None = None, schema=None) -> DataFrame | None:
+        """The table as of ``batch`` (default: the newest commit); ``None`` before any
+        commit, or an empty frame of ``schema`` when one is given."""
+        batch = self.last_committed() if batch is None else batch
+        if batch is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path(table, batch))
+
+    def write(self, table: str, batch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(table, batch))
+
+    def commit(self, batch: int) -> None:
+        (self.spark.createDataFrame([(batch,)], "committed long")
+         .write.mode("overwrite").parquet(f"{self.base}/_commits/batch={batch}"))
