@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 from tumbler.operators import (audit, billing, cohorts, customers, ledger, operations, products,
                                rfm, sales)
 from tumbler.plans import jobs, reports
+from tumbler.sources import export, ingest
 from tumbler.streaming import order_feed
 
 CASES = {
@@ -80,6 +81,8 @@ CASES = {
     "latest_order_state": (jobs.latest_order_state, order_feed.LATEST_ORDER_STATE_SQL),
     "live_work_queues": (jobs.live_work_queues, order_feed.LIVE_WORK_QUEUES_SQL),
     "live_queue_counts": (jobs.live_queue_counts, order_feed.LIVE_QUEUE_COUNTS_SQL),
+    "ingest_pos_snapshot": (jobs.ingest_pos_snapshot, ingest.INGEST_FLAG_COUNTS_SQL),
+    "export_order_report": (jobs.export_order_report, export.ORDER_REPORT_ROWS_SQL),
 }
 
 

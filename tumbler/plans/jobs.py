@@ -422,3 +422,22 @@ def live_work_queues(spark, root):
 
 def live_queue_counts(spark, root):
     return _order_feed(spark, root).published("counts")
+
+
+# Ingest and export -------------------------------------------------------------------
+
+def ingest_pos_snapshot(spark, root):
+    """Writes the typed tables and the quarantine under a new folder in the shared
+    folder; returns the flag counts."""
+    from tumbler.sources.ingest import ingest_pos_snapshot as ingest
+
+    return ingest(spark, root, new_work_dir(spark, "ingest"))
+
+
+def export_order_report(spark, root, order_ids=None):
+    """Writes the export as CSV under a new folder in the shared folder; returns the rows."""
+    from tumbler.sources.export import export_order_report as export
+
+    t = _t(spark, root)
+    return export(t.orders, t.customers, t.order_items, t.products,
+                  new_work_dir(spark, "order_report"), order_ids)
