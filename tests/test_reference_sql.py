@@ -83,6 +83,14 @@ CASES = {
     "live_queue_counts": (jobs.live_queue_counts, order_feed.LIVE_QUEUE_COUNTS_SQL),
     "ingest_pos_snapshot": (jobs.ingest_pos_snapshot, ingest.INGEST_FLAG_COUNTS_SQL),
     "export_order_report": (jobs.export_order_report, export.ORDER_REPORT_ROWS_SQL),
+    "order_period_keys": (jobs.order_period_keys, jobs.ORDER_PERIOD_KEYS_SQL),
+    "order_details": (jobs.order_details, billing.ORDER_DETAILS_SQL),
+    "financial_summary": (jobs.financial_summary, reports.FINANCIAL_SUMMARY_SQL),
+    "customer_financial_summary": (jobs.customer_financial_summary,
+                                   reports.CUSTOMER_FINANCIAL_SUMMARY_SQL),
+    "period_scorecard": (jobs.period_scorecard, reports.PERIOD_SCORECARD_SQL),
+    "customer_profile_snapshot": (jobs.customer_profile_snapshot,
+                                  reports.CUSTOMER_PROFILE_SNAPSHOT_SQL),
 }
 
 

@@ -243,3 +243,17 @@ SELECT CAST(COUNT(*) FILTER (WHERE due) AS BIGINT) AS receivable_count,
        CAST(COALESCE(SUM(total_amount), 0) AS BIGINT) AS completed_amount
 FROM sel
 """
+
+ORDER_DETAILS_SQL = """
+WITH lines AS (
+  SELECT i.order_id,
+         list(struct_pack(order_item_id := i.order_item_id, product_name := p.name,
+                          category := p.category, quantity := i.quantity,
+                          unit_price := i.unit_price, total_price := i.total_price)
+              ORDER BY i.order_item_id) AS items
+  FROM order_items i JOIN products p ON p.product_id = i.product_id GROUP BY i.order_id)
+SELECT o.order_id, c.name AS customer_name, o.created_at, o.completed_at, o.total_amount,
+       o.payment_status, COALESCE(l.items, []) AS items
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
+LEFT JOIN lines l ON l.order_id = o.order_id
+"""

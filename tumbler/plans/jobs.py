@@ -441,3 +441,23 @@ def export_order_report(spark, root, order_ids=None):
     t = _t(spark, root)
     return export(t.orders, t.customers, t.order_items, t.products,
                   new_work_dir(spark, "order_report"), order_ids)
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the calendar keys; DuckDB's %W is the Monday-based week.
+
+ORDER_PERIOD_KEYS_SQL = """
+WITH o AS (SELECT order_id, created_at AS d, month(created_at) AS m FROM pos_orders
+           WHERE created_at IS NOT NULL)
+SELECT order_id, 'daily' AS grain, strftime(d, '%Y-%m-%d') AS period,
+       CAST(NULL AS INTEGER) AS position FROM o
+UNION ALL SELECT order_id, 'week', strftime(d, '%Y-W%W'), CAST(dayofweek(d) AS INTEGER) FROM o
+UNION ALL SELECT order_id, 'month', strftime(d, '%Y-%m'), CAST(dayofmonth(d) AS INTEGER) FROM o
+UNION ALL SELECT order_id, 'bimester', strftime(d, '%Y') || '-B' || CAST((m - 1) // 2 + 1 AS VARCHAR),
+                 CAST((m - 1) % 2 + 1 AS INTEGER) FROM o
+UNION ALL SELECT order_id, 'trimester', strftime(d, '%Y') || '-Q' || CAST((m - 1) // 3 + 1 AS VARCHAR),
+                 CAST((m - 1) % 3 + 1 AS INTEGER) FROM o
+UNION ALL SELECT order_id, 'semester', strftime(d, '%Y') || '-S' || CAST((m - 1) // 6 + 1 AS VARCHAR),
+                 CAST((m - 1) % 6 + 1 AS INTEGER) FROM o
+UNION ALL SELECT order_id, 'year', strftime(d, '%Y'), CAST(m AS INTEGER) FROM o
+"""

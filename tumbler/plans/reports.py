@@ -252,3 +252,134 @@ def run_integrity_audit(t: PosTables, out: str) -> DataFrame:
         .parquet(f"{out}/unpaid_with_payments")
     audit.integrity_verdict(balances).write.mode("overwrite").parquet(f"{out}/verdict")
     return spark.read.parquet(f"{out}/verdict")
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the composed pages at their defaults.
+
+def _sql():
+    from tumbler.operators.billing import BILLING_TOTALS_SQL, COMPLETED_KPIS_SQL
+    from tumbler.operators.ledger import (ALLOCATION_SQL, CUSTOMER_CREDIT_POSITIONS_SQL,
+                                          _CASHFLOW_BODY_SQL)
+    from tumbler.operators.operations import WIP_TOTALS_SQL
+    from tumbler.operators.rfm import RFM_SEGMENTS_SQL
+    from tumbler.operators.sales import MANAGEMENT_SUMMARY_SQL
+
+    financial = f"""
+WITH k AS ({COMPLETED_KPIS_SQL}), b AS ({BILLING_TOTALS_SQL}), w AS ({WIP_TOTALS_SQL}),
+o AS (SELECT CAST(COUNT(*) AS BIGINT) AS n FROM pos_orders p
+      JOIN customers c ON c.customer_id = p.customer_id
+      WHERE p.execution_status IS NOT NULL AND p.execution_status <> 'CONCLUIDO'),
+l AS (SELECT CAST(COALESCE(SUM(CASE
+        WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED', 'BALANCE_CORRECTION_CREDIT')
+        THEN amount
+        WHEN transaction_type IN ('SALE', 'DISCOUNT_APPLIED', 'BALANCE_CORRECTION_DEBIT')
+        THEN -amount ELSE 0 END), 0) AS BIGINT) AS v FROM ledger_transactions)
+SELECT k.*, b.*, w.total_count AS wip_count, w.total_value AS wip_value,
+       w.unpaid_value AS wip_unpaid_value, o.n AS open_orders_count, l.v AS ledger_balance
+FROM k, b, w, o, l
+"""
+    per_customer = """
+WITH paid AS (
+  SELECT order_id, SUM(amount) AS paid_sum, COUNT(*) AS payment_rows FROM order_payments
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+b AS (
+  SELECT o.customer_id, o.execution_status AS s, o.payment_status AS ps, o.total_amount,
+         COALESCE(p.paid_sum, 0) AS total_paid, COALESCE(p.payment_rows > 0, FALSE) AS has_payment,
+         o.total_amount - COALESCE(p.paid_sum, 0) AS remaining_balance
+  FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.customer_id IS NOT NULL),
+a AS (
+  SELECT customer_id,
+         COUNT(*) FILTER (WHERE s = 'CONCLUIDO') AS orders_count,
+         COALESCE(SUM(total_amount) FILTER (WHERE s = 'CONCLUIDO'), 0) AS gross_revenue,
+         COALESCE(SUM(total_paid) FILTER (WHERE s = 'CONCLUIDO'), 0) AS total_received,
+         COUNT(*) FILTER (WHERE s = 'CONCLUIDO' AND has_payment) AS paid_orders_count,
+         COUNT(*) FILTER (WHERE s = 'CONCLUIDO'
+                          AND ps IN ('AGUARDANDO_PAGAMENTO', 'PAGO_PARCIALMENTE'))
+           AS receivable_count,
+         COALESCE(SUM(remaining_balance) FILTER (WHERE s = 'CONCLUIDO'
+                          AND ps IN ('AGUARDANDO_PAGAMENTO', 'PAGO_PARCIALMENTE')), 0)
+           AS receivable_remaining,
+         COUNT(*) FILTER (WHERE s IS NOT NULL AND s <> 'CONCLUIDO') AS open_orders_count,
+         COALESCE(SUM(remaining_balance) FILTER (WHERE s IN ('EM_EXECUCAO',
+                          'AGUARDANDO_ENTREGA', 'AGUARDANDO_RETIRADA')
+                          AND (ps IS NULL OR ps <> 'PAGO')), 0) AS wip_unpaid_value
+  FROM b GROUP BY customer_id),
+l AS (
+  SELECT customer_id, SUM(CASE
+        WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED', 'BALANCE_CORRECTION_CREDIT')
+        THEN amount
+        WHEN transaction_type IN ('SALE', 'DISCOUNT_APPLIED', 'BALANCE_CORRECTION_DEBIT')
+        THEN -amount ELSE 0 END) AS v
+  FROM ledger_transactions GROUP BY customer_id)
+SELECT c.customer_id,
+       CAST(COALESCE(a.orders_count, 0) AS BIGINT) AS orders_count,
+       CAST(COALESCE(a.gross_revenue, 0) AS BIGINT) AS gross_revenue,
+       CAST(COALESCE(a.total_received, 0) AS BIGINT) AS total_received,
+       CAST(COALESCE(a.paid_orders_count, 0) AS BIGINT) AS paid_orders_count,
+       CAST(COALESCE(a.gross_revenue, 0) - COALESCE(a.total_received, 0) AS BIGINT)
+         AS pending_balance,
+       CAST(COALESCE(a.receivable_count, 0) AS BIGINT) AS receivable_count,
+       CAST(COALESCE(a.receivable_remaining, 0) AS BIGINT) AS receivable_remaining,
+       CAST(COALESCE(a.open_orders_count, 0) AS BIGINT) AS open_orders_count,
+       CAST(COALESCE(a.wip_unpaid_value, 0) AS BIGINT) AS wip_unpaid_value,
+       CAST(COALESCE(l.v, 0) AS BIGINT) AS ledger_balance
+FROM customers c LEFT JOIN a ON a.customer_id = c.customer_id
+LEFT JOIN l ON l.customer_id = c.customer_id
+"""
+    scorecard = f"""
+WITH RECURSIVE {ALLOCATION_SQL}, {_CASHFLOW_BODY_SQL},
+ms AS ({MANAGEMENT_SUMMARY_SQL})
+SELECT COALESCE(ms.period, cf.period) AS period,
+       CAST(COALESCE(ms.order_count, 0) AS BIGINT) AS order_count,
+       CAST(COALESCE(ms.total_revenue, 0) AS BIGINT) AS total_revenue,
+       CAST(COALESCE(ms.new_customer_count, 0) AS BIGINT) AS new_customer_count,
+       COALESCE(ms.ticket_mean, 0.0) AS ticket_mean,
+       CAST(COALESCE(cf.direct, 0) AS BIGINT) AS direct,
+       CAST(COALESCE(cf.credit_used, 0) AS BIGINT) AS credit_used,
+       CAST(COALESCE(cf.bonus_used, 0) AS BIGINT) AS bonus_used,
+       CAST(COALESCE(cf.direct, 0) + COALESCE(cf.credit_used, 0) + COALESCE(cf.bonus_used, 0)
+            AS BIGINT) AS collected
+FROM ms FULL OUTER JOIN cf ON cf.period = ms.period
+"""
+    profile = f"""
+WITH life AS (
+  SELECT customer_id, COALESCE(SUM(total_amount), 0) AS total_revenue, COUNT(*) AS order_count,
+         MIN(created_at) AS first_order_at, MAX(created_at) AS last_order_at
+  FROM pos_orders WHERE customer_id IS NOT NULL GROUP BY customer_id),
+paid AS (
+  SELECT order_id, SUM(amount) AS paid_sum FROM order_payments
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+owed AS (
+  SELECT o.customer_id,
+         SUM(CASE WHEN o.total_amount - COALESCE(p.paid_sum, 0) > 0
+                  THEN o.total_amount - COALESCE(p.paid_sum, 0) END) AS owed
+  FROM pos_orders o LEFT JOIN paid p ON p.order_id = o.order_id
+  WHERE o.execution_status = 'CONCLUIDO' AND o.customer_id IS NOT NULL GROUP BY o.customer_id),
+seg AS (SELECT customer_id, segment FROM ({RFM_SEGMENTS_SQL})),
+credit AS (SELECT customer_id, payment_balance, bonus_balance
+           FROM ({CUSTOMER_CREDIT_POSITIONS_SQL})),
+l AS (
+  SELECT customer_id, SUM(CASE
+        WHEN transaction_type IN ('PAYMENT_RECEIVED', 'BONUS_ADDED', 'BALANCE_CORRECTION_CREDIT')
+        THEN amount
+        WHEN transaction_type IN ('SALE', 'DISCOUNT_APPLIED', 'BALANCE_CORRECTION_DEBIT')
+        THEN -amount ELSE 0 END) AS v
+  FROM ledger_transactions GROUP BY customer_id)
+SELECT c.customer_id, c.name, CAST(COALESCE(life.total_revenue, 0) AS BIGINT) AS total_revenue,
+       CAST(COALESCE(life.order_count, 0) AS BIGINT) AS order_count,
+       life.first_order_at, life.last_order_at, seg.segment,
+       CAST(COALESCE(owed.owed, 0) AS BIGINT) AS owed, credit.payment_balance,
+       credit.bonus_balance, CAST(COALESCE(l.v, 0) AS BIGINT) AS ledger_balance
+FROM customers c LEFT JOIN life ON life.customer_id = c.customer_id
+LEFT JOIN owed ON owed.customer_id = c.customer_id
+LEFT JOIN seg ON seg.customer_id = c.customer_id
+LEFT JOIN credit ON credit.customer_id = c.customer_id
+LEFT JOIN l ON l.customer_id = c.customer_id
+"""
+    return financial, per_customer, scorecard, profile
+
+
+(FINANCIAL_SUMMARY_SQL, CUSTOMER_FINANCIAL_SUMMARY_SQL, PERIOD_SCORECARD_SQL,
+ CUSTOMER_PROFILE_SNAPSHOT_SQL) = _sql()
