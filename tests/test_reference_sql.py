@@ -1,6 +1,8 @@
 """Every report with a SQL statement of its result, compared with DuckDB running that
 SQL over the same Parquet tables."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -100,3 +102,13 @@ def test_matches_reference_sql(spark, sf001, name):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, sql)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    root = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    got = job(spark, root).toPandas()
+    want = duck(root, sql)
+    assert_same(got, want)
