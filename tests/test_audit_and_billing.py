@@ -98,3 +98,16 @@ def test_order_details_keep_itemless_orders_with_an_empty_list(spark):
     assert [i.order_item_id for i in got[1]["items"]] == [2, 3]
     assert got[1].total_amount == 500
     assert got[2]["items"] == []
+
+
+def test_filter_orders_combines_predicates(spark):
+    from tumbler.operators.common import filter_orders
+
+    t = tables(spark, orders_rows=[(1, 1, 10, "CONCLUIDO", "PAGO", None),
+                                   (2, 1, 10, "CANCELADO", "PAGO", None),
+                                   (3, 2, 10, "CONCLUIDO", None, None),
+                                   (4, 1, 10, None, "PAGO", None)])
+    ids = lambda df: sorted(r.order_id for r in df.collect())
+    assert ids(filter_orders(t.orders, customer_id=1, exclude_execution=["CANCELADO"])) == [1]
+    assert ids(filter_orders(t.orders, payment=["PAGO"], order_ids=[2, 4, 4])) == [2, 4]
+    assert ids(filter_orders(t.orders, execution=["CONCLUIDO"])) == [1, 3]

@@ -34,3 +34,26 @@ def fixed_rows(df: DataFrame, column: str, values) -> DataFrame:
     """A small literal table of ``values`` in ``column`` built on ``df``'s session."""
     spark = df.sparkSession
     return spark.createDataFrame([(v,) for v in values], f"{column} string")
+
+
+def filter_orders(orders: DataFrame, customer_id=None, execution=None, payment=None,
+                  exclude_execution=None, order_ids=None) -> DataFrame:
+    """Optional order predicates combined with AND: one customer, execution or payment
+    status in a set, execution status not in a set (NULL statuses fail both), and an id
+    list or a DataFrame of ``order_id`` (semi join).  Absent predicates add nothing, so
+    Catalyst pushes only the given ones into the scan."""
+    sel = orders
+    if customer_id is not None:
+        sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
+    if execution is not None:
+        sel = sel.where(F.col("execution_status").isin(list(execution)))
+    if payment is not None:
+        sel = sel.where(F.col("payment_status").isin(list(payment)))
+    if exclude_execution is not None:
+        sel = sel.where(~F.col("execution_status").isin(list(exclude_execution)))
+    if order_ids is not None:
+        if isinstance(order_ids, DataFrame):
+            sel = sel.join(order_ids.select("order_id"), "order_id", "left_semi")
+        else:
+            sel = sel.where(F.col("order_id").isin(sorted({int(i) for i in order_ids})))
+    return sel
