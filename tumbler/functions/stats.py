@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 from tumbler.functions.ranking import rank_rows
 
 
+def exact_medians(frames: dict[str, DataFrame], group_cols: Sequence[str], value: str,
+                  out: str = "median") -> dict[str, DataFrame]:
+    """Exact medians of several inputs (same group columns and value column) in one
+    distributed ranking: the inputs are stacked under a tag and ranked together."""
+    tagged = None
+    for tag, df in frames.items():
+        part = df.select(F.lit(tag).alias("__tag"), *group_cols, F.col(value).cast("long")
+                         .alias(value))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    medians = exact_median(tagged, ["__tag", *group_cols], value, out)
+    return {tag: medians.where(F.col("__tag") == tag).drop("__tag") for tag in frames}
+
+
 def exact_median(df: DataFrame, group_cols: Sequence[str], value: str,
                  out: str = "median") -> DataFrame:
     """One row per group with at least one non-NULL ``value``: ``out`` is the exact

@@ -55,18 +55,30 @@ def rfm_metrics(orders: DataFrame, customers: DataFrame, as_of: DateLike | Colum
 def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Quintile scores: recency descending, frequency ascending, monetary ascending with
     NULL lowest, each tie broken by ``customer_id``; ``rfm_score`` is the three digits.
-    The three rankings run side by side on the same metrics and meet on the key."""
+
+    The three orderings run as one distributed ranking over stacked rows
+    ``(metric, present, key, customer_id)`` -- recency negated so every ordering is
+    ascending, NULL monetary first -- and one aggregation folds the three positions back
+    onto each customer."""
     n = metrics.agg(F.count(F.lit(1))).scalar()
-    cid = F.col("customer_id").asc()
-    scored = metrics
-    for score, metric, order in (("r_score", "recency", F.col("recency").desc_nulls_first()),
-                                 ("f_score", "frequency", F.col("frequency").asc_nulls_first()),
-                                 ("m_score", "monetary", F.col("monetary").asc_nulls_first())):
-        ranked = rank_rows(metrics.select("customer_id", metric), [order, cid], position="__pos")
-        scored = scored.join(ranked.select("customer_id", quintile(F.col("__pos"), n).alias(score)),
-                             "customer_id")
-    return scored.withColumn("rfm_score", F.concat(*[F.col(c).cast("string") for c in
-                                                     ("r_score", "f_score", "m_score")]))
+    stacked = metrics.select("customer_id", F.inline(F.array(
+        F.struct(F.lit("r").alias("metric"), F.lit(1).alias("present"),
+                 (-F.col("recency").cast("long")).alias("key")),
+        F.struct(F.lit("f").alias("metric"), F.lit(1).alias("present"),
+                 F.col("frequency").cast("long").alias("key")),
+        F.struct(F.lit("m").alias("metric"),
+                 F.when(F.col("monetary").isNull(), 0).otherwise(1).alias("present"),
+                 F.coalesce(F.col("monetary"), F.lit(0)).cast("long").alias("key")))))
+    ranked = rank_rows(stacked, [F.col("present").asc(), F.col("key").asc(),
+                                 F.col("customer_id").asc()],
+                       partition_by=["metric"], position="__pos")
+    score = lambda m: F.max(F.when(F.col("metric") == m, quintile(F.col("__pos"), n)))
+    scores = ranked.groupBy("customer_id").agg(score("r").alias("r_score"),
+                                               score("f").alias("f_score"),
+                                               score("m").alias("m_score"))
+    return (metrics.join(scores, "customer_id")
+            .withColumn("rfm_score", F.concat(*[F.col(c).cast("string") for c in
+                                                ("r_score", "f_score", "m_score")])))
 
 
 def segment_of(r: Column, f: Column, m: Column) -> tuple[Column, Column]:

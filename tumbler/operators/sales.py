@@ -68,9 +68,9 @@ def new_vs_returning(orders: DataFrame, grain=None, start: DateLike = None,
                                  first_periods(orders, grain))
 
 
-def ticket_stats_from(selected: DataFrame, summary: DataFrame, grain) -> DataFrame:
-    medians = exact_median(selected.withColumn("period", period_key("created_at", grain)),
-                           ["period"], "total_amount", "ticket_median")
+def ticket_stats_from(summary: DataFrame, medians: DataFrame) -> DataFrame:
+    """Ticket mean from the period summary, median from ``period, median`` rows."""
+    medians = medians.withColumnRenamed("median", "ticket_median")
     mean = F.when(F.col("total_revenue") > 0, F.col("total_revenue") / F.col("order_count"))
     return (summary.join(medians, "period", "left")
             .select("period", F.coalesce(mean, F.lit(0.0)).alias("ticket_mean"),
@@ -81,14 +81,20 @@ def ticket_stats(orders: DataFrame, grain=None, start: DateLike = None,
                  end: DateLike = None) -> DataFrame:
     """Mean order value (0 unless revenue is positive) and exact median per period."""
     grain = canonical_grain(grain)
-    return ticket_stats_from(sales_orders(orders, start, end),
-                             period_summary(orders, grain, start, end), grain)
+    selected = sales_orders(orders, start, end).withColumn("period",
+                                                           period_key("created_at", grain))
+    return ticket_stats_from(period_summary(orders, grain, start, end),
+                             exact_median(selected, ["period"], "total_amount"))
 
 
-def revenue_per_customer_stats_from(cp: DataFrame) -> DataFrame:
+def revenue_per_customer_stats_from(cp: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Mean and median of the (period, customer) revenues; ``medians`` (``period,
+    median``) may come precomputed."""
     valued = cp.where(F.col("revenue").isNotNull())
     means = valued.groupBy("period").agg(F.avg("revenue").alias("revenue_mean"))
-    medians = exact_median(valued, ["period"], "revenue", "revenue_median")
+    if medians is None:
+        medians = exact_median(valued, ["period"], "revenue")
+    medians = medians.withColumnRenamed("median", "revenue_median")
     periods = cp.select("period").distinct()
     return (periods.join(means, "period", "left").join(medians, "period", "left")
             .select("period", F.coalesce("revenue_mean", F.lit(0.0)).alias("revenue_mean"),

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbler.functions.calendar import canonical_grain
+from tumbler.functions.calendar import canonical_grain, period_key
 from tumbler.functions.dates import DateLike, range_condition
+from tumbler.functions.stats import exact_medians
 from tumbler.operators import audit, billing, ledger, operations, rfm, sales
 from tumbler.operators.common import (ACTIVE_STATUSES, COMPLETED, PAID, PART_PAID, UNPAID)
 from tumbler.sources.tables import PosTables
@@ -132,8 +133,13 @@ def management_summary(orders: DataFrame, grain=None, start: DateLike = None,
     cp = sales.customer_periods(orders, grain, start, end)
     summary = sales.period_summary_from(cp)
     nvr = sales.new_vs_returning_from(cp, sales.first_periods(orders, grain))
-    tickets = sales.ticket_stats_from(sales.sales_orders(orders, start, end), summary, grain)
-    per_customer = sales.revenue_per_customer_stats_from(cp)
+    selected = sales.sales_orders(orders, start, end).select(
+        period_key("created_at", grain).alias("period"), F.col("total_amount").alias("v"))
+    medians = exact_medians({"ticket": selected,
+                             "customer": cp.select("period", F.col("revenue").alias("v"))},
+                            ["period"], "v")
+    tickets = sales.ticket_stats_from(summary, medians["ticket"])
+    per_customer = sales.revenue_per_customer_stats_from(cp, medians["customer"])
     return (summary.join(nvr, "period", "left").join(tickets, "period", "left")
             .join(per_customer, "period", "left")
             .select("period", "order_count", "total_revenue", "distinct_customer_count",
