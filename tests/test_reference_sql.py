@@ -93,6 +93,8 @@ CASES = {
     "period_scorecard": (jobs.period_scorecard, reports.PERIOD_SCORECARD_SQL),
     "customer_profile_snapshot": (jobs.customer_profile_snapshot,
                                   reports.CUSTOMER_PROFILE_SNAPSHOT_SQL),
+    "payment_method_mix": (jobs.payment_method_mix, ledger.PAYMENT_METHOD_MIX_SQL),
+    "receivables_aging": (jobs.receivables_aging, billing.RECEIVABLES_AGING_SQL),
 }
 
 

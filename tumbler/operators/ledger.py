@@ -259,6 +259,29 @@ def direct_receipts(payments: DataFrame, orders: DataFrame, grain: str | None =
             .agg(F.sum("direct").alias("direct")))
 
 
+def payment_method_mix(payments: DataFrame, orders: DataFrame, grain: str | None = "month",
+                       start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """How customers pay: per period of the order's ``paid_at`` and payment method
+    (store credit included, NULL methods as their own row), the number of payment rows,
+    their sum and the method's share of the period's sum (0 unless it is positive).
+    Payments are reduced per (order, method) before meeting the orders."""
+    grain = canonical_grain(grain)
+    per_order = (payments.where(F.col("order_id").isNotNull())
+                 .groupBy("order_id", "method")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    paid = filter_range(orders.select("order_id", "paid_at").where(F.col("paid_at").isNotNull()),
+                        "paid_at", start, end)
+    mix = (per_order.join(paid, "order_id")
+           .groupBy(period_key("paid_at", grain).alias("period"), "method")
+           .agg(F.sum("n").alias("payment_count"), F.sum("amount").alias("amount")))
+    totals = mix.groupBy("period").agg(F.sum("amount").alias("period_amount"))
+    return (mix.join(totals, "period")
+            .select("period", "method", "payment_count", "amount",
+                    F.when(F.col("period_amount") > 0,
+                           F.col("amount") / F.col("period_amount") * 100.0)
+                    .otherwise(0.0).alias("share_pct")))
+
+
 def ledger_period_totals(allocation: DataFrame, grain: str | None = "month") -> DataFrame:
     """Per ledger period (all history): credit and bonus used by sales, and the change
     of prepaid and bonus balances.  The one pass over the allocation that both the
@@ -520,3 +543,17 @@ SELECT cf.period, cf.direct, cf.credit_used, cf.bonus_used,
        CAST(COALESCE(st.bonus_balance, 0) AS BIGINT) AS bonus_balance
 FROM cf LEFT JOIN st ON st.period = cf.period
 """
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH m AS (
+  SELECT strftime(o.paid_at, '%Y-%m') AS period, p.method, COUNT(*) AS payment_count,
+         SUM(p.amount) AS amount
+  FROM order_payments p JOIN pos_orders o ON o.order_id = p.order_id
+  WHERE o.paid_at IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT period, SUM(amount) AS period_amount FROM m GROUP BY period)
+SELECT m.period, m.method, CAST(m.payment_count AS BIGINT) AS payment_count,
+       CAST(m.amount AS BIGINT) AS amount,
+       CASE WHEN t.period_amount > 0 THEN CAST(m.amount AS BIGINT) / CAST(t.period_amount AS BIGINT) * 100.0
+            ELSE 0.0 END AS share_pct
+FROM m JOIN t ON t.period = m.period
+"""

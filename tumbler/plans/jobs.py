@@ -98,6 +98,12 @@ def order_details(spark, root, order_ids=None):
     return billing.order_details(t.orders, t.customers, t.order_items, t.products, order_ids)
 
 
+def receivables_aging(spark, root, as_of: DateLike = None):
+    t = _t(spark, root)
+    return billing.receivables_aging(t.orders, t.order_payments, t.customers,
+                                     as_of if as_of is not None else data_end_date(t.orders))
+
+
 def financial_summary(spark, root, start: DateLike = None, end: DateLike = None,
                       customer_id=None):
     return reports.financial_summary(_t(spark, root), start, end, customer_id)
@@ -143,6 +149,12 @@ def direct_receipts(spark, root, grain="month", start: DateLike = None, end: Dat
     return ledger.direct_receipts(t.order_payments, t.orders, grain, start, end)
 
 
+def payment_method_mix(spark, root, grain="month", start: DateLike = None,
+                       end: DateLike = None):
+    t = _t(spark, root)
+    return ledger.payment_method_mix(t.order_payments, t.orders, grain, start, end)
+
+
 def cashflow(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
     t = _t(spark, root)
     return ledger.cashflow(t.order_payments, t.orders, ledger.allocate_credit(t.ledger), grain,
