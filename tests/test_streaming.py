@@ -5,6 +5,7 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import tables
@@ -27,7 +28,8 @@ def _write_batches(spark, folder, batches, schema):
         time.sleep(1.1)
 
 
-def test_order_feed_keeps_the_highest_version_across_batches_and_restarts(spark):
+@pytest.mark.parametrize("layout", [{}, {"n_buckets": 3, "compact_after": 1}])
+def test_order_feed_keeps_the_highest_version_across_batches_and_restarts(spark, layout):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     customers = tables(spark, customers=[(1, "Ana", None, None)]).customers
     first = [_change(1, 1, "EM_EXECUCAO"), _change(2, 1, "EM_EXECUCAO"),
@@ -39,9 +41,10 @@ def test_order_feed_keeps_the_highest_version_across_batches_and_restarts(spark)
     third = [_change(4, 1, "EM_EXECUCAO", customer=77)]  # unknown customer
     src = f"{work}/src"
     _write_batches(spark, src, [first], schemas.ORDER_CHANGES)
-    run_order_feed(spark, src, customers, f"{work}/out", max_files_per_trigger=1)
+    run_order_feed(spark, src, customers, f"{work}/out", max_files_per_trigger=1, **layout)
     _write_batches(spark, src, [second, third], schemas.ORDER_CHANGES)
-    feed = run_order_feed(spark, src, customers, f"{work}/out", max_files_per_trigger=1)
+    feed = run_order_feed(spark, src, customers, f"{work}/out", max_files_per_trigger=1,
+                          **layout)
 
     state = {r.order_id: (r.version, r.execution_status) for r in
              feed.published("state").collect()}
@@ -62,7 +65,8 @@ def _ledger_row(tid, customer, when, kind, amount, seq):
     return (tid, customer, when, kind, None, amount, seq)
 
 
-def test_incremental_allocation_corrects_backdated_rows(spark):
+@pytest.mark.parametrize("layout", [{}, {"n_buckets": 2, "compact_after": 1}])
+def test_incremental_allocation_corrects_backdated_rows(spark, layout):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     b1 = [_ledger_row(1, 7, "2024-01-05T09:00:00", "PAYMENT_RECEIVED", 1000, 1),
           _ledger_row(2, 7, "2024-01-20T09:00:00", "SALE", 800, 2),
@@ -74,7 +78,8 @@ def test_incremental_allocation_corrects_backdated_rows(spark):
           _ledger_row(8, 9, "2024-02-01T09:00:00", "PAYMENT_RECEIVED", 10, 8)]
     src = f"{work}/src"
     _write_batches(spark, src, [b1, b2, b3], schemas.LEDGER)
-    store = run_incremental_allocation(spark, src, f"{work}/out", max_files_per_trigger=1)
+    store = run_incremental_allocation(spark, src, f"{work}/out", max_files_per_trigger=1,
+                                       **layout)
     got = store.allocation()
     want = ledger.allocate_credit(spark.createDataFrame(b1 + b2 + b3, schemas.LEDGER))
     assert got.count() == 7

@@ -19,16 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbler.operators.ledger import ALLOCATION_COLUMNS, allocation_input, replay_ledger
 from tumbler.sources import schemas
-from tumbler.streaming.snapshots import SnapshotTables
-
-STORED_SCHEMA = ("transaction_id long, customer_id long, ts timestamp_ntz, "
-                 "transaction_type string, amount long, seq long, from_payment long, "
-                 "from_bonus long, payment_delta long, bonus_delta long, "
-                 "payment_balance long, bonus_balance long")
+from tumbler.streaming.snapshots import BucketedSnapshots, bucket_of
 
 
 def _position(prefix: str = ""):
@@ -59,28 +55,44 @@ def advance(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     return kept.unionByName(refolded)
 
 
+_L, _S, _TS = T.LongType(), T.StringType(), T.TimestampNTZType()
+STORED = T.StructType([T.StructField(name, kind, True) for name, kind in (
+    ("transaction_id", _L), ("customer_id", _L), ("ts", _TS), ("transaction_type", _S),
+    ("amount", _L), ("seq", _L), ("from_payment", _L), ("from_bonus", _L),
+    ("payment_delta", _L), ("bonus_delta", _L), ("payment_balance", _L),
+    ("bonus_balance", _L))])
+
+
 class LedgerAllocationStore:
-    """Stored allocation (with ``seq``) published under ``out`` as snapshots."""
+    """Stored allocation (with ``seq``) published under ``out``, bucketed by customer: a
+    micro-batch reads and rewrites only the buckets of the customers it touches."""
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, n_buckets: int = 64,
+                 compact_after: int = 16):
         self.spark = spark
-        self.tables = SnapshotTables(spark, out)
+        self.store = BucketedSnapshots(spark, out, n_buckets, compact_after)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.tables.last_committed(before=batch_id)
-        stored = self.tables.read("allocation", previous, STORED_SCHEMA)
-        self.tables.write("allocation", batch_id, advance(stored, batch))
-        self.tables.commit(batch_id)
+        store = self.store
+        manifest = store.manifest(store.last_committed(before=batch_id))
+        arriving = batch.withColumn("bucket", bucket_of("customer_id", store.n_buckets))
+        touched = store.touched_buckets(arriving)
+        stored = store.read("allocation", STORED, manifest, touched).drop("bucket")
+        advanced = advance(stored, arriving.drop("bucket")).withColumn(
+            "bucket", bucket_of("customer_id", store.n_buckets))
+        manifest = store.write("allocation", batch_id, STORED, manifest, advanced, touched)
+        store.commit(batch_id, manifest)
 
     def allocation(self) -> DataFrame:
         """The current allocation, with the batch allocation's columns."""
-        return self.tables.read("allocation", None, STORED_SCHEMA).select(*ALLOCATION_COLUMNS)
+        manifest = self.store.manifest(self.store.last_committed())
+        return self.store.read("allocation", STORED, manifest).select(*ALLOCATION_COLUMNS)
 
     def start(self, source: str, checkpoint: str, available_now: bool = False,
               max_files_per_trigger: int | None = None,
               file_pattern: str | None = None) -> StreamingQuery:
         """Stream the Parquet files of folder ``source`` (only names matching
-        ``file_pattern`` when given) into the published tables."""
+        ``file_pattern`` when given) into the stored allocation."""
         reader = self.spark.readStream.schema(schemas.LEDGER)
         if file_pattern:
             reader = reader.option("pathGlobFilter", file_pattern)
@@ -95,10 +107,11 @@ class LedgerAllocationStore:
 
 def run_incremental_allocation(spark: SparkSession, source: str, out: str,
                                max_files_per_trigger: int | None = None,
-                               file_pattern: str | None = None) -> LedgerAllocationStore:
+                               file_pattern: str | None = None, n_buckets: int = 64,
+                               compact_after: int = 16) -> LedgerAllocationStore:
     """Allocate everything now available under ``source`` and stop; a later run with the
     same ``out`` resumes from its checkpoint."""
-    store = LedgerAllocationStore(spark, out)
+    store = LedgerAllocationStore(spark, out, n_buckets, compact_after)
     query = store.start(source, f"{out}/_checkpoint", available_now=True,
                         max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
     query.awaitTermination()

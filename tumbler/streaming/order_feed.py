@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbler.operators import operations
+from tumbler.operators.common import ACTIVE_STATUSES, fixed_rows
 from tumbler.sources import schemas
-from tumbler.streaming.snapshots import SnapshotTables
+from tumbler.streaming.snapshots import BucketedSnapshots, bucket_of
 
 STATE_COLUMNS = [f.name for f in schemas.ORDER_CHANGES.fields]
 
@@ -39,23 +40,46 @@ def merge_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(stored.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
 
 
+ACTIVE_SCHEMA = schemas.ORDER_CHANGES
+
+
 class OrderFeed:
-    """Publishes ``state``, ``queues`` and ``counts`` under ``out`` from a change feed."""
+    """Publishes ``state`` (every order at its highest version), ``active`` (orders whose
+    latest state is in a work queue), ``queues`` and ``counts`` under ``out``.
+
+    ``state`` and ``active`` are bucketed by ``order_id``: a micro-batch reads and
+    rewrites only the buckets its messages touch.  The queues are recomputed from the
+    active orders alone and published whole."""
 
-    def __init__(self, spark: SparkSession, out: str, customers: DataFrame):
+    def __init__(self, spark: SparkSession, out: str, customers: DataFrame, n_buckets: int = 64,
+                 compact_after: int = 16):
         self.spark = spark
-        self.tables = SnapshotTables(spark, out)
+        self.store = BucketedSnapshots(spark, out, n_buckets, compact_after)
         self.customers = customers
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.tables.last_committed(before=batch_id)
-        stored = self.tables.read("state", previous, schemas.ORDER_CHANGES)
-        state = merge_state(stored, batch)
-        self.tables.write("state", batch_id, state)
-        orders = self.spark.read.parquet(self.tables.path("state", batch_id)).drop("version")
-        self.tables.write("queues", batch_id, operations.work_queues(orders, self.customers))
-        self.tables.write("counts", batch_id, operations.queue_counts(orders, self.customers))
-        self.tables.commit(batch_id)
+        store = self.store
+        manifest = store.manifest(store.last_committed(before=batch_id))
+        incoming = latest_versions(batch).withColumn("bucket",
+                                                     bucket_of("order_id", store.n_buckets))
+        touched = store.touched_buckets(incoming)
+        stored = store.read("state", schemas.ORDER_CHANGES, manifest, touched)
+        merged = merge_state(stored, incoming).withColumn(
+            "bucket", bucket_of("order_id", store.n_buckets))
+        manifest = store.write("state", batch_id, schemas.ORDER_CHANGES, manifest, merged, touched)
+        fresh = store.read("state", schemas.ORDER_CHANGES, manifest, touched)
+        active = fresh.where(F.col("execution_status").isin(*ACTIVE_STATUSES))
+        manifest = store.write("active", batch_id, ACTIVE_SCHEMA, manifest, active, touched)
+        orders = store.read("active", ACTIVE_SCHEMA, manifest).drop("version", "bucket")
+        manifest = store.write_whole("queues", batch_id, manifest,
+                                     operations.work_queues(orders, self.customers))
+        queues = store.read_whole("queues", manifest)
+        counts = (fixed_rows(queues, "queue", ACTIVE_STATUSES)
+                  .join(queues.groupBy("queue").agg(F.count(F.lit(1)).alias("order_count")),
+                        "queue", "left")
+                  .select("queue", F.coalesce("order_count", F.lit(0)).alias("order_count")))
+        manifest = store.write_whole("counts", batch_id, manifest, counts)
+        store.commit(batch_id, manifest)
 
     def start(self, source: str, checkpoint: str, available_now: bool = False,
               max_files_per_trigger: int | None = None,
@@ -75,15 +99,20 @@ class OrderFeed:
         return writer.start()
 
     def published(self, table: str) -> DataFrame | None:
-        return self.tables.read(table)
+        """The newest committed ``state``, ``queues`` or ``counts``."""
+        manifest = self.store.manifest(self.store.last_committed())
+        if table in ("state", "active"):
+            return self.store.read(table, schemas.ORDER_CHANGES, manifest).drop("bucket")
+        return self.store.read_whole(table, manifest)
 
 
 def run_order_feed(spark: SparkSession, source: str, customers: DataFrame, out: str,
                    max_files_per_trigger: int | None = None,
-                   file_pattern: str | None = None) -> OrderFeed:
+                   file_pattern: str | None = None, n_buckets: int = 64,
+                   compact_after: int = 16) -> OrderFeed:
     """Process everything now available under ``source`` and stop; a later run with the
     same ``out`` resumes from its checkpoint."""
-    feed = OrderFeed(spark, out, customers)
+    feed = OrderFeed(spark, out, customers, n_buckets, compact_after)
     query = feed.start(source, f"{out}/_checkpoint", available_now=True,
                        max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
     query.awaitTermination()

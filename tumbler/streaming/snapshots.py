@@ -1,55 +1,123 @@
-"""Versioned snapshot tables for streaming sinks without a transactional table format.
-
-Micro-batch ``k`` writes each published table to ``<base>/<table>/batch=<k>`` (overwrite,
-so a replayed batch rewrites the same rows) and then a commit marker
-``<base>/_commits/batch=<k>``.  Readers take the newest committed batch, so they never see
-a half-written batch; a batch reads the newest commit *before* itself, so replaying it
-after a restart gives the same output.  Old batches are not removed here: retention is
-the table owner's choice.
+"""Versioned, bucketed tables for streaming sinks without a transactional table format.
+
+State tables are split into ``n_buckets`` buckets by a hash of their key.  Micro-batch
+``k`` rewrites only the buckets its rows touch, under ``<base>/<table>/v=<k>/bucket=<b>``,
+and then writes the manifest ``<base>/_manifest/batch=<k>``: for every table and bucket,
+the version holding its current rows (at most one row per bucket -- a bounded table that
+is read on the driver).  The manifest is the commit: readers take the newest one, so
+they never see half a batch, and a batch always starts from the newest manifest *before*
+itself, so replaying it after a restart rewrites the same files.  When a table's buckets
+point to more than ``compact_after`` versions, the batch rewrites the whole table as its
+own version, which bounds what a reader unions.
+
+Whole tables (small published results such as the work queues) are written entirely by
+each batch and recorded in the manifest with bucket -1.  Old versions are not removed
+here: retention is the table owner's choice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+WHOLE = -1
+
+
+def bucket_of(key: Column | str, n_buckets: int) -> Column:
+    """Stable bucket of a key: a 64-bit hash modulo the bucket count."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(n_buckets)).cast("int")
+
 
-class SnapshotTables:
-    def __init__(self, spark: SparkSession, base: str):
+class BucketedSnapshots:
+    def __init__(self, spark: SparkSession, base: str, n_buckets: int = 64,
+                 compact_after: int = 16):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.n_buckets = n_buckets
+        self.compact_after = compact_after
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.base}/_commits")
-        except AnalysisException:
-            return None
+    # -- manifests ------------------------------------------------------------------
 
     def last_committed(self, before: int | None = None) -> int | None:
         """Newest committed batch id (only ids below ``before`` when given)."""
-        commits = self._commits()
-        if commits is None:
+        try:
+            manifests = self.spark.read.parquet(f"{self.base}/_manifest")
+        except AnalysisException:
             return None
         if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        row = commits.agg(F.max("batch")).first()
+            manifests = manifests.where(F.col("batch") < before)
+        row = manifests.agg(F.max("batch")).first()
         return None if row[0] is None else int(row[0])
 
-    def path(self, table: str, batch: int) -> str:
-        return f"{self.base}/{table}/batch={batch}"
-
-    def read(self, table: str, batch: int | None = None, schema=None) -> DataFrame | None:
-        """The table as of ``batch`` (default: the newest commit); ``None`` before any
-        commit, or an empty frame of ``schema`` when one is given."""
-        batch = self.last_committed() if batch is None else batch
+    def manifest(self, batch: int | None) -> dict[tuple[str, int], int]:
+        """(table, bucket) -> version of ``batch`` (empty before the first commit)."""
         if batch is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(table, batch))
+            return {}
+        rows = (self.spark.read.parquet(f"{self.base}/_manifest/batch={batch}")
+                .select("table_name", "bucket", "version").collect())
+        return {(r.table_name, r.bucket): r.version for r in rows}
+
+    def commit(self, batch: int, manifest: dict[tuple[str, int], int]) -> None:
+        rows = [(t, b, v) for (t, b), v in sorted(manifest.items())]
+        (self.spark.createDataFrame(rows, "table_name string, bucket int, version long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.base}/_manifest/batch={batch}"))
+
+    # -- bucketed tables ------------------------------------------------------------
+
+    def _with_bucket(self, schema: T.StructType) -> T.StructType:
+        return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType(), True)])
+
+    def read(self, table: str, schema: T.StructType, manifest: dict, buckets=None) -> DataFrame:
+        """Current rows of a bucketed table (only ``buckets`` when given), with their
+        ``bucket`` column; an empty frame before any write."""
+        by_version: dict[int, list[int]] = {}
+        for (t, b), v in manifest.items():
+            if t == table and (buckets is None or b in buckets):
+                by_version.setdefault(v, []).append(b)
+        out = self.spark.createDataFrame([], self._with_bucket(schema))
+        for v, bs in sorted(by_version.items()):
+            part = (self.spark.read.schema(self._with_bucket(schema))
+                    .parquet(f"{self.base}/{table}/v={v}").where(F.col("bucket").isin(bs)))
+            out = out.unionByName(part)
+        return out
 
-    def write(self, table: str, batch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, batch))
+    def write(self, table: str, batch: int, schema: T.StructType, manifest: dict,
+              rows: DataFrame, touched: list[int]) -> dict:
+        """Write the new rows of the ``touched`` buckets (``rows`` carries ``bucket``) as
+        version ``batch`` and return the updated manifest; compacts when the table's
+        buckets span too many versions."""
+        updated = dict(manifest)
+        for b in touched:
+            updated[(table, b)] = batch
+        versions = {v for (t, _), v in updated.items() if t == table}
+        if len(versions) > self.compact_after:
+            untouched = [b for (t, b) in manifest if t == table and b not in touched]
+            rows = rows.unionByName(self.read(table, schema, manifest, untouched))
+            touched = sorted(set(touched) | set(untouched))
+            for b in touched:
+                updated[(table, b)] = batch
+        (rows.select(*schema.fieldNames(), "bucket")
+         .write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.base}/{table}/v={batch}"))
+        return updated
+
+    # -- whole tables ---------------------------------------------------------------
+
+    def write_whole(self, table: str, batch: int, manifest: dict, rows: DataFrame) -> dict:
+        rows.write.mode("overwrite").parquet(f"{self.base}/{table}/v={batch}")
+        updated = dict(manifest)
+        updated[(table, WHOLE)] = batch
+        return updated
+
+    def read_whole(self, table: str, manifest: dict) -> DataFrame | None:
+        version = manifest.get((table, WHOLE))
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.base}/{table}/v={version}")
 
-    def commit(self, batch: int) -> None:
-        (self.spark.createDataFrame([(batch,)], "committed long")
-         .write.mode("overwrite").parquet(f"{self.base}/_commits/batch={batch}"))
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Distinct buckets of a batch's rows (at most ``n_buckets`` values)."""
+        return sorted(r.bucket for r in rows.select("bucket").distinct().collect())
