@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import period_key
@@ -9,11 +10,15 @@ from tumbler.operators import sales
 from tumbler.sources.tables import load_tables
 
 
-def test_approx_customers_within_tolerance(spark, sf001):
+@pytest.mark.parametrize("grain,start,end", [("month", None, None), ("week", None, None),
+                                             ("month", "2022-03-17", "2023-08-09")])
+def test_approx_customers_within_tolerance(spark, sf001, grain, start, end):
     o = load_tables(spark, sf001).orders
-    approx = {r.period: r for r in sales.approx_period_customers(o).collect()}
-    exact = {r.period: r.distinct_customer_count for r in sales.period_summary(o).collect()}
-    new = {r.period: r.new_customer_count for r in sales.new_vs_returning(o).collect()}
+    approx = {r.period: r for r in sales.approx_period_customers(o, grain, start, end).collect()}
+    exact = {r.period: r.distinct_customer_count
+             for r in sales.period_summary(o, grain, start, end).collect()}
+    new = {r.period: r.new_customer_count
+           for r in sales.new_vs_returning(o, grain, start, end).collect()}
     assert set(approx) == set(exact)
     for p, r in approx.items():
         for est, true in ((r.approx_customers, exact[p]), (r.approx_new_customers, new[p])):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import canonical_grain, period_key, period_position
-from tumbler.functions.dates import DateLike, filter_range
+from tumbler.functions.dates import DateLike, as_date, day_start, filter_range
 from tumbler.functions.stats import exact_median
 
 
@@ -197,16 +197,39 @@ def compare_periods(evolution: DataFrame, periods=None, latest: int = 3) -> Data
 
 def approx_period_customers(orders: DataFrame, grain=None, start: DateLike = None,
                             end: DateLike = None, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers and new customers per period from HyperLogLog++
-    sketches (``rsd`` relative standard deviation), merged map-side."""
+    """Fast customer counts per period for long histories at fine grains.
+
+    ``approx_customers`` merges HyperLogLog++ sketches (``rsd`` relative standard
+    deviation) built map-side, so only sketches are shuffled.  ``approx_new_customers``
+    needs no join of the orders: it counts, per period, the customers whose first order
+    ever falls inside the range (one row per customer), plus -- when the range starts
+    inside a period -- those whose first order lies earlier in that same period and who
+    order again within the range there."""
     grain = canonical_grain(grain)
-    rows = (sales_orders(orders, start, end)
-            .select(period_key("created_at", grain).alias("period"), "customer_id")
-            .join(first_periods(orders, grain), "customer_id"))
-    new = F.when(F.col("first_period") == F.col("period"), F.col("customer_id"))
-    return rows.groupBy("period").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-        F.approx_count_distinct(new, rsd).cast("double").alias("approx_new_customers"))
+    sel = sales_orders(orders, start, end).select(
+        period_key("created_at", grain).alias("period"), "customer_id")
+    customers = sel.groupBy("period").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    firsts = (orders.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+              .groupBy("customer_id").agg(F.min("created_at").alias("first_at")))
+    new = (filter_range(firsts, "first_at", start, end)
+           .groupBy(period_key("first_at", grain).alias("period"))
+           .agg(F.count(F.lit(1)).alias("new")))
+    s = as_date(start)
+    if s is not None:
+        first_period = period_key(F.lit(s.isoformat()), grain)
+        early = firsts.where((F.col("first_at") < day_start(s))
+                             & (period_key("first_at", grain) == first_period))
+        again = sel.where(F.col("period") == first_period).select("customer_id")
+        late = (early.join(again, "customer_id", "left_semi")
+                .agg(F.count(F.lit(1)).alias("late"))
+                .select(first_period.alias("period"), "late"))
+        new = (new.join(late, "period", "full")
+               .select("period", (F.coalesce("new", F.lit(0)) + F.coalesce("late", F.lit(0)))
+                       .alias("new")))
+    return (customers.join(new, "period", "left")
+            .select("period", "approx_customers",
+                    F.coalesce("new", F.lit(0)).cast("double").alias("approx_new_customers")))
 
 
 def approx_ticket_quantiles(orders: DataFrame, grain=None, start: DateLike = None,
