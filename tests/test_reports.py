@@ -152,3 +152,21 @@ def test_product_rollup_counts_customer_periods(spark):
     assert perf.distinct_customer_count == 1 and perf.total_quantity == 3.0
     series = products.top_product_series(by_period).orderBy("period").collect()
     assert [(r.period, r.total_revenue) for r in series] == [("2024-01", 100), ("2024-02", 200)]
+
+
+def test_written_finance_page_matches_the_summary(spark, sf001):
+    import tempfile
+
+    from tumbler.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = reports.run_financial_summary(t, out, "2022-01-01", "2023-12-31")
+    direct = reports.financial_summary(t, "2022-01-01", "2023-12-31")
+    assert written.collect() == direct.collect()
+    row = direct.first()
+    assert spark.read.parquet(f"{out}/receivables").count() == row.receivable_count
+    assert spark.read.parquet(f"{out}/completed_orders").count() == row.completed_count
+    assert spark.read.parquet(f"{out}/open_orders").count() == row.open_orders_count
+    wip = spark.read.parquet(f"{out}/wip_summary")
+    assert wip.agg(F.sum("total_count")).first()[0] == row.wip_count

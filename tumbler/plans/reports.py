@@ -23,28 +23,47 @@ from tumbler.sources.tables import PosTables
 def financial_summary_of(balanced: DataFrame, customers: DataFrame, ledger_rows: DataFrame,
                          start: DateLike = None, end: DateLike = None,
                          customer_id=None) -> DataFrame:
-    """The summary row from orders that already carry their balances."""
-    kpis = billing.completed_kpis_of(billing.completed_selection(balanced, start, end,
-                                                                 customer_id))
-    totals = billing.billing_totals_of(balanced, customers, start, end, customer_id)
-    wip = operations.wip_totals_of(balanced, customer_id)
-    open_sel = balanced.where(F.col("execution_status").isNotNull()
-                              & (F.col("execution_status") != COMPLETED))
+    """The summary row from orders that already carry their balances: every figure is a
+    conditional aggregate of one pass over the orders (registered customers marked by a
+    join with the customer keys), plus the ledger balance."""
+    sel = balanced
     if customer_id is not None:
-        open_sel = open_sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
-    open_count = (open_sel.select("customer_id")
-                  .join(customers.select("customer_id"), "customer_id", "left_semi")
-                  .agg(F.count(F.lit(1))).scalar())
+        sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
+    known = customers.select("customer_id", F.lit(True).alias("__known")).dropDuplicates(
+        ["customer_id"])
+    b = sel.join(known, "customer_id", "left")
+    status = F.col("execution_status")
+    is_known = F.coalesce(F.col("__known"), F.lit(False))
+    completed = status == COMPLETED
+    rng = range_condition("completed_at", start, end)
+    if rng is not None:
+        completed = completed & rng
+    completed = F.coalesce(completed, F.lit(False))
+    listed = completed & is_known
+    due = listed & F.col("payment_status").isin(UNPAID, PART_PAID)
+    active = F.coalesce(status.isin(*ACTIVE_STATUSES), F.lit(False))
+    unpaid = ~F.coalesce(F.col("payment_status") == PAID, F.lit(False))
+    open_ = F.coalesce(status.isNotNull() & (status != COMPLETED), F.lit(False)) & is_known
+    zero = F.lit(0)
+    total = lambda cond, col: F.coalesce(F.sum(F.when(cond, F.col(col))), zero)
     balance = ledger.total_ledger_balance(ledger_rows, customer_id).select("ledger_balance").scalar()
-    return kpis.select(
-        "orders_count", "gross_revenue", "total_received", "paid_orders_count",
-        "pending_balance",
-        *[totals.select(c).scalar().alias(c) for c in totals.columns],
-        wip.select("total_count").scalar().alias("wip_count"),
-        wip.select("total_value").scalar().alias("wip_value"),
-        wip.select("unpaid_value").scalar().alias("wip_unpaid_value"),
-        open_count.alias("open_orders_count"),
-        balance.alias("ledger_balance"))
+    return b.agg(
+        F.count_if(completed).alias("orders_count"),
+        total(completed, "total_amount").alias("gross_revenue"),
+        total(completed, "total_paid").alias("total_received"),
+        F.count_if(completed & F.col("has_payment")).alias("paid_orders_count"),
+        (total(completed, "total_amount") - total(completed, "total_paid")).alias("pending_balance"),
+        F.count_if(due).alias("receivable_count"),
+        total(due, "total_amount").alias("receivable_amount"),
+        total(due, "total_paid").alias("receivable_paid"),
+        total(due, "remaining_balance").alias("receivable_remaining"),
+        F.count_if(listed).alias("completed_count"),
+        total(listed, "total_amount").alias("completed_amount"),
+        F.count_if(active).alias("wip_count"),
+        total(active, "total_amount").alias("wip_value"),
+        total(active & unpaid, "remaining_balance").alias("wip_unpaid_value"),
+        F.count_if(open_).alias("open_orders_count"),
+    ).select("*", balance.alias("ledger_balance"))
 
 
 def financial_summary(t: PosTables, start: DateLike = None, end: DateLike = None,
