@@ -95,6 +95,9 @@ CASES = {
                                   reports.CUSTOMER_PROFILE_SNAPSHOT_SQL),
     "payment_method_mix": (jobs.payment_method_mix, ledger.PAYMENT_METHOD_MIX_SQL),
     "receivables_aging": (jobs.receivables_aging, billing.RECEIVABLES_AGING_SQL),
+    "customer_duplicates": (jobs.customer_duplicates, customers.CUSTOMER_DUPLICATES_SQL),
+    "credit_positions_by_period": (jobs.credit_positions_by_period,
+                                   ledger.CREDIT_POSITIONS_BY_PERIOD_SQL),
 }
 
 

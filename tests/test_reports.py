@@ -170,3 +170,17 @@ def test_written_finance_page_matches_the_summary(spark, sf001):
     assert spark.read.parquet(f"{out}/open_orders").count() == row.open_orders_count
     wip = spark.read.parquet(f"{out}/wip_summary")
     assert wip.agg(F.sum("total_count")).first()[0] == row.wip_count
+
+
+def test_duplicate_customers_by_name_and_phone(spark):
+    # Names and phones made up for the test.
+    custs = [(1, "José  da Silva", "(11) 91234-5678", None),
+             (2, " jose da silva ", "11912345678", None),
+             (3, "José da Silva", None, None),
+             (4, "Maria", "(11) 91234-5678", None),
+             (5, "MARIA", "11 91234 5678", None),
+             (6, "Ana", "", None)]
+    t = tables(spark, customers=custs)
+    got = {r.customer_id: (r.keep_customer_id, r.group_size)
+           for r in customers.customer_duplicates(t.customers).collect()}
+    assert got == {1: (1, 2), 2: (1, 2), 4: (4, 2), 5: (4, 2)}

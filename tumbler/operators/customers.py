@@ -4,7 +4,7 @@ ranking goes through the distributed ranking helper."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import period_key
@@ -19,6 +19,42 @@ def customer_directory(customers: DataFrame) -> DataFrame:
                      [F.col("name").asc(), F.col("customer_id").asc()])
 
 
+#: Accented letters and their plain forms, used to compare names typed at the counter.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def name_key(name: Column | str) -> Column:
+    """Comparable form of a typed name: accents removed, lower case, single spaces."""
+    n = F.col(name) if isinstance(name, str) else name
+    return F.trim(F.regexp_replace(F.lower(F.translate(n, ACCENTED, PLAIN)), r"\s+", " "))
+
+
+def phone_key(phone: Column | str) -> Column:
+    """Digits of a phone number; NULL when there are none."""
+    p = F.col(phone) if isinstance(phone, str) else phone
+    digits = F.regexp_replace(p, r"[^0-9]", "")
+    return F.when(F.length(digits) > 0, digits)
+
+
+def customer_duplicates(customers: DataFrame) -> DataFrame:
+    """Customers registered more than once: same name (ignoring case, accents and extra
+    spaces) and same phone digits under different ids.  One row per customer in such a
+    group, with the group's smallest id as the record to keep and the group size.
+    Groups are found by aggregation, never by pairing rows."""
+    keyed = (customers.select("customer_id", "name", "phone",
+                              name_key("name").alias("name_key"),
+                              phone_key("phone").alias("phone_key"))
+             .where(F.col("phone_key").isNotNull() & (F.length("name_key") > 0)))
+    groups = (keyed.groupBy("name_key", "phone_key")
+              .agg(F.min("customer_id").alias("keep_customer_id"),
+                   F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") > 1))
+    return keyed.join(groups, ["name_key", "phone_key"]).select(
+        "customer_id", "name", "phone", "name_key", "phone_key", "keep_customer_id",
+        "group_size")
+
+
 def customer_performance(orders: DataFrame, customers: DataFrame, start: DateLike = None,
                          end: DateLike = None) -> DataFrame:
     """Revenue and order count per registered customer (any status) in the range, and
@@ -137,3 +173,20 @@ SELECT period,
          AS count_b
 FROM c GROUP BY period
 """
+
+CUSTOMER_DUPLICATES_SQL = r"""
+WITH k AS (
+  SELECT customer_id, name, phone,
+         trim(regexp_replace(lower(translate(name,
+              'áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ',
+              'aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN')), '\s+', ' ', 'g')) AS name_key,
+         NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_key
+  FROM customers),
+v AS (SELECT * FROM k WHERE phone_key IS NOT NULL AND length(name_key) > 0),
+g AS (SELECT name_key, phone_key, MIN(customer_id) AS keep_customer_id,
+             COUNT(*) AS group_size
+      FROM v GROUP BY name_key, phone_key HAVING COUNT(*) > 1)
+SELECT v.customer_id, v.name, v.phone, v.name_key, v.phone_key, g.keep_customer_id,
+       CAST(g.group_size AS BIGINT) AS group_size
+FROM v JOIN g ON g.name_key = v.name_key AND g.phone_key = v.phone_key
+"""

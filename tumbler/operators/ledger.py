@@ -239,6 +239,22 @@ def customer_credit_positions(allocation: DataFrame, ledger: DataFrame,
                     F.coalesce("skipped_rows", F.lit(0)).alias("skipped_rows")))
 
 
+def credit_positions_by_period(allocation: DataFrame, grain: str | None = "month") -> DataFrame:
+    """Each customer's prepaid and bonus balance (not floored: negative prepaid is debt)
+    at the close of every period in which the customer has replayed ledger rows, for
+    following debts and liabilities customer by customer.  ``allocation`` must carry
+    ``seq``; the last row of the period by (time, seq) holds the closing balances."""
+    grain = canonical_grain(grain)
+    closing = (allocation.groupBy("customer_id", period_key("ts", grain).alias("period"))
+               .agg(F.max_by(F.struct("payment_balance", "bonus_balance"),
+                             F.struct("ts", "seq")).alias("c"),
+                    F.count(F.lit(1)).alias("rows")))
+    return closing.select(
+        "customer_id", "period", F.col("c.payment_balance").alias("payment_balance"),
+        F.col("c.bonus_balance").alias("bonus_balance"),
+        F.greatest(-F.col("c.payment_balance"), F.lit(0)).alias("debt"), "rows")
+
+
 # ----------------------------------------------------------------------------------
 # Cash flow
 
@@ -557,3 +573,17 @@ SELECT m.period, m.method, CAST(m.payment_count AS BIGINT) AS payment_count,
             ELSE 0.0 END AS share_pct
 FROM m JOIN t ON t.period = m.period
 """
+
+CREDIT_POSITIONS_BY_PERIOD_SQL = f"""
+WITH RECURSIVE {ALLOCATION_SQL},
+c AS (
+  SELECT customer_id, strftime(ts, '%Y-%m') AS period, payment_balance, bonus_balance,
+         COUNT(*) OVER (PARTITION BY customer_id, strftime(ts, '%Y-%m')) AS n,
+         ROW_NUMBER() OVER (PARTITION BY customer_id, strftime(ts, '%Y-%m')
+                            ORDER BY ts DESC, seq DESC) AS k
+  FROM alloc)
+SELECT customer_id, period, CAST(payment_balance AS BIGINT) AS payment_balance,
+       CAST(bonus_balance AS BIGINT) AS bonus_balance,
+       CAST(GREATEST(-payment_balance, 0) AS BIGINT) AS debt, CAST(n AS BIGINT) AS rows
+FROM c WHERE k = 1
+"""

@@ -144,6 +144,11 @@ def customer_credit_positions(spark, root):
                                             t.customers)
 
 
+def credit_positions_by_period(spark, root, grain="month"):
+    return ledger.credit_positions_by_period(
+        ledger.allocate_credit_with_seq(_t(spark, root).ledger), grain)
+
+
 def direct_receipts(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
     t = _t(spark, root)
     return ledger.direct_receipts(t.order_payments, t.orders, grain, start, end)
@@ -247,6 +252,10 @@ def customer_directory(spark, root):
     return cust.customer_directory(_t(spark, root).customers)
 
 
+def customer_duplicates(spark, root):
+    return cust.customer_duplicates(_t(spark, root).customers)
+
+
 def customer_performance(spark, root, start: DateLike = None, end: DateLike = None):
     t = _t(spark, root)
     return cust.customer_performance(t.orders, t.customers, start, end)
