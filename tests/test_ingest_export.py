@@ -1,3 +1,5 @@
+"""Ingest flags and the order export on small tables whose rows are made up for the tests."""
+
 import tempfile
 
 from pyspark.sql import functions as F
