@@ -84,6 +84,9 @@ def test_incremental_allocation_corrects_backdated_rows(spark, layout):
     want = ledger.allocate_credit(spark.createDataFrame(b1 + b2 + b3, schemas.LEDGER))
     assert got.count() == 7
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    state = {r.customer_id: (r.payment_balance, r.bonus_balance) for r in store.state().collect()}
+    # customer 8: bonus 50, then a sale of 80 leaves 30 of debt
+    assert state == {7: (0, 0), 8: (-30, 0), 9: (10, 0)}
     row2 = got.where(F.col("transaction_id") == 2).first()
     # bonus 300 (backdated), top-up 1000, sale 500 (backdated), then this sale of 800
     assert (row2.from_payment, row2.from_bonus, row2.payment_balance) == (500, 300, 0)

@@ -106,7 +106,11 @@ def receivables_aging(spark, root, as_of: DateLike = None):
 
 def financial_summary(spark, root, start: DateLike = None, end: DateLike = None,
                       customer_id=None):
-    return reports.financial_summary(_t(spark, root), start, end, customer_id)
+    """Writes the finance page (per-order balances once, then receivables, completed
+    orders, open orders, work in progress and the summary row) under a new folder in the
+    shared folder; returns the summary row."""
+    return reports.run_financial_summary(_t(spark, root), new_work_dir(spark, "finance_page"),
+                                         start, end, customer_id)
 
 
 def customer_financial_summary(spark, root, start: DateLike = None, end: DateLike = None):

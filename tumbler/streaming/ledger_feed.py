@@ -1,8 +1,8 @@
 """Incremental credit allocation: keep the replayed ledger current as rows arrive,
 without replaying all history.
 
-Per customer the store keeps every allocated row and the state after the last one
-(prepaid, bonus, and the (time, seq) position).  A batch only touches its customers:
+Per customer the store keeps every allocated row and, as its own table, the state after
+the last one (prepaid, bonus, and the (time, seq) position).  A batch only touches its customers:
 
 * rows later than everything stored for a customer continue from the stored state;
 * a backdated row (earlier than rows already stored) re-derives that customer's rows
@@ -63,6 +63,21 @@ STORED = T.StructType([T.StructField(name, kind, True) for name, kind in (
     ("bonus_balance", _L))])
 
 
+STATE = T.StructType([T.StructField(name, kind, True) for name, kind in (
+    ("customer_id", _L), ("ts", _TS), ("seq", _L), ("payment_balance", _L),
+    ("bonus_balance", _L))])
+
+
+def customer_state(allocation: DataFrame) -> DataFrame:
+    """Per customer: position (ts, seq) and balances of the last allocated row, with the
+    allocation's ``bucket``."""
+    last = F.max_by(F.struct("ts", "seq", "payment_balance", "bonus_balance", "bucket"),
+                    F.struct("ts", "seq"))
+    return (allocation.groupBy("customer_id").agg(last.alias("s"))
+            .select("customer_id", "s.ts", "s.seq", "s.payment_balance", "s.bonus_balance",
+                    "s.bucket"))
+
+
 class LedgerAllocationStore:
     """Stored allocation (with ``seq``) published under ``out``, bucketed by customer: a
     micro-batch reads and rewrites only the buckets of the customers it touches."""
@@ -81,8 +96,16 @@ class LedgerAllocationStore:
         advanced = advance(stored, arriving.drop("bucket")).withColumn(
             "bucket", bucket_of("customer_id", store.n_buckets))
         manifest = store.write("allocation", batch_id, STORED, manifest, advanced, touched)
+        written = store.read("allocation", STORED, manifest, touched)
+        manifest = store.write("state", batch_id, STATE, manifest, customer_state(written),
+                               touched)
         store.commit(batch_id, manifest)
 
+    def state(self) -> DataFrame:
+        """Each customer's prepaid and bonus state after their last allocated row."""
+        manifest = self.store.manifest(self.store.last_committed())
+        return self.store.read("state", STATE, manifest).drop("bucket")
+
     def allocation(self) -> DataFrame:
         """The current allocation, with the batch allocation's columns."""
         manifest = self.store.manifest(self.store.last_committed())
