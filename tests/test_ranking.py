@@ -63,3 +63,15 @@ def test_exact_median_even_odd_and_repeats(spark):
     df = spark.createDataFrame(rows, "g string, v long")
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     assert got == {"a": 300.0, "b": 5.0, "d": 7.0}
+
+
+def test_position_only_global_ranking_matches_sorting(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, 1, 2, 3, 5, 8]), rnd.randint(0, 10**6), i) for i in range(2500)]
+    df = spark.createDataFrame(rows, "a long, b long, id long")
+    for buckets in (1, 5, 64, 4000):
+        got = rank_rows(df, [F.col("a").desc_nulls_last(), F.col("b").asc(), F.col("id").asc()],
+                        n_buckets=buckets).select("id", "position").collect()
+        order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1], r[2]))
+        want = {r[2]: i + 1 for i, r in enumerate(order)}
+        assert {r.id: r.position for r in got} == want, buckets

@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from tumbler.session import buckets as default_buckets, shared_dir
 
 
+#: ``monotonically_increasing_id`` puts the partition index above the lower 33 bits.
+_ID_BITS = 33
+_ID_MASK = (1 << _ID_BITS) - 1
+
+
 def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
               running: Mapping[str, Column] | None = None, position: str = "position",
               n_buckets: int | None = None) -> DataFrame:
@@ -45,17 +50,26 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[
     base = df
     for v, expr in zip(values, running.values()):
         base = base.withColumn(v, expr)
-    parted = base.repartitionByRange(n, *keys).withColumn("__b", F.spark_partition_id())
-
     group = ["__b", *partition_by]
-    w = Window.partitionBy(*group).orderBy(*keys)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("__p", F.row_number().over(w))
-    for v, s in zip(values, sums):
-        local = local.withColumn(s, F.sum(v).over(upto))
-
     shared_dir(df.sparkSession)
-    local = local.checkpoint(eager=True)
+
+    if not partition_by and not running:
+        # Positions only, one global order: sort each range partition and number its
+        # rows in that order; the id carries the partition (bucket) in its upper bits.
+        numbered = (base.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                    .withColumn("__id", F.monotonically_increasing_id())
+                    .checkpoint(eager=True))
+        local = (numbered.withColumn("__b", F.shiftright("__id", _ID_BITS).cast("int"))
+                 .withColumn("__p", (F.col("__id").bitwiseAND(_ID_MASK) + 1))
+                 .drop("__id"))
+    else:
+        parted = base.repartitionByRange(n, *keys).withColumn("__b", F.spark_partition_id())
+        w = Window.partitionBy(*group).orderBy(*keys)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = parted.withColumn("__p", F.row_number().over(w))
+        for v, s in zip(values, sums):
+            local = local.withColumn(s, F.sum(v).over(upto))
+        local = local.checkpoint(eager=True)
 
     totals = local.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"),
                                         *[F.sum(v).alias(f"__t{v}") for v in values])

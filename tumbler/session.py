@@ -59,8 +59,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def buckets(spark: SparkSession) -> int:
-    """Default number of range buckets for distributed rankings."""
+    """Default number of range buckets for distributed rankings: four per shuffle
+    partition, so buckets hashed onto partitions even out."""
     try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return 4 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except (TypeError, ValueError):
-        return 200
+        return 800
