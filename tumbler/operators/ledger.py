@@ -7,7 +7,7 @@ the sign: amounts are never negative.
 The credit allocation replays each customer's ledger in time order and splits every
 spend into prepaid credit first, then bonus, and the uncovered rest becomes debt.
 Each split depends on the clamped result of the previous one, so no window sum can
-express it; customers are independent, though.  The ledger is hash-partitioned by
+express it; customers are independent, though.  The ledger is range-partitioned by
 customer, sorted inside each partition by (customer, time, seq), and folded by one
 Arrow-batched pass per partition that carries the running state across batches --
 memory stays at one batch whatever a customer's history length.
@@ -195,7 +195,10 @@ def replay_ledger(rows: DataFrame, num_partitions: int | None = None) -> DataFra
     and optionally ``start_payment, start_bonus``) per customer in (ts, seq) order.
     Rows must have a non-NULL ``ts``.  Keeps ``seq`` for later ordering."""
     parts = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartition(parts, "customer_id")
+    # Range partitioning on the customer gives a customer holding a large share of the
+    # ledger a partition of its own and spreads the others evenly; hashing would queue
+    # other customers behind it in the same task.
+    ordered = (rows.repartitionByRange(parts, "customer_id")
                .sortWithinPartitions("customer_id", "ts", "seq"))
     return ordered.mapInPandas(make_ledger_fold(), _FOLD_SCHEMA)
 
