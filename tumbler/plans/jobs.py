@@ -41,26 +41,31 @@ def order_period_keys(spark, root) -> DataFrame:
 # Shop floor -------------------------------------------------------------------------
 
 def work_queues(spark, root):
+    """The three shop-floor queues of open orders, each numbered in working order."""
     t = _t(spark, root)
     return operations.work_queues(t.orders, t.customers)
 
 
 def queue_counts(spark, root):
+    """Orders waiting in each work queue, empty queues as zero."""
     t = _t(spark, root)
     return operations.queue_counts(t.orders, t.customers)
 
 
 def open_orders(spark, root, customer_id=None):
+    """Orders not yet completed (cancelled included), in due order."""
     t = _t(spark, root)
     return operations.open_orders(t.orders, t.customers, customer_id)
 
 
 def wip_summary(spark, root, customer_id=None):
+    """Work in progress per active status: paid and unpaid counts and values."""
     t = _t(spark, root)
     return operations.wip_summary(t.orders, t.order_payments, customer_id)
 
 
 def wip_totals(spark, root, customer_id=None):
+    """Work-in-progress measures over the three active statuses, one row."""
     t = _t(spark, root)
     return operations.wip_totals(t.orders, t.order_payments, customer_id)
 
@@ -68,37 +73,44 @@ def wip_totals(spark, root, customer_id=None):
 # Billing ----------------------------------------------------------------------------
 
 def order_balances(spark, root):
+    """Per order: amount paid (repeats and refunds included) and amount remaining."""
     t = _t(spark, root)
     return billing.order_balances(t.orders, t.order_payments)
 
 
 def completed_kpis(spark, root, start: DateLike = None, end: DateLike = None, customer_id=None):
+    """Headline billing figures over orders completed in the range."""
     t = _t(spark, root)
     return billing.completed_kpis(t.orders, t.order_payments, start, end, customer_id)
 
 
 def receivables(spark, root, start: DateLike = None, end: DateLike = None, customer_id=None):
+    """Completed orders still unpaid or part paid, newest completion first."""
     t = _t(spark, root)
     return billing.receivables(t.orders, t.order_payments, t.customers, start, end, customer_id)
 
 
 def completed_orders(spark, root, start: DateLike = None, end: DateLike = None, customer_id=None):
+    """Completed orders in the range with customer names, newest first."""
     t = _t(spark, root)
     return billing.completed_orders(t.orders, t.customers, start, end, customer_id)
 
 
 def billing_totals(spark, root, start: DateLike = None, end: DateLike = None, customer_id=None):
+    """Footer totals of the receivables and completed-order lists."""
     t = _t(spark, root)
     return billing.billing_totals(t.orders, t.order_payments, t.customers, start, end,
                                   customer_id)
 
 
 def order_details(spark, root, order_ids=None):
+    """Chosen orders (all by default) with their lines as a sorted list."""
     t = _t(spark, root)
     return billing.order_details(t.orders, t.customers, t.order_items, t.products, order_ids)
 
 
 def receivables_aging(spark, root, as_of: DateLike = None):
+    """Open receivables by days since completion, as of a date (default: last order)."""
     t = _t(spark, root)
     return billing.receivables_aging(t.orders, t.order_payments, t.customers,
                                      as_of if as_of is not None else data_end_date(t.orders))
@@ -114,69 +126,82 @@ def financial_summary(spark, root, start: DateLike = None, end: DateLike = None,
 
 
 def customer_financial_summary(spark, root, start: DateLike = None, end: DateLike = None):
+    """The finance page's figures for every customer at once."""
     return reports.customer_financial_summary(_t(spark, root), start, end)
 
 
 # Ledger and cash flow ----------------------------------------------------------------
 
 def normalize_ledger_timestamps(spark, root):
+    """The ledger's time text next to its parsed wall-clock time."""
     return ledger.normalize_ledger_timestamps(_t(spark, root).ledger)
 
 
 def ledger_balance(spark, root, customer_id=None):
+    """Each customer's credits minus debits, unknown movement types as zero."""
     t = _t(spark, root)
     return ledger.ledger_balance(t.ledger, t.customers, customer_id)
 
 
 def customer_balances(spark, root, customer_id=None):
+    """Statement header: contact details and balance (unknown types as debits)."""
     t = _t(spark, root)
     return ledger.customer_balances(t.ledger, t.customers, customer_id)
 
 
 def customer_statement(spark, root, customer_id=None):
+    """Statement lines per customer, newest first, with labels and signs."""
     t = _t(spark, root)
     return ledger.customer_statement(t.ledger, t.customers, customer_id)
 
 
 def allocate_credit(spark, root):
+    """The ledger replayed per customer: each spend split into prepaid, bonus, debt."""
     return ledger.allocate_credit(_t(spark, root).ledger)
 
 
 def customer_credit_positions(spark, root):
+    """Each customer's final prepaid, bonus and total balance after the replay."""
     t = _t(spark, root)
     return ledger.customer_credit_positions(ledger.allocate_credit_with_seq(t.ledger), t.ledger,
                                             t.customers)
 
 
 def credit_positions_by_period(spark, root, grain="month"):
+    """Each customer's closing prepaid and bonus balance and debt per period."""
     return ledger.credit_positions_by_period(
         ledger.allocate_credit_with_seq(_t(spark, root).ledger), grain)
 
 
 def direct_receipts(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Money received other than from store credit, by period of payment."""
     t = _t(spark, root)
     return ledger.direct_receipts(t.order_payments, t.orders, grain, start, end)
 
 
 def payment_method_mix(spark, root, grain="month", start: DateLike = None,
                        end: DateLike = None):
+    """Payments per period and method, with each method's share."""
     t = _t(spark, root)
     return ledger.payment_method_mix(t.order_payments, t.orders, grain, start, end)
 
 
 def cashflow(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: direct receipts and store credit used (prepaid and bonus)."""
     t = _t(spark, root)
     return ledger.cashflow(t.order_payments, t.orders, ledger.allocate_credit(t.ledger), grain,
                            start, end)
 
 
 def credit_stock(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Outstanding prepaid and bonus credit at each cash-flow period's close."""
     t = _t(spark, root)
     return ledger.credit_stock(t.order_payments, t.orders, ledger.allocate_credit(t.ledger),
                                grain, start, end)
 
 
 def current_credit(spark, root):
+    """Outstanding prepaid and bonus credit now, over all customers."""
     return ledger.current_credit(ledger.allocate_credit(_t(spark, root).ledger))
 
 
@@ -190,62 +215,75 @@ def cashflow_report(spark, root, grain="month", start: DateLike = None, end: Dat
 # Sales ------------------------------------------------------------------------------
 
 def period_summary(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: orders, revenue and distinct customers."""
     return sales.period_summary(_t(spark, root).orders, grain, start, end)
 
 
 def new_vs_returning(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: first-time and returning customers."""
     return sales.new_vs_returning(_t(spark, root).orders, grain, start, end)
 
 
 def ticket_stats(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: mean and exact median order value."""
     return sales.ticket_stats(_t(spark, root).orders, grain, start, end)
 
 
 def revenue_per_customer_stats(spark, root, grain="month", start: DateLike = None,
                                end: DateLike = None):
+    """Per period: mean and exact median revenue per customer."""
     return sales.revenue_per_customer_stats(_t(spark, root).orders, grain, start, end)
 
 
 def period_value_lists(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: the sorted order values and per-customer revenues."""
     return sales.period_value_lists(_t(spark, root).orders, grain, start, end)
 
 
 def management_summary(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """The management sales report: all per-period figures in one row each."""
     return reports.management_summary(_t(spark, root).orders, grain, start, end)
 
 
 def order_values(spark, root, start: DateLike = None, end: DateLike = None):
+    """Every order amount in the creation-date range."""
     return sales.order_values(_t(spark, root).orders, start, end)
 
 
 def order_value_histogram(spark, root, start: DateLike = None, end: DateLike = None,
                           bucket_size=None):
+    """Equal-width histogram of order values, empty buckets kept."""
     return sales.order_value_histogram(sales.order_values(_t(spark, root).orders, start, end),
                                        bucket_size)
 
 
 def cumulative_evolution(spark, root, grain="month", metric="revenue", start: DateLike = None,
                          end: DateLike = None):
+    """Running revenue or order count by position inside each period."""
     return sales.cumulative_evolution(_t(spark, root).orders, grain, metric, start, end)
 
 
 def compare_periods(spark, root, grain="month", metric="revenue", start: DateLike = None,
                     end: DateLike = None, periods=None, latest: int = 3):
+    """The cumulative curves of chosen periods (default: the latest three)."""
     evo = sales.cumulative_evolution(_t(spark, root).orders, grain, metric, start, end)
     return sales.compare_periods(evo, periods, latest)
 
 
 def approx_period_customers(spark, root, grain="month", start: DateLike = None,
                             end: DateLike = None):
+    """Fast per-period customer and new-customer counts."""
     return sales.approx_period_customers(_t(spark, root).orders, grain, start, end)
 
 
 def approx_ticket_quantiles(spark, root, grain="month", start: DateLike = None,
                             end: DateLike = None):
+    """Approximate median and 90th percentile of order value per period."""
     return sales.approx_ticket_quantiles(_t(spark, root).orders, grain, start, end)
 
 
 def period_scorecard(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: sales, new customers and ticket next to cash collected."""
     t = _t(spark, root)
     return reports.period_scorecard(t, ledger.allocate_credit(t.ledger), grain, start, end)
 
@@ -253,34 +291,41 @@ def period_scorecard(spark, root, grain="month", start: DateLike = None, end: Da
 # Customers --------------------------------------------------------------------------
 
 def customer_directory(spark, root):
+    """Every customer's id and name, numbered by name."""
     return cust.customer_directory(_t(spark, root).customers)
 
 
 def customer_duplicates(spark, root):
+    """Customers registered twice: same name and phone under two ids."""
     return cust.customer_duplicates(_t(spark, root).customers)
 
 
 def customer_performance(spark, root, start: DateLike = None, end: DateLike = None):
+    """Revenue and order count per registered customer, with the grand total."""
     t = _t(spark, root)
     return cust.customer_performance(t.orders, t.customers, start, end)
 
 
 def customer_pareto(spark, root, start: DateLike = None, end: DateLike = None):
+    """Customers ranked by revenue with shares and running shares."""
     t = _t(spark, root)
     return cust.customer_pareto(cust.customer_performance(t.orders, t.customers, start, end))
 
 
 def customer_period_revenue(spark, root, grain="month", start: DateLike = None,
                             end: DateLike = None):
+    """Revenue per period and customer with the period's total."""
     return cust.customer_period_revenue(_t(spark, root).orders, grain, start, end)
 
 
 def abc_concentration(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: customers in class A (first half of revenue) and B (next 30%)."""
     return cust.abc_concentration(cust.customer_period_revenue(_t(spark, root).orders, grain,
                                                                start, end))
 
 
 def customer_profile_snapshot(spark, root, as_of: DateLike = None):
+    """One wide row per customer: sales, RFM segment, money owed, credit."""
     t = _t(spark, root)
     return reports.customer_profile_snapshot(
         t, ledger.allocate_credit_with_seq(t.ledger),
@@ -296,22 +341,27 @@ def _rfm_metrics(spark, root, as_of, start):
 
 
 def rfm_metrics(spark, root, as_of: DateLike = None, start: DateLike = None):
+    """Recency, frequency and monetary value per customer as of a date."""
     return _rfm_metrics(spark, root, as_of, start)
 
 
 def rfm_scores(spark, root, as_of: DateLike = None, start: DateLike = None):
+    """RFM quintile scores (5 best) and the three-digit code."""
     return rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start))
 
 
 def rfm_segments(spark, root, as_of: DateLike = None, start: DateLike = None):
+    """Each scored customer's RFM segment, numbered in display order."""
     return rfm.rfm_segments(rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start)))
 
 
 def rfm_score_boundaries(spark, root, as_of: DateLike = None, start: DateLike = None):
+    """Least and greatest metric value and count per RFM metric and score."""
     return rfm.rfm_score_boundaries(rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start)))
 
 
 def rfm_segment_summary(spark, root, as_of: DateLike = None, start: DateLike = None):
+    """All six RFM segments with counts and the scores found."""
     return rfm.rfm_segment_summary(
         rfm.rfm_segments(rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start))))
 
@@ -319,58 +369,69 @@ def rfm_segment_summary(spark, root, as_of: DateLike = None, start: DateLike = N
 # Cohorts ----------------------------------------------------------------------------
 
 def cohort_activity(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Active customers per acquisition cohort and activity period."""
     return cohorts.cohort_activity(_t(spark, root).orders, grain, start, end)
 
 
 def cohort_retention(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Cohort activity as a percentage of the cohort's size."""
     return cohorts.cohort_retention(cohort_activity(spark, root, grain, start, end))
 
 
 def cohort_period_totals(spark, root, grain="month", start: DateLike = None,
                          end: DateLike = None):
+    """Active customers per activity period over all cohorts."""
     return cohorts.cohort_period_totals(cohort_activity(spark, root, grain, start, end))
 
 
 def cohort_matrix(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Cohort-by-period retention grid, one column per activity period."""
     return cohorts.cohort_matrix(cohort_retention(spark, root, grain, start, end))
 
 
 # Products ---------------------------------------------------------------------------
 
 def product_performance(spark, root, start: DateLike = None, end: DateLike = None):
+    """Per product: quantity, line revenue, distinct orders and customers."""
     t = _t(spark, root)
     return prod.product_performance(t.order_items, t.products, t.orders, start, end)
 
 
 def product_performance_by_period(spark, root, grain="month", start: DateLike = None,
                                   end: DateLike = None):
+    """Product performance per product and period."""
     t = _t(spark, root)
     return prod.product_performance_by_period(t.order_items, t.products, t.orders, grain,
                                               start, end)
 
 
 def product_grand_totals(spark, root, start: DateLike = None, end: DateLike = None):
+    """Line revenue, distinct orders and customers: the product report's totals."""
     t = _t(spark, root)
     return prod.product_grand_totals(t.order_items, t.orders, start, end)
 
 
 def product_rollup(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per-period product figures summed per product (customer-periods)."""
     return prod.product_rollup(product_performance_by_period(spark, root, grain, start, end))
 
 
 def product_unit_metrics(spark, root, grain="month", start: DateLike = None,
                          end: DateLike = None):
+    """Per product: quantity per order, revenue per unit and per order."""
     return prod.product_unit_metrics(product_rollup(spark, root, grain, start, end))
 
 
 def top_product_series(spark, root, grain="month", start: DateLike = None, end: DateLike = None,
                        product_ids=None, n: int = 3):
+    """Zero-filled period series of seven metrics for the top or chosen products."""
     return prod.top_product_series(product_performance_by_period(spark, root, grain, start, end),
                                    product_ids, n)
 
 
 def product_revenue_pareto(spark, root, grain="month", start: DateLike = None,
                            end: DateLike = None):
+    """Products ranked by revenue with running share of line revenue."""
     t = _t(spark, root)
     return prod.product_revenue_pareto(product_rollup(spark, root, grain, start, end),
                                        prod.product_grand_totals(t.order_items, t.orders, start,
@@ -379,6 +440,7 @@ def product_revenue_pareto(spark, root, grain="month", start: DateLike = None,
 
 def product_frequency_pareto(spark, root, grain="month", start: DateLike = None,
                              end: DateLike = None):
+    """Products ranked by order count with running shares of orders and customers."""
     t = _t(spark, root)
     return prod.product_frequency_pareto(product_rollup(spark, root, grain, start, end),
                                          prod.product_grand_totals(t.order_items, t.orders,
@@ -393,30 +455,37 @@ def _balances(spark, root):
 
 
 def payment_status_breakdown(spark, root):
+    """Audit: count and value of non-cancelled orders per payment status."""
     return audit.payment_status_breakdown(_t(spark, root).orders)
 
 
 def check_status_partition(spark, root):
+    """Audit: the known payment statuses must add up to the total."""
     return audit.check_status_partition(audit.payment_status_breakdown(_t(spark, root).orders))
 
 
 def check_receipts_reconcile(spark, root):
+    """Audit: payments plus amounts still owed must equal the total."""
     return audit.check_receipts_reconcile(_balances(spark, root))
 
 
 def never_paid_total(spark, root):
+    """Audit: orders awaiting payment with no payment row at all."""
     return audit.never_paid_total(_balances(spark, root))
 
 
 def check_paid_mismatch(spark, root):
+    """Audit: orders marked paid whose payments differ from the total."""
     return audit.check_paid_mismatch(_balances(spark, root))
 
 
 def check_partial_covered(spark, root):
+    """Audit: orders marked part paid whose payments cover the total."""
     return audit.check_partial_covered(_balances(spark, root))
 
 
 def check_unpaid_with_payments(spark, root):
+    """Audit: orders marked unpaid that received payments."""
     return audit.check_unpaid_with_payments(_balances(spark, root))
 
 
@@ -442,10 +511,12 @@ def latest_order_state(spark, root):
 
 
 def live_work_queues(spark, root):
+    """Streams the change feed once through and returns the published queues."""
     return _order_feed(spark, root).published("queues")
 
 
 def live_queue_counts(spark, root):
+    """Streams the change feed once through and returns the published counts."""
     return _order_feed(spark, root).published("counts")
 
 
