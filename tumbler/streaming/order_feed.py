@@ -27,11 +27,14 @@ STATE_COLUMNS = [f.name for f in schemas.ORDER_CHANGES.fields]
 
 
 def latest_versions(changes: DataFrame) -> DataFrame:
-    """One row per order: its row with the highest version (copies are identical)."""
-    cols = [c for c in STATE_COLUMNS if c != "order_id"]
+    """One row per order: its row with the highest version.  Copies of a version are
+    identical; should two rows still share a version, the greatest row wins, so the
+    choice never depends on batching or arrival order."""
+    cols = ["version", *[c for c in STATE_COLUMNS if c not in ("order_id", "version")]]
     return (changes.groupBy("order_id")
-            .agg(F.max_by(F.struct(*cols), "version").alias("s"))
-            .select("order_id", *[F.col(f"s.{c}").alias(c) for c in cols]))
+            .agg(F.max(F.struct(*cols)).alias("s"))
+            .select("order_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS
+                                  if c != "order_id"]))
 
 
 def merge_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
