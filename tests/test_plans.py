@@ -45,3 +45,19 @@ def test_python_only_in_the_ledger_replay(spark, sf001):
     text = _plan(jobs.allocate_credit(spark, sf001))
     assert "MapInPandas" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from tests.compare import assert_same
+
+    jobs_to_check = (jobs.normalize_ledger_timestamps, jobs.cumulative_evolution,
+                     jobs.order_period_keys, jobs.direct_receipts)
+    before = [j(spark, sf001).toPandas() for j in jobs_to_check]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = [j(spark, sf001).toPandas() for j in jobs_to_check]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for a, b in zip(before, after):
+        assert_same(a, b)
