@@ -72,3 +72,18 @@ def test_export_totals_use_order_amounts_not_lines(spark):
     assert got[("order_total", 1, None)].customer_name == "Ana  "
     header = spark.read.text(f"{out}/csv").first().value
     assert header.startswith("row_type,order_id,customer_name")
+
+
+def test_write_report_keeps_nested_columns(spark):
+    from tumbler.sources.export import write_report
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame(
+        [(1, [(10, "Lavagem  ")]), (2, [])],
+        "order_id long, items array<struct<order_item_id:long,product_name:string>>")
+    write_report(df, f"{out}/json", "json")
+    back = spark.read.schema(df.schema).json(f"{out}/json")
+    assert sorted(back.collect()) == sorted(df.collect())
+    write_report(df.select("order_id", F.lit(" padded ").alias("note")), f"{out}/csv", "csv")
+    text = spark.read.text(f"{out}/csv").collect()
+    assert text[0].value == "order_id,note" and any(" padded " in r.value for r in text[1:])
