@@ -325,7 +325,8 @@ def abc_concentration(spark, root, grain="month", start: DateLike = None, end: D
 
 
 def customer_profile_snapshot(spark, root, as_of: DateLike = None):
-    """One wide row per customer: sales, RFM segment, money owed, credit."""
+    """One wide row per customer: sales, RFM segment as of a date (default: the date of
+    the latest order), money owed and store-credit position."""
     t = _t(spark, root)
     return reports.customer_profile_snapshot(
         t, ledger.allocate_credit_with_seq(t.ledger),
@@ -341,7 +342,8 @@ def _rfm_metrics(spark, root, as_of, start):
 
 
 def rfm_metrics(spark, root, as_of: DateLike = None, start: DateLike = None):
-    """Recency, frequency and monetary value per customer as of a date."""
+    """Recency, frequency and monetary value per customer as of a date (default: the
+    date of the latest order)."""
     return _rfm_metrics(spark, root, as_of, start)
 
 
