@@ -2,9 +2,9 @@
 
 State tables are split into ``n_buckets`` buckets by a hash of their key.  Micro-batch
 ``k`` rewrites only the buckets its rows touch, under ``<base>/<table>/v=<k>/bucket=<b>``,
-and then writes the manifest ``<base>/_manifest/batch=<k>``: for every table and bucket,
-the version holding its current rows (at most one row per bucket -- a bounded table that
-is read on the driver).  The manifest is the commit: readers take the newest one, so
+and then writes the manifest ``<base>/_manifest/epoch=<k div 1024>/batch=<k>``: for
+every table and bucket, the version holding its current rows (at most one row per
+bucket -- a bounded table that is read on the driver).  The manifest is the commit: readers take the newest one, so
 they never see half a batch, and a batch always starts from the newest manifest *before*
 itself, so replaying it after a restart rewrites the same files.  When a table's buckets
 point to more than ``compact_after`` versions, the batch rewrites the whole table as its
@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 WHOLE = -1
+#: Manifests per epoch folder.
+EPOCH = 1024
 
 
 def bucket_of(key: Column | str, n_buckets: int) -> Column:
@@ -41,29 +43,50 @@ class BucketedSnapshots:
 
     # -- manifests ------------------------------------------------------------------
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        """Newest committed batch id (only ids below ``before`` when given)."""
+    def _epoch(self, epoch: int) -> list[int] | None:
+        """Committed batch ids of one epoch folder (at most ``EPOCH`` values), or
+        ``None`` when the folder does not exist."""
         try:
-            manifests = self.spark.read.parquet(f"{self.base}/_manifest")
+            rows = (self.spark.read.parquet(f"{self.base}/_manifest/epoch={epoch}")
+                    .select("batch").distinct().collect())
         except AnalysisException:
             return None
-        if before is not None:
-            manifests = manifests.where(F.col("batch") < before)
-        row = manifests.agg(F.max("batch")).first()
-        return None if row[0] is None else int(row[0])
+        return [int(r.batch) for r in rows]
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """Newest committed batch id (only ids below ``before`` when given).  Manifests
+        are grouped in epochs of ``EPOCH`` batches, so a lookup lists one or two epoch
+        folders rather than every manifest ever written."""
+        if before is None:
+            epoch, newest = 0, None
+            while True:
+                found = self._epoch(epoch)
+                if found is None:
+                    return newest
+                if found:
+                    newest = max(found)
+                epoch += 1
+        for epoch in range((before - 1) // EPOCH, -1, -1) if before > 0 else ():
+            found = [b for b in (self._epoch(epoch) or []) if b < before]
+            if found:
+                return max(found)
+        return None
+
+    def _manifest_path(self, batch: int) -> str:
+        return f"{self.base}/_manifest/epoch={batch // EPOCH}/batch={batch}"
 
     def manifest(self, batch: int | None) -> dict[tuple[str, int], int]:
         """(table, bucket) -> version of ``batch`` (empty before the first commit)."""
         if batch is None:
             return {}
-        rows = (self.spark.read.parquet(f"{self.base}/_manifest/batch={batch}")
+        rows = (self.spark.read.parquet(self._manifest_path(batch))
                 .select("table_name", "bucket", "version").collect())
         return {(r.table_name, r.bucket): r.version for r in rows}
 
     def commit(self, batch: int, manifest: dict[tuple[str, int], int]) -> None:
         rows = [(t, b, v) for (t, b), v in sorted(manifest.items())]
         (self.spark.createDataFrame(rows, "table_name string, bucket int, version long")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.base}/_manifest/batch={batch}"))
+         .coalesce(1).write.mode("overwrite").parquet(self._manifest_path(batch)))
 
     # -- bucketed tables ------------------------------------------------------------
 
