@@ -142,49 +142,58 @@ def make_ledger_fold():
     Input batches are sorted by (customer, ts, seq) and may carry ``start_payment`` and
     ``start_bonus``: the state a customer resumes from (0 when absent)."""
 
-    def fold(batches):
-        import numpy as np
+    import pandas as pd
+
+    # Movement codes -> 1 prepaid credit, 2 prepaid debit, 3 bonus, 4 spend; others 0.
+    effects = {"PAYMENT_RECEIVED": 1, "BALANCE_CORRECTION_CREDIT": 1,
+               "BALANCE_CORRECTION_DEBIT": 2, "BONUS_ADDED": 3, "SALE": 4,
+               "DISCOUNT_APPLIED": 4}
 
+    def fold(batches):
         current, p, b = None, 0, 0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            cust = pdf["customer_id"].to_numpy()
-            kind = pdf["transaction_type"].to_numpy(dtype=object)
-            amt = pdf["amount"].to_numpy()
-            start_p = pdf["start_payment"].to_numpy() if "start_payment" in pdf else None
-            start_b = pdf["start_bonus"].to_numpy() if "start_bonus" in pdf else None
-            out = np.zeros((6, n), dtype=np.int64)
+            cust = pdf["customer_id"].tolist()
+            effect = [effects.get(k, 0) for k in pdf["transaction_type"].tolist()]
+            amt = pdf["amount"].tolist()
+            start_p = pdf["start_payment"].tolist() if "start_payment" in pdf else None
+            start_b = pdf["start_bonus"].tolist() if "start_bonus" in pdf else None
+            from_p, from_b, delta_p, delta_b, bal_p, bal_b = ([0] * n for _ in range(6))
             for i in range(n):
                 c = cust[i]
                 if c != current:
                     current = c
-                    p = int(start_p[i]) if start_p is not None else 0
-                    b = int(start_b[i]) if start_b is not None else 0
-                a, k = int(amt[i]), kind[i]
-                up = ub = 0
-                dp = db = 0
-                if k == "PAYMENT_RECEIVED" or k == "BALANCE_CORRECTION_CREDIT":
-                    dp = a
-                elif k == "BALANCE_CORRECTION_DEBIT":
-                    dp = -a
-                elif k == "BONUS_ADDED":
-                    db = a
-                elif k == "SALE" or k == "DISCOUNT_APPLIED":
-                    up = min(a, max(p, 0))
-                    ub = min(a - up, max(b, 0))
-                    db = -ub
-                    dp = -(a - ub)
-                p += dp
-                b += db
-                out[0, i], out[1, i], out[2, i], out[3, i] = up, ub, dp, db
-                out[4, i], out[5, i] = p, b
+                    p = start_p[i] if start_p is not None else 0
+                    b = start_b[i] if start_b is not None else 0
+                e, a = effect[i], amt[i]
+                if e == 4:
+                    cover = p if p > 0 else 0
+                    up = a if a < cover else cover
+                    rest = a - up
+                    cover = b if b > 0 else 0
+                    ub = rest if rest < cover else cover
+                    from_p[i], from_b[i] = up, ub
+                    delta_p[i], delta_b[i] = ub - a, -ub
+                    p += ub - a
+                    b -= ub
+                elif e == 1:
+                    delta_p[i] = a
+                    p += a
+                elif e == 2:
+                    delta_p[i] = -a
+                    p -= a
+                elif e == 3:
+                    delta_b[i] = a
+                    b += a
+                bal_p[i], bal_b[i] = p, b
             res = pdf[["transaction_id", "customer_id", "ts", "transaction_type", "amount",
                        "seq"]].copy()
-            for j, name in enumerate(("from_payment", "from_bonus", "payment_delta",
-                                      "bonus_delta", "payment_balance", "bonus_balance")):
-                res[name] = out[j]
+            for name, values in (("from_payment", from_p), ("from_bonus", from_b),
+                                 ("payment_delta", delta_p), ("bonus_delta", delta_b),
+                                 ("payment_balance", bal_p), ("bonus_balance", bal_b)):
+                res[name] = pd.array(values, dtype="int64")
             yield res
 
     return fold
