@@ -26,6 +26,11 @@ SEGMENTS = (
 )
 
 
+#: Columns of the published scores (the customer's name stays with the segments).
+SCORE_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "r_score", "f_score",
+                 "m_score", "rfm_score")
+
+
 def rfm_metrics(orders: DataFrame, customers: DataFrame, as_of: DateLike | Column,
                 start: DateLike = None) -> DataFrame:
     """Per registered customer with an order dated up to ``as_of`` (and from ``start``):
@@ -155,7 +160,7 @@ WHERE o.created_at IS NOT NULL AND CAST(o.created_at AS DATE) <= (SELECT d FROM
 GROUP BY o.customer_id, c.name
 """
 
-RFM_SCORES_SQL = f"""
+_RFM_NAMED_SCORES_SQL = f"""
 WITH m AS ({RFM_METRICS_SQL}),
 s AS (
   SELECT *,
@@ -169,8 +174,13 @@ SELECT customer_id, customer_name, recency, frequency, monetary, r_score, f_scor
 FROM s
 """
 
+RFM_SCORES_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score
+FROM ({_RFM_NAMED_SCORES_SQL})
+"""
+
 RFM_SEGMENTS_SQL = f"""
-WITH s AS ({RFM_SCORES_SQL}),
+WITH s AS ({_RFM_NAMED_SCORES_SQL}),
 g AS (
   SELECT *,
          CASE WHEN r_score >= 4 AND f_score = 5 AND m_score >= 4 THEN 1

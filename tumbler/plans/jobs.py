@@ -349,7 +349,7 @@ def rfm_metrics(spark, root, as_of: DateLike = None, start: DateLike = None):
 
 def rfm_scores(spark, root, as_of: DateLike = None, start: DateLike = None):
     """RFM quintile scores (5 best) and the three-digit code."""
-    return rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start))
+    return rfm.rfm_scores(_rfm_metrics(spark, root, as_of, start)).select(*rfm.SCORE_COLUMNS)
 
 
 def rfm_segments(spark, root, as_of: DateLike = None, start: DateLike = None):
