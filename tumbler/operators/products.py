@@ -68,11 +68,12 @@ def product_grand_totals(items: DataFrame, orders: DataFrame, start: DateLike =
                        start, end)
     revenue = (items.select("order_id", "total_price").join(sel.select("order_id"), "order_id")
                .agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("grand_revenue")))
-    orders_count = sel.agg(F.countDistinct("order_id")).scalar()
-    customers_count = (sel.where(F.col("customer_id").isNotNull()).select("customer_id")
-                       .distinct().agg(F.count(F.lit(1))).scalar())
-    return revenue.select("grand_revenue", orders_count.alias("grand_orders"),
-                          customers_count.alias("grand_customers"))
+    # Orders are unique by id; one pass per customer gives both counts without Expand.
+    counts = (sel.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"),
+                            F.count("customer_id").alias("customers"))).scalar())
+    return revenue.select("grand_revenue", counts["orders"].alias("grand_orders"),
+                          counts["customers"].alias("grand_customers"))
 
 
 def product_rollup(by_period: DataFrame) -> DataFrame:
@@ -144,8 +145,8 @@ def product_frequency_pareto(rollup: DataFrame, grand: DataFrame) -> DataFrame:
                        running={"cumulative_orders": F.col("order_count"),
                                 "cumulative_customers": F.col("customer_periods")},
                        position="rank")
-    go = grand.select("grand_orders").scalar()
-    gc = grand.select("grand_customers").scalar()
+    both = grand.select(F.struct("grand_orders", "grand_customers")).scalar()
+    go, gc = both["grand_orders"], both["grand_customers"]
     return ranked.select(
         "product_id", "rank", "order_count", "customer_periods",
         F.col("cumulative_orders").cast("long").alias("cumulative_orders"),
