@@ -148,15 +148,17 @@ def order_value_histogram(values: DataFrame, bucket_size: float | None = None) -
               .select("lo", width.alias("width"), "hi")
               .withColumn("k", F.ceil((F.col("hi") - F.col("lo")) / F.col("width")).cast("int"))
               .where(F.col("k") > 0))
-    lo, w, k = (bounds.select(c).scalar() for c in ("lo", "width", "k"))
+    b = bounds.select(F.struct("lo", "width", "k")).scalar()  # one row, or none
+    lo, w, k = b["lo"], b["width"], b["k"]
     counts = (vals.select(F.least(F.floor((F.col("v") - lo) / w), k - 1).cast("int").alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("count")))
-    grid = bounds.select("lo", "width", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bucket"))
+    # Buckets 0..k-1; without bounds the sequence is NULL and explodes to nothing.
+    grid = values.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(0), k - 1)).alias("bucket"))
     return (grid.join(counts, "bucket", "left")
             .select(F.col("bucket").cast("int").alias("bucket"),
-                    (F.col("lo") + F.col("bucket") * F.col("width")).cast("double").alias("lower"),
-                    (F.col("lo") + F.col("bucket") * F.col("width") + F.col("width")).cast("double")
-                    .alias("upper"),
+                    (lo + F.col("bucket") * w).cast("double").alias("lower"),
+                    (lo + F.col("bucket") * w + w).cast("double").alias("upper"),
                     F.coalesce("count", F.lit(0)).alias("count")))
 
 
