@@ -56,6 +56,7 @@ def drop_repeated_passages(documents: DataFrame, text: str = "text", id: str = "
     A text that is null stays null; one whose chunks all stand elsewhere becomes empty.
     Input columns with the names of results are replaced.
     """
+    # What repeats grows with the corpus, so joins with it are planned as shuffles at any size.
     own = F.struct(F.col(id).alias("id"), text_key(F.col(text)).alias("key"))
     chunked = documents.select(own.alias("doc"), F.col(text).alias("text"),
                                line_chunks(F.col(text), mean_lines).alias("chunks"))
@@ -66,7 +67,7 @@ def drop_repeated_passages(documents: DataFrame, text: str = "text", id: str = "
     with_text = bound(lines, lambda x: F.transform("chunks", lambda c: F.struct(
         c["hash"].alias("hash"), c["first"].alias("first"), c["lines"].alias("lines"),
         F.array_join(F.slice(x, c["first"] + 1, c["lines"]), "\n").alias("passage"))))
-    found = saved(chunked.select("doc", F.inline(with_text)).join(repeated, "hash")
+    found = saved(chunked.select("doc", F.inline(with_text)).join(repeated.hint("merge"), "hash")
                   .select("doc", "first", "lines", "passage").distinct(), "passages")
     kept = found.groupBy(F.col("passage").alias("same")).agg(
         F.min(F.struct("doc", "first")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -79,7 +80,7 @@ def drop_repeated_passages(documents: DataFrame, text: str = "text", id: str = "
 
     rows = packed(documents, [c for c in documents.columns if c.lower() != text.lower()],
                   text=F.col(text), doc=own)
-    joined = rows.join(cuts, rows.doc.eqNullSafe(cuts.of), "left")
+    joined = rows.join(cuts.hint("merge"), rows.doc.eqNullSafe(cuts.of), "left")
     left = bound(lines, lambda x: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "cut"), lambda i: x[i]), "\n"))
     return unpacked(joined, **{text: F.when(F.col("cut").isNull(), F.col("text")).otherwise(left)},
