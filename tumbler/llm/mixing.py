@@ -109,7 +109,7 @@ def _pieces(text: Column, start: Column, block_words: int) -> Column:
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2, text: str = "text", source: str = "source", id: str = "doc_id",
                 block_words: int = 128, n_shards: int = 64, seed: int = 7,
-                max_sources: int = 100_000, bucket_rows: int = 20_000) -> DataFrame:
+                max_sources: int = 100_000, bucket_rows: int = 2_000) -> DataFrame:
     """Pieces of documents, once for each time that the mix takes them.
 
     The columns of ``documents``, ``text`` being the piece, then ``row_id`` (the same for
@@ -171,7 +171,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     pieces = (placed.select("row", "source", row_id, "size",
                             _pieces(F.col("text"), start, block_words).alias("pieces"))
               .select("row", "source", "row_id", "size", F.inline_outer("pieces")))
-    taken = pieces.join(draws, F.col("source").eqNullSafe(F.col("from"))
+    # Draws grow with the corpus, which their plan doesn't show: never broadcast them.
+    taken = pieces.join(draws.hint("merge"), F.col("source").eqNullSafe(F.col("from"))
                         & (F.col("block") == F.col("number")), "left")
     taken = taken.join(goals, F.col("source").eqNullSafe(F.col("goal_of")))
     return unpacked(taken, **{
