@@ -99,11 +99,10 @@ def judge_quality(documents: DataFrame, text: str = "text", lang: str = "lang",
     more than ``spread`` times the interquartile range (and more than the fence's own slack)
     in both the row's language and source and its whole language.  Null languages and sources
     are groups of their own; null and empty texts have no words and fail.  Input columns with the
-    names of results are replaced.  The rows, or only their columns to ``keep``, are written
-    once to the shared folder.
+    names of results are replaced.  All columns, or only those to ``keep``, are returned.  Texts
+    are measured twice, for the fences and for the verdict, rather than copied.
     """
-    rows = saved(packed(documents, keep, m=measures(F.col(text)), lang=F.col(lang),
-                        source=F.col(source)), "measured")
+    rows = packed(documents, keep, m=measures(F.col(text)), lang=F.col(lang), source=F.col(source))
     failed = ((F.col("m.n_words") < min_words)
               | (100 * F.col("m.n_repeat_words") > max_repeated * F.col("m.n_words")))
     by_source = saved(
