@@ -20,6 +20,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbler.llm.common import saved, table
 
@@ -58,7 +59,7 @@ def letter_pairs(data: bytes) -> np.ndarray:
     return counts / max(np.linalg.norm(counts), 1)
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _features(texts: pd.Series) -> pd.Series:
     return pd.Series([letter_pairs(t) for t in texts], dtype=object)
 

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbler.llm.common import packed, saved, table, unpacked
 
@@ -59,7 +60,7 @@ def repeated_words(words: list[bytes], width: int = 8) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-@F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
+@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def _measure(texts: pd.Series) -> pd.DataFrame:
     def one(data: bytes | None) -> tuple[int, ...]:
         data = data or b""
