@@ -1,5 +1,7 @@
 """Ingest flags and the order export on small tables whose rows are made up for the tests."""
 
+import csv
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -71,7 +73,21 @@ def test_export_totals_use_order_amounts_not_lines(spark):
     assert (grand.amount, grand.order_count, grand.amount_display) == (123456, 2, "R$ 1.234,56")
     assert got[("order_total", 1, None)].customer_name == "Ana  "
     header = spark.read.text(f"{out}/csv").first().value
-    assert header.startswith("row_type,order_id,customer_name")
+    assert header.startswith('"row_type","order_id","customer_name"')
+
+
+def test_export_keeps_line_breaks_quotes_and_empty_names(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = {1: "Ana\nMaria", 2: 'a "b" \\', 3: "", 4: "x,y\r\nz"}
+    t = tables(spark, customers=[(i, n, None, None) for i, n in names.items()],
+               orders_rows=[(i, i, 100, "CONCLUIDO", "PAGO", "2024-01-01T10:00:00") for i in names])
+    rows = export_order_report(t.orders, t.customers, t.order_items, t.products, f"{out}/csv")
+    got = {r.order_id: r.customer_name for r in rows.collect() if r.row_type == "order_total"}
+    assert got == names
+    text = [x for path in sorted(glob.glob(f"{out}/csv/part-*"))
+            for x in csv.DictReader(open(path, newline="", encoding="utf-8"))]
+    assert {int(x["order_id"]): x["customer_name"] for x in text
+            if x["row_type"] == "order_total"} == names
 
 
 def test_write_report_keeps_nested_columns(spark):

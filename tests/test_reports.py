@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import tables
-from tumbler.operators import cohorts, customers, products, rfm, sales
+from tumbler.operators import billing, cohorts, customers, products, rfm, sales
 from tumbler.plans import reports
 
 
@@ -179,8 +179,20 @@ def test_duplicate_customers_by_name_and_phone(spark):
              (3, "José da Silva", None, None),
              (4, "Maria", "(11) 91234-5678", None),
              (5, "MARIA", "11 91234 5678", None),
-             (6, "Ana", "", None)]
+             (6, "Ana", "", None), (7, "Zoë Åberg", "123", None), (8, "zoe aberg", "1-23", None),
+             (9, "Zoe\u0308 A\u030aberg", "123", None)]
     t = tables(spark, customers=custs)
     got = {r.customer_id: (r.keep_customer_id, r.group_size)
            for r in customers.customer_duplicates(t.customers).collect()}
-    assert got == {1: (1, 2), 2: (1, 2), 4: (4, 2), 5: (4, 2)}
+    assert got == {1: (1, 2), 2: (1, 2), 4: (4, 2), 5: (4, 2), 7: (7, 3), 8: (7, 3), 9: (7, 3)}
+
+
+def test_ageing_rows_add_up_to_all_that_is_owed(spark):
+    done = lambda i, amount, when: (i, 1, amount, "CONCLUIDO", "AGUARDANDO_PAGAMENTO",
+                                    "2024-01-01T10:00:00", None, when)
+    t = tables(spark, customers=[(1, "Ana", None, None)], payments=[(1, 40, "PIX")], orders_rows=[
+        done(1, 100, "2024-03-01T10:00:00"), done(2, 200, "2024-01-01T10:00:00"),
+        done(3, 400, None), done(4, 800, "2024-03-20T10:00:00")])
+    rows = billing.receivables_aging(t.orders, t.order_payments, t.customers, "2024-03-02").collect()
+    assert {r.bucket: r.remaining for r in rows} == {
+        "0-30": 60, "31-60": 0, "61-90": 200, "90+": 0, "later": 800, "undated": 400}

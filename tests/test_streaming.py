@@ -2,6 +2,7 @@
 folder as several files (one micro-batch each)."""
 
 import datetime as dt
+import shutil
 import tempfile
 import time
 
@@ -12,7 +13,7 @@ from tests.helpers import tables
 from tumbler.operators import ledger, operations
 from tumbler.sources import schemas
 from tumbler.streaming.ledger_feed import run_incremental_allocation
-from tumbler.streaming.order_feed import latest_versions, run_order_feed
+from tumbler.streaming.order_feed import OrderFeed, latest_versions, run_order_feed
 
 
 def _change(order_id, version, status, customer=1, pickup="2024-01-05T10:00:00",
@@ -61,6 +62,34 @@ def test_order_feed_keeps_the_highest_version_across_batches_and_restarts(spark,
     assert batch_queues.exceptAll(feed.published("queues")).count() == 0
 
 
+def test_feed_table_as_folder_and_without_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = tables(spark, customers=[(1, "Ana", None, None)])
+    counts = lambda feed: [r.order_count for r in feed.published("counts").collect()]
+    for name, rows in (("full", [_change(i, 1, "EM_EXECUCAO") for i in range(9)]), ("none", [])):
+        (spark.createDataFrame(rows, schemas.ORDER_CHANGES).repartition(3)
+         .write.parquet(f"{work}/{name}/order_changes.parquet"))
+        feed = run_order_feed(spark, f"{work}/{name}/order_changes.parquet*", t.customers,
+                              f"{work}/{name}-out")
+        assert feed.published("state").count() == feed.published("queues").count() == len(rows)
+        assert sorted(counts(feed)) == [0, 0, len(rows)]
+
+
+def test_restart_with_other_buckets_and_removed_manifests(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = OrderFeed(spark, f"{work}/out", tables(spark, customers=[(1, "Ana", None, None)]).customers,
+                     n_buckets=3)
+    change = lambda ids, version: spark.createDataFrame(
+        [_change(i, version, "EM_EXECUCAO") for i in ids], schemas.ORDER_CHANGES)
+    feed.apply_batch(change(range(40), 1), 1023)
+    again = OrderFeed(spark, f"{work}/out", feed.customers, n_buckets=5)
+    again.apply_batch(change([1, 2, 50], 2), 1024)
+    shutil.rmtree(f"{work}/out/_manifest/epoch=0")
+    state = OrderFeed(spark, f"{work}/out", feed.customers).published("state").collect()
+    assert sorted((r.order_id, r.version) for r in state) == sorted(
+        [(i, 2 if i in (1, 2) else 1) for i in range(40)] + [(50, 2)])
+
+
 def _ledger_row(tid, customer, when, kind, amount, seq):
     return (tid, customer, when, kind, None, amount, seq)
 

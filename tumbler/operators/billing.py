@@ -133,6 +133,8 @@ def billing_totals(orders: DataFrame, payments: DataFrame, customers: DataFrame,
     return billing_totals_of(with_balances(sel, payments), customers)
 
 
+#: Open receivables completed after the as-of date, and those without a completion date.
+LATER, UNDATED = "later", "undated"
 #: Ageing buckets of open receivables: (label, first day, last day or None).
 AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None))
 
@@ -140,27 +142,27 @@ AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+",
 def receivables_aging(orders: DataFrame, payments: DataFrame, customers: DataFrame,
                       as_of) -> DataFrame:
     """Open receivables by age: completed orders of registered customers, unpaid or part
-    paid, with something still owed (remaining balance above 0) and a completion date,
-    bucketed by whole days from completion to ``as_of`` (a date or a date Column).  All
-    four buckets are listed, empty ones with zeros."""
+    paid, with something still owed (remaining balance above 0), bucketed by whole days
+    from completion to ``as_of`` (a date or a date Column).  Those completed later and those
+    without a completion date have rows of their own, so the rows add up to everything
+    owed.  All six rows are listed, empty ones with zeros."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(str(as_of)[:10]).cast("date")
     sel = (completed_selection(orders.select("order_id", "customer_id", "total_amount",
                                              "execution_status", "payment_status",
                                              "completed_at"))
-           .where(F.col("payment_status").isin(UNPAID, PART_PAID)
-                  & F.col("completed_at").isNotNull())
+           .where(F.col("payment_status").isin(UNPAID, PART_PAID))
            .join(customers.select("customer_id"), "customer_id", "left_semi"))
     owed = with_balances(sel, payments).where(F.col("remaining_balance") > 0)
     age = F.datediff(as_of_col, F.to_date("completed_at"))
-    label = F.lit(None).cast("string")
+    label = F.when(age < 0, F.lit(LATER)).otherwise(F.lit(UNDATED))
     for name, lo, hi in reversed(AGING_BUCKETS):
         cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
         label = F.when(cond, F.lit(name)).otherwise(label)
-    per = (owed.select(label.alias("bucket"), "remaining_balance").where(F.col("bucket").isNotNull())
+    per = (owed.select(label.alias("bucket"), "remaining_balance")
            .groupBy("bucket").agg(F.count(F.lit(1)).alias("order_count"),
                                   F.sum("remaining_balance").alias("remaining")))
     listed = orders.sparkSession.createDataFrame(
-        [(name, i + 1) for i, (name, _, _) in enumerate(AGING_BUCKETS)],
+        [(name, i + 1) for i, name in enumerate([b[0] for b in AGING_BUCKETS] + [LATER, UNDATED])],
         "bucket string, bucket_order int")
     return listed.join(per, "bucket", "left").select(
         "bucket", "bucket_order", F.coalesce("order_count", F.lit(0)).alias("order_count"),
@@ -294,21 +296,23 @@ LEFT JOIN lines l ON l.order_id = o.order_id
 
 RECEIVABLES_AGING_SQL = f"""
 WITH {PAYMENTS_PER_ORDER_SQL},
-as_of AS (SELECT CAST(MAX(created_at) AS DATE) AS d FROM pos_orders),
+as_of AS (SELECT CAST(greatest(MAX(created_at), MAX(completed_at)) AS DATE) AS d FROM pos_orders),
 owed AS (
   SELECT date_diff('day', CAST(o.completed_at AS DATE), (SELECT d FROM as_of)) AS age,
          o.total_amount - COALESCE(p.paid_sum, 0) AS remaining
   FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id
   LEFT JOIN paid p ON p.order_id = o.order_id
-  WHERE o.execution_status = 'CONCLUIDO' AND o.completed_at IS NOT NULL
+  WHERE o.execution_status = 'CONCLUIDO'
     AND o.payment_status IN ('AGUARDANDO_PAGAMENTO', 'PAGO_PARCIALMENTE')
     AND o.total_amount - COALESCE(p.paid_sum, 0) > 0),
 b AS (
   SELECT CASE WHEN age BETWEEN 0 AND 30 THEN '0-30' WHEN age BETWEEN 31 AND 60 THEN '31-60'
-              WHEN age BETWEEN 61 AND 90 THEN '61-90' WHEN age >= 91 THEN '90+' END AS bucket,
+              WHEN age BETWEEN 61 AND 90 THEN '61-90' WHEN age >= 91 THEN '90+'
+              WHEN age < 0 THEN 'later' ELSE 'undated' END AS bucket,
          remaining
   FROM owed),
-listed(bucket, bucket_order) AS (VALUES ('0-30', 1), ('31-60', 2), ('61-90', 3), ('90+', 4))
+listed(bucket, bucket_order) AS (VALUES ('0-30', 1), ('31-60', 2), ('61-90', 3), ('90+', 4),
+                                     ('later', 5), ('undated', 6))
 SELECT l.bucket, CAST(l.bucket_order AS INTEGER) AS bucket_order,
        CAST(COUNT(b.remaining) AS BIGINT) AS order_count,
        CAST(COALESCE(SUM(b.remaining), 0) AS BIGINT) AS remaining

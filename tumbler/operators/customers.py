@@ -19,15 +19,11 @@ def customer_directory(customers: DataFrame) -> DataFrame:
                      [F.col("name").asc(), F.col("customer_id").asc()])
 
 
-#: Accented letters and their plain forms, used to compare names typed at the counter.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
-PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
-
-
 def name_key(name: Column | str) -> Column:
-    """Comparable form of a typed name: accents removed, lower case, single spaces."""
+    """A typed name with single spaces, compared without regard to case and accents, however
+    the accents are stored."""
     n = F.col(name) if isinstance(name, str) else name
-    return F.trim(F.regexp_replace(F.lower(F.translate(n, ACCENTED, PLAIN)), r"\s+", " "))
+    return F.collate(F.trim(F.regexp_replace(n, r"\s+", " ")), "UNICODE_CI_AI")
 
 
 def phone_key(phone: Column | str) -> Column:
@@ -51,8 +47,7 @@ def customer_duplicates(customers: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") > 1))
     return keyed.join(groups, ["name_key", "phone_key"]).select(
-        "customer_id", "name", "phone", "name_key", "phone_key", "keep_customer_id",
-        "group_size")
+        "customer_id", "name", "phone", "phone_key", "keep_customer_id", "group_size")
 
 
 def customer_performance(orders: DataFrame, customers: DataFrame, start: DateLike = None,
@@ -177,16 +172,14 @@ FROM c GROUP BY period
 CUSTOMER_DUPLICATES_SQL = r"""
 WITH k AS (
   SELECT customer_id, name, phone,
-         trim(regexp_replace(lower(translate(name,
-              'áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ',
-              'aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN')), '\s+', ' ', 'g')) AS name_key,
+         trim(regexp_replace(lower(strip_accents(name)), '\s+', ' ', 'g')) AS name_key,
          NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_key
   FROM customers),
 v AS (SELECT * FROM k WHERE phone_key IS NOT NULL AND length(name_key) > 0),
 g AS (SELECT name_key, phone_key, MIN(customer_id) AS keep_customer_id,
              COUNT(*) AS group_size
       FROM v GROUP BY name_key, phone_key HAVING COUNT(*) > 1)
-SELECT v.customer_id, v.name, v.phone, v.name_key, v.phone_key, g.keep_customer_id,
+SELECT v.customer_id, v.name, v.phone, v.phone_key, g.keep_customer_id,
        CAST(g.group_size AS BIGINT) AS group_size
 FROM v JOIN g ON g.name_key = v.name_key AND g.phone_key = v.phone_key
 """

@@ -110,10 +110,12 @@ def order_details(spark, root, order_ids=None):
 
 
 def receivables_aging(spark, root, as_of: DateLike = None):
-    """Open receivables by days since completion, as of a date (default: last order)."""
+    """Open receivables by days since completion, as of a date (default: the latest date on
+    which an order was created or completed)."""
     t = _t(spark, root)
+    latest = t.orders.agg(F.to_date(F.greatest(F.max("created_at"), F.max("completed_at")))).scalar()
     return billing.receivables_aging(t.orders, t.order_payments, t.customers,
-                                     as_of if as_of is not None else data_end_date(t.orders))
+                                     as_of if as_of is not None else latest)
 
 
 def financial_summary(spark, root, start: DateLike = None, end: DateLike = None,
@@ -502,8 +504,9 @@ def integrity_verdict(spark, root):
 def _order_feed(spark, root):
     from tumbler.streaming.order_feed import run_order_feed
 
-    return run_order_feed(spark, root, _t(spark, root).customers,
-                          new_work_dir(spark, "order_feed"), file_pattern="order_changes.parquet")
+    # The pattern fits the table as one file and as a folder of part files.
+    return run_order_feed(spark, f"{root}/order_changes.parquet*", _t(spark, root).customers,
+                          new_work_dir(spark, "order_feed"))
 
 
 def latest_order_state(spark, root):

@@ -3,13 +3,13 @@ display-formatted rows (item lines, a total per order, a grand total)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbler.functions.money import brl, day_first
-from tumbler.functions.ranking import rank_rows
 from tumbler.operators.billing import order_lines, selected_orders
 from tumbler.operators.common import customer_names
+from tumbler.session import new_work_dir
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "json") -> None:
@@ -37,8 +37,8 @@ def order_report_rows(orders: DataFrame, customers: DataFrame, items: DataFrame,
     lines = (order_lines(items, products).join(sel, "order_id")
              .select("order_id", "customer_name", "order_item_id", "product_name", "quantity",
                      "unit_price", "total_price", "completed_at"))
-    numbered = rank_rows(lines, [F.col("order_item_id").asc()], partition_by=["order_id"],
-                         position="line_no")
+    numbered = lines.withColumn("line_no", F.row_number().over(
+        Window.partitionBy("order_id").orderBy("order_item_id")))
     null = lambda kind: F.lit(None).cast(kind)
     item_rows = numbered.select(
         F.lit("item").alias("row_type"), "order_id", "customer_name",
@@ -68,13 +68,20 @@ def order_report_rows(orders: DataFrame, customers: DataFrame, items: DataFrame,
 
 def export_order_report(orders: DataFrame, customers: DataFrame, items: DataFrame,
                         products: DataFrame, path: str, order_ids=None) -> DataFrame:
-    """Write the export rows as delimited text with a header row under ``path`` and
-    return them as read back."""
+    """Write the export rows as quoted text with a header row under ``path`` and return them.
+
+    The rows are computed once, into a Parquet table in the shared folder, which the text is
+    written from and which is returned: text can't tell an empty name from a missing one.
+    Quotes in names are doubled and line breaks stay, as spreadsheet programs expect."""
     rows = order_report_rows(orders, customers, items, products, order_ids)
-    text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**text).csv(path)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.sparkSession.read.schema(schema).options(**text).csv(path)
+    spark = rows.sparkSession
+    table = new_work_dir(spark, "order_report_rows")
+    rows.write.parquet(table)
+    written = spark.read.parquet(table)
+    written.write.mode("overwrite").options(
+        header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False).csv(path)
+    return written
 
 
 # ----------------------------------------------------------------------------------

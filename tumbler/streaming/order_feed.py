@@ -43,6 +43,13 @@ def merge_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(stored.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
 
 
+def queue_counts(queues: DataFrame) -> DataFrame:
+    """Orders per work queue, empty queues with zero."""
+    counted = queues.groupBy("queue").agg(F.count(F.lit(1)).alias("order_count"))
+    return (fixed_rows(queues, "queue", ACTIVE_STATUSES).join(counted, "queue", "left")
+            .select("queue", F.coalesce("order_count", F.lit(0)).alias("order_count")))
+
+
 ACTIVE_SCHEMA = schemas.ORDER_CHANGES
 
 
@@ -77,21 +84,14 @@ class OrderFeed:
         manifest = store.write_whole("queues", batch_id, manifest,
                                      operations.work_queues(orders, self.customers))
         queues = store.read_whole("queues", manifest)
-        counts = (fixed_rows(queues, "queue", ACTIVE_STATUSES)
-                  .join(queues.groupBy("queue").agg(F.count(F.lit(1)).alias("order_count")),
-                        "queue", "left")
-                  .select("queue", F.coalesce("order_count", F.lit(0)).alias("order_count")))
-        manifest = store.write_whole("counts", batch_id, manifest, counts)
+        manifest = store.write_whole("counts", batch_id, manifest, queue_counts(queues))
         store.commit(batch_id, manifest)
 
     def start(self, source: str, checkpoint: str, available_now: bool = False,
-              max_files_per_trigger: int | None = None,
-              file_pattern: str | None = None) -> StreamingQuery:
-        """Stream the Parquet files of folder ``source`` (only names matching
-        ``file_pattern`` when given) into the published tables."""
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """Stream the Parquet files of ``source`` (a folder or a path pattern) into the
+        published tables."""
         reader = self.spark.readStream.schema(schemas.ORDER_CHANGES)
-        if file_pattern:
-            reader = reader.option("pathGlobFilter", file_pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source)
@@ -101,23 +101,29 @@ class OrderFeed:
                   else writer.trigger(processingTime="60 seconds"))
         return writer.start()
 
-    def published(self, table: str) -> DataFrame | None:
-        """The newest committed ``state``, ``queues`` or ``counts``."""
+    def published(self, table: str) -> DataFrame:
+        """The newest committed ``state``, ``active``, ``queues`` or ``counts``; before the first
+        batch, what they are without any order."""
         manifest = self.store.manifest(self.store.last_committed())
         if table in ("state", "active"):
             return self.store.read(table, schemas.ORDER_CHANGES, manifest).drop("bucket")
-        return self.store.read_whole(table, manifest)
+        written = self.store.read_whole(table, manifest)
+        if written is not None:
+            return written
+        no_orders = self.spark.createDataFrame([], schemas.ORDER_CHANGES).drop("version")
+        queues = operations.work_queues(no_orders, self.customers)
+        return queues if table == "queues" else queue_counts(queues)
 
 
 def run_order_feed(spark: SparkSession, source: str, customers: DataFrame, out: str,
                    max_files_per_trigger: int | None = None,
-                   file_pattern: str | None = None, n_buckets: int = 64,
+                   n_buckets: int = 64,
                    compact_after: int = 16) -> OrderFeed:
     """Process everything now available under ``source`` and stop; a later run with the
     same ``out`` resumes from its checkpoint."""
     feed = OrderFeed(spark, out, customers, n_buckets, compact_after)
     query = feed.start(source, f"{out}/_checkpoint", available_now=True,
-                       max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
+                       max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return feed
 

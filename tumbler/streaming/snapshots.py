@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 WHOLE = -1
+#: Manifest row that holds the store's bucket count.
+BUCKETS = "_buckets"
 #: Manifests per epoch folder.
 EPOCH = 1024
 
@@ -55,17 +57,14 @@ class BucketedSnapshots:
 
     def last_committed(self, before: int | None = None) -> int | None:
         """Newest committed batch id (only ids below ``before`` when given).  Manifests
-        are grouped in epochs of ``EPOCH`` batches, so a lookup lists one or two epoch
-        folders rather than every manifest ever written."""
+        are grouped in epochs of ``EPOCH`` batches, so a batch lists one or two epoch folders;
+        a reader lists the manifests that the table's owner has kept."""
         if before is None:
-            epoch, newest = 0, None
-            while True:
-                found = self._epoch(epoch)
-                if found is None:
-                    return newest
-                if found:
-                    newest = max(found)
-                epoch += 1
+            try:
+                kept = self.spark.read.parquet(f"{self.base}/_manifest")
+            except AnalysisException:
+                return None
+            return kept.agg(F.max("batch")).first()[0]
         for epoch in range((before - 1) // EPOCH, -1, -1) if before > 0 else ():
             found = [b for b in (self._epoch(epoch) or []) if b < before]
             if found:
@@ -76,15 +75,19 @@ class BucketedSnapshots:
         return f"{self.base}/_manifest/epoch={batch // EPOCH}/batch={batch}"
 
     def manifest(self, batch: int | None) -> dict[tuple[str, int], int]:
-        """(table, bucket) -> version of ``batch`` (empty before the first commit)."""
+        """(table, bucket) -> version of ``batch`` (empty before the first commit).  The bucket
+        count that the store was begun with holds from then on, whatever is configured."""
         if batch is None:
             return {}
         rows = (self.spark.read.parquet(self._manifest_path(batch))
                 .select("table_name", "bucket", "version").collect())
-        return {(r.table_name, r.bucket): r.version for r in rows}
+        found = {(r.table_name, r.bucket): r.version for r in rows}
+        self.n_buckets = found.pop((BUCKETS, WHOLE), self.n_buckets)
+        return found
 
     def commit(self, batch: int, manifest: dict[tuple[str, int], int]) -> None:
         rows = [(t, b, v) for (t, b), v in sorted(manifest.items())]
+        rows.append((BUCKETS, WHOLE, self.n_buckets))
         (self.spark.createDataFrame(rows, "table_name string, bucket int, version long")
          .coalesce(1).write.mode("overwrite").parquet(self._manifest_path(batch)))
 
