@@ -10,8 +10,7 @@ def brl(cents: Column | str) -> Column:
     """``R$ 1.234,56`` from integer cents, exact (integer arithmetic, no floating point);
     negative amounts read ``R$ -5,00``."""
     c = F.col(cents) if isinstance(cents, str) else cents
-    units = F.abs(c) / 100
-    whole = F.translate(F.format_number(F.floor(units), 0), ",", ".")
+    whole = F.translate(F.format_number(F.call_function("div", F.abs(c), F.lit(100)), 0), ",", ".")
     frac = F.lpad((F.abs(c) % 100).cast("string"), 2, "0")
     sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(F.lit("R$ "), sign, whole, F.lit(","), frac)
