@@ -2,12 +2,14 @@
 fold (across tiny Arrow batches and several partitions), and report-level laws."""
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tumbler.operators import ledger, sales
+from tumbler.operators.ledger_replay import replay_ledger
 from tumbler.sources import schemas
 from tumbler.sources.tables import load_tables
 
@@ -64,6 +66,26 @@ def test_replay_matches_a_sequential_fold(spark, rows):
         assert b >= 0 and up >= 0 and ub >= 0
 
 
+def test_one_customer_cut_into_many_stretches(spark):
+    """A hot account's history spans all stretches; others begin and end between them."""
+    draw = random.Random(7)
+    start = dt.datetime(2024, 1, 1)
+    for debit_heavy in (False, True):
+        kinds = TYPES + ["BONUS_ADDED", "SALE"] * (1 if debit_heavy else 4)
+        rows = [(i, 2 if draw.random() < 0.8 else draw.randint(1, 4), draw.randint(0, 900),
+                 draw.choice(kinds), draw.randint(0, 900 if debit_heavy else 300), i)
+                for i in range(3000)]
+        df = spark.createDataFrame(
+            [(t, c, start + dt.timedelta(hours=h), k, a, s) for t, c, h, k, a, s in rows],
+            "transaction_id long, customer_id long, ts timestamp_ntz, transaction_type string, "
+            "amount long, seq long")
+        out = replay_ledger(df, n_stretches=24).withColumn("task", F.spark_partition_id()).collect()
+        assert len({r.task for r in out if r.customer_id == 2}) > 12
+        got = {r.transaction_id: (r.from_payment, r.from_bonus, r.payment_balance, r.bonus_balance)
+               for r in out}
+        assert len(out) == len(rows) and got == sequential(rows)
+
+
 def test_prepaid_plus_bonus_equals_the_balance_of_replayed_rows(spark, sf001):
     t = load_tables(spark, sf001)
     alloc = ledger.allocate_credit_with_seq(t.ledger)

@@ -5,17 +5,13 @@ Customers prepay (``PAYMENT_RECEIVED``), receive bonuses (``BONUS_ADDED``), and
 the sign: amounts are never negative.
 
 The credit allocation replays each customer's ledger in time order and splits every
-spend into prepaid credit first, then bonus, and the uncovered rest becomes debt.
-Each split depends on the clamped result of the previous one, so no window sum can
-express it; customers are independent, though.  The ledger is range-partitioned by
-customer, sorted inside each partition by (customer, time, seq), and folded by one
-Arrow-batched pass per partition that carries the running state across batches --
-memory stays at one batch whatever a customer's history length.
+spend into prepaid credit first, then bonus, and the uncovered rest becomes debt; see
+``ledger_replay``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import canonical_grain, period_key
@@ -23,16 +19,8 @@ from tumbler.functions.dates import DateLike, as_date, filter_range
 from tumbler.functions.ranking import rank_rows
 from tumbler.functions.timestamps import ledger_time
 from tumbler.operators.common import STORE_CREDIT_METHOD
-
-# Movement types, as stored.
-PAYMENT_RECEIVED = "PAYMENT_RECEIVED"
-BONUS_ADDED = "BONUS_ADDED"
-CORRECTION_CREDIT = "BALANCE_CORRECTION_CREDIT"
-SALE = "SALE"
-DISCOUNT_APPLIED = "DISCOUNT_APPLIED"
-CORRECTION_DEBIT = "BALANCE_CORRECTION_DEBIT"
-CREDIT_TYPES = (PAYMENT_RECEIVED, BONUS_ADDED, CORRECTION_CREDIT)
-DEBIT_TYPES = (SALE, DISCOUNT_APPLIED, CORRECTION_DEBIT)
+from tumbler.operators.ledger_replay import (CREDIT_TYPES, DEBIT_TYPES, SALE, replay_ledger,
+                                             signed_amount)
 
 #: Statement labels of the six movement types (unknown types keep their raw code).
 TYPE_LABELS = {
@@ -55,19 +43,10 @@ def with_ledger_time(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("ts", ledger_time("timestamp"))
 
 
-def _signed(amount: str = "amount", unknown_is_debit: bool = False):
-    t = F.col("transaction_type")
-    credit = t.isin(*CREDIT_TYPES)
-    if unknown_is_debit:
-        return F.when(credit, F.col(amount)).otherwise(-F.col(amount))
-    return (F.when(credit, F.col(amount)).when(t.isin(*DEBIT_TYPES), -F.col(amount))
-            .otherwise(F.lit(0)))
-
-
 def ledger_totals(ledger: DataFrame, unknown_is_debit: bool = False) -> DataFrame:
     """``customer_id, balance, rows`` summed per customer over all ledger rows."""
     return ledger.groupBy("customer_id").agg(
-        F.sum(_signed(unknown_is_debit=unknown_is_debit)).alias("balance"),
+        F.sum(signed_amount(unknown_is_debit=unknown_is_debit)).alias("balance"),
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -86,7 +65,7 @@ def total_ledger_balance(ledger: DataFrame, customer_id=None) -> DataFrame:
     rows = ledger
     if customer_id is not None:
         rows = rows.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
-    return rows.agg(F.coalesce(F.sum(_signed()), F.lit(0)).alias("ledger_balance"))
+    return rows.agg(F.coalesce(F.sum(signed_amount()), F.lit(0)).alias("ledger_balance"))
 
 
 def customer_balances(ledger: DataFrame, customers: DataFrame, customer_id=None) -> DataFrame:
@@ -129,88 +108,6 @@ ALLOCATION_COLUMNS = ("transaction_id", "customer_id", "ts", "transaction_type",
                       "from_payment", "from_bonus", "payment_delta", "bonus_delta",
                       "payment_balance", "bonus_balance")
 
-_FOLD_SCHEMA = ("transaction_id long, customer_id long, ts timestamp_ntz, "
-                "transaction_type string, amount long, seq long, from_payment long, "
-                "from_bonus long, payment_delta long, bonus_delta long, "
-                "payment_balance long, bonus_balance long")
-
-
-def make_ledger_fold():
-    """Build the per-partition fold.  Built inside a factory so the function ships to
-    workers by value; it needs only pandas and numpy there.
-
-    Input batches are sorted by (customer, ts, seq) and may carry ``start_payment`` and
-    ``start_bonus``: the state a customer resumes from (0 when absent)."""
-
-    import pandas as pd
-
-    # Movement codes -> 1 prepaid credit, 2 prepaid debit, 3 bonus, 4 spend; others 0.
-    effects = {"PAYMENT_RECEIVED": 1, "BALANCE_CORRECTION_CREDIT": 1,
-               "BALANCE_CORRECTION_DEBIT": 2, "BONUS_ADDED": 3, "SALE": 4,
-               "DISCOUNT_APPLIED": 4}
-
-    def fold(batches):
-        current, p, b = None, 0, 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            cust = pdf["customer_id"].tolist()
-            effect = [effects.get(k, 0) for k in pdf["transaction_type"].tolist()]
-            amt = pdf["amount"].tolist()
-            start_p = pdf["start_payment"].tolist() if "start_payment" in pdf else None
-            start_b = pdf["start_bonus"].tolist() if "start_bonus" in pdf else None
-            from_p, from_b, delta_p, delta_b, bal_p, bal_b = ([0] * n for _ in range(6))
-            for i in range(n):
-                c = cust[i]
-                if c != current:
-                    current = c
-                    p = start_p[i] if start_p is not None else 0
-                    b = start_b[i] if start_b is not None else 0
-                e, a = effect[i], amt[i]
-                if e == 4:
-                    cover = p if p > 0 else 0
-                    up = a if a < cover else cover
-                    rest = a - up
-                    cover = b if b > 0 else 0
-                    ub = rest if rest < cover else cover
-                    from_p[i], from_b[i] = up, ub
-                    delta_p[i], delta_b[i] = ub - a, -ub
-                    p += ub - a
-                    b -= ub
-                elif e == 1:
-                    delta_p[i] = a
-                    p += a
-                elif e == 2:
-                    delta_p[i] = -a
-                    p -= a
-                elif e == 3:
-                    delta_b[i] = a
-                    b += a
-                bal_p[i], bal_b[i] = p, b
-            res = pdf[["transaction_id", "customer_id", "ts", "transaction_type", "amount",
-                       "seq"]].copy()
-            for name, values in (("from_payment", from_p), ("from_bonus", from_b),
-                                 ("payment_delta", delta_p), ("bonus_delta", delta_b),
-                                 ("payment_balance", bal_p), ("bonus_balance", bal_b)):
-                res[name] = pd.array(values, dtype="int64")
-            yield res
-
-    return fold
-
-
-def replay_ledger(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Fold rows (``transaction_id, customer_id, ts, transaction_type, amount, seq``
-    and optionally ``start_payment, start_bonus``) per customer in (ts, seq) order.
-    Rows must have a non-NULL ``ts``.  Keeps ``seq`` for later ordering."""
-    parts = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning on the customer gives a customer holding a large share of the
-    # ledger a partition of its own and spreads the others evenly; hashing would queue
-    # other customers behind it in the same task.
-    ordered = (rows.repartitionByRange(parts, "customer_id")
-               .sortWithinPartitions("customer_id", "ts", "seq"))
-    return ordered.mapInPandas(make_ledger_fold(), _FOLD_SCHEMA)
-
 
 def allocation_input(ledger: DataFrame) -> DataFrame:
     """Ledger rows that enter the replay: those with a valid ledger time."""
@@ -331,27 +228,22 @@ def _label_window(df: DataFrame, grain, start: DateLike, end: DateLike) -> DataF
     return df
 
 
-def cashflow_from(receipts: DataFrame, ledger_periods: DataFrame, grain,
-                  start: DateLike = None, end: DateLike = None) -> DataFrame:
-    rows = (receipts.join(ledger_periods.select("period", "credit_used", "bonus_used"),
-                          "period", "full")
-            .select("period", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                for c in ("direct", "credit_used", "bonus_used")]))
-    return _label_window(rows, grain, start, end)
+def period_flow(receipts: DataFrame, ledger_periods: DataFrame, grain,
+                start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Per period with receipts or ledger rows: money received, credit used, and the closing
+    stock of credit.  The stock is a running sum of the balance changes over periods (a few
+    thousand rows at most, so one ordered window is fine), floored at zero as totals; a period
+    without ledger rows shows zero."""
+    upto = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def stock(change: str) -> Column:
+        return F.when(F.col(change).isNotNull(), F.greatest(F.lit(0), F.sum(change).over(upto)))
 
-def credit_stock_from(cashflow_rows: DataFrame, ledger_periods: DataFrame) -> DataFrame:
-    """Closing stock per cash-flow period: running sums of the balance changes over
-    periods (a few thousand rows at most, so one ordered window is fine), floored at
-    zero as totals; periods without ledger rows show zero."""
-    upto = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stock = ledger_periods.select(
-        "period",
-        F.greatest(F.lit(0), F.sum("payment_delta").over(upto)).alias("payment_balance"),
-        F.greatest(F.lit(0), F.sum("bonus_delta").over(upto)).alias("bonus_balance"))
-    return (cashflow_rows.select("period").join(stock, "period", "left")
-            .select("period", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                for c in ("payment_balance", "bonus_balance")]))
+    rows = receipts.join(ledger_periods, "period", "full").select(
+        "period", "direct", "credit_used", "bonus_used",
+        stock("payment_delta").alias("payment_balance"), stock("bonus_delta").alias("bonus_balance"))
+    return _label_window(rows, grain, start, end).select(
+        "period", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in rows.columns[1:]])
 
 
 def cashflow(payments: DataFrame, orders: DataFrame, allocation: DataFrame,
@@ -360,17 +252,18 @@ def cashflow(payments: DataFrame, orders: DataFrame, allocation: DataFrame,
     Periods are those with receipts or any ledger row; the range then keeps whole
     periods by label."""
     grain = canonical_grain(grain)
-    return cashflow_from(direct_receipts(payments, orders, grain, start, end),
-                         ledger_period_totals(allocation, grain), grain, start, end)
+    return period_flow(direct_receipts(payments, orders, grain, start, end),
+                       ledger_period_totals(allocation, grain), grain, start, end).select(
+        "period", "direct", "credit_used", "bonus_used")
 
 
 def credit_stock(payments: DataFrame, orders: DataFrame, allocation: DataFrame,
                  grain: str | None = "month", start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Outstanding prepaid and bonus credit at the close of each cash-flow period."""
     grain = canonical_grain(grain)
-    lp = ledger_period_totals(allocation, grain)
-    flow = cashflow_from(direct_receipts(payments, orders, grain, start, end), lp, grain, start, end)
-    return credit_stock_from(flow, lp)
+    return period_flow(direct_receipts(payments, orders, grain, start, end),
+                       ledger_period_totals(allocation, grain), grain, start, end).select(
+        "period", "payment_balance", "bonus_balance")
 
 
 def current_credit(allocation: DataFrame) -> DataFrame:

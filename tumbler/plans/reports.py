@@ -178,11 +178,8 @@ def cashflow_report(t: PosTables, allocation: DataFrame, grain=None, start: Date
     allocation, so the ledger is replayed once."""
     grain = canonical_grain(grain)
     lp = ledger.ledger_period_totals(allocation, grain)
-    flow = ledger.cashflow_from(ledger.direct_receipts(t.order_payments, t.orders, grain,
-                                                       start, end), lp, grain, start, end)
-    stock = ledger.credit_stock_from(flow, lp)
-    periods = flow.join(stock, "period", "left").select(
-        "period", "direct", "credit_used", "bonus_used", "payment_balance", "bonus_balance")
+    periods = ledger.period_flow(ledger.direct_receipts(t.order_payments, t.orders, grain,
+                                                        start, end), lp, grain, start, end)
     current = lp.agg(
         F.greatest(F.lit(0), F.coalesce(F.sum("payment_delta"), F.lit(0))).alias("payment_balance"),
         F.greatest(F.lit(0), F.coalesce(F.sum("bonus_delta"), F.lit(0))).alias("bonus_balance"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tumbler.operators.ledger import ALLOCATION_COLUMNS, allocation_input, replay_ledger
+from tumbler.operators.ledger import ALLOCATION_COLUMNS, allocation_input
+from tumbler.operators.ledger_replay import replay_ledger
 from tumbler.sources import schemas
 from tumbler.streaming.snapshots import BucketedSnapshots, bucket_of
 
