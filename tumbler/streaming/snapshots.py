@@ -125,7 +125,8 @@ class BucketedSnapshots:
             touched = sorted(set(touched) | set(untouched))
             for b in touched:
                 updated[(table, b)] = batch
-        (rows.select(*schema.fieldNames(), "bucket")
+        # One file a bucket, or a few for a large one, instead of one per task and bucket.
+        (rows.select(*schema.fieldNames(), "bucket").hint("rebalance", F.col("bucket"))
          .write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.base}/{table}/v={batch}"))
         return updated
