@@ -1,6 +1,7 @@
 """Path-based jobs: each reads the point-of-sale tables under ``root`` and returns the
-report as a lazy DataFrame (jobs that publish tables write them under the session's
-shared folder first).  Parameters default to the reports' own defaults: month grain,
+report as a DataFrame.  Most are lazy; jobs that rank rows or replay the ledger checkpoint them
+when called, and jobs that publish tables write them first, both under the session's shared
+folder.  Parameters default to the reports' own defaults: month grain,
 no date range, every customer."""
 
 from __future__ import annotations
