@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("customers", "products", "pos_orders", "order_items", "order_payments",
-          "ledger_transactions", "order_changes")
+          "ledger_transactions", "order_changes", "feed_messages")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

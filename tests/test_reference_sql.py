@@ -6,8 +6,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tumbler.operators import (audit, billing, cohorts, customers, ledger, operations, products,
-                               rfm, sales)
+from tumbler.operators import (audit, billing, cohorts, customers, ledger, operations,
+                               order_times, products, rfm, sales, store_credit)
 from tumbler.plans import jobs, reports
 from tumbler.sources import export, ingest
 from tumbler.streaming import order_feed
@@ -98,6 +98,16 @@ CASES = {
     "customer_duplicates": (jobs.customer_duplicates, customers.CUSTOMER_DUPLICATES_SQL),
     "credit_positions_by_period": (jobs.credit_positions_by_period,
                                    ledger.CREDIT_POSITIONS_BY_PERIOD_SQL),
+    "overdue_orders": (jobs.overdue_orders, operations.OVERDUE_ORDERS_SQL),
+    "turnaround_times": (jobs.turnaround_times, order_times.TURNAROUND_TIMES_SQL),
+    "queue_wait_times": (jobs.queue_wait_times, order_times.QUEUE_WAIT_TIMES_SQL),
+    "order_history": (jobs.order_history, order_times.ORDER_HISTORY_SQL),
+    "credit_ageing": (jobs.credit_ageing, store_credit.CREDIT_AGEING_SQL),
+    "reconcile_store_credit": (jobs.reconcile_store_credit,
+                               store_credit.RECONCILE_STORE_CREDIT_SQL),
+    "category_performance": (jobs.category_performance, products.CATEGORY_PERFORMANCE_SQL),
+    "products_bought_together": (jobs.products_bought_together,
+                                 products.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 

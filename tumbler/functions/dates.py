@@ -32,6 +32,11 @@ def day_start(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def day_column(day: DateLike | Column) -> Column:
+    """``day`` as a date Column; a Column (such as a scalar subquery) passes through."""
+    return day if isinstance(day, Column) else F.lit(as_date(day).isoformat()).cast("date")
+
+
 def range_condition(col: Column | str, start: DateLike = None, end: DateLike = None) -> Column | None:
     """Predicate for the whole-day range, or ``None`` when both bounds are absent."""
     c = F.col(col) if isinstance(col, str) else col

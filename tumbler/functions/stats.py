@@ -1,13 +1,13 @@
-"""Exact medians that scale: count each distinct value per group (partial aggregation
-shrinks a hot group to its distinct values), rank the frequency table with the
-distributed ranking helper, and pick the middle value(s).  No group's values are ever
-gathered into a single in-memory buffer."""
+"""Exact medians and percentiles that scale: count each distinct value per group (partial
+aggregation shrinks a hot group to its distinct values), rank the frequency table with the
+distributed ranking helper, and pick the values at the wanted ranks.  No group's values are
+ever gathered into a single in-memory buffer."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbler.functions.ranking import rank_rows
@@ -30,17 +30,23 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value: str,
                  out: str = "median") -> DataFrame:
     """One row per group with at least one non-NULL ``value``: ``out`` is the exact
     median as a double; with an even count, the mean of the two middle values."""
-    freq = (df.where(F.col(value).isNotNull())
-            .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("__c")))
-    ranked = rank_rows(freq, [F.col(value).asc()], partition_by=group_cols,
+    return (median_and_p90(df.where(F.col(value).isNotNull()), group_cols, value)
+            .select(*group_cols, F.col("median").alias(out)))
+
+
+def median_and_p90(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """Per group: ``n`` rows, the exact ``median`` (as in :func:`exact_median`) and ``p90``,
+    the value at ascending rank ceil(0.9 n).  NULL values count as the lowest."""
+    freq = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("__c"))
+    ranked = rank_rows(freq, [F.col(value).asc_nulls_first()], partition_by=group_cols,
                        running={"__cum": F.col("__c")}, position="__r")
-    sizes = freq.groupBy(*group_cols).agg(F.sum("__c").alias("__n"))
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor(F.col("__n") / 2) + 1
-    covers = lambda k: (F.col("__cum") - F.col("__c") < k) & (k <= F.col("__cum"))
-    picked = (ranked.join(sizes, list(group_cols))
-              .where(covers(lo) | covers(hi))
-              .groupBy(*group_cols)
-              .agg(F.max(F.when(covers(lo), F.col(value))).alias("__lo"),
-                   F.max(F.when(covers(hi), F.col(value))).alias("__hi")))
-    return picked.select(*group_cols, ((F.col("__lo") + F.col("__hi")) / 2.0).alias(out))
+    sizes = ranked.groupBy(*group_cols).agg(F.max("__cum").alias("n"))
+
+    def at(rank: Column) -> Column:
+        covers = (F.col("__cum") - F.col("__c") < rank) & (rank <= F.col("__cum"))
+        return F.max(F.when(covers, F.col(value)))
+
+    n = F.col("n")
+    low, high = at(F.floor((n + 1) / 2)), at(F.floor(n / 2) + 1)
+    return (ranked.join(sizes, list(group_cols)).groupBy(*group_cols, "n")
+            .agg(((low + high) / 2.0).alias("median"), at(F.floor((9 * n + 9) / 10)).alias("p90")))

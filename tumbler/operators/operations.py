@@ -5,9 +5,10 @@ None of these takes a date range; they describe the orders' current state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tumbler.functions.dates import DateLike, day_column
 from tumbler.functions.ranking import rank_rows
 from tumbler.operators.billing import with_balances
 from tumbler.operators.common import (ACTIVE_STATUSES, COMPLETED, IN_PROGRESS, PAID,
@@ -45,6 +46,20 @@ def queue_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .select("queue", F.coalesce("order_count", F.lit(0)).alias("order_count")))
 
 
+def overdue_orders(orders: DataFrame, customers: DataFrame, as_of: DateLike | Column) -> DataFrame:
+    """Orders in a work queue whose promised pickup was on a day before ``as_of``, with the
+    customer to call, longest overdue first.  Statuses are today's, whatever ``as_of`` is;
+    an order without a promised pickup is never overdue."""
+    day = day_column(as_of)
+    promised = F.to_date("pickup_datetime")
+    late = (orders.where(F.col("execution_status").isin(*ACTIVE_STATUSES) & (promised < day))
+            .join(customers.select("customer_id", F.col("name").alias("customer_name"), "phone"),
+                  "customer_id")
+            .select("order_id", "customer_name", "phone", "execution_status", "pickup_datetime",
+                    "total_amount", F.datediff(day, promised).alias("days_late")))
+    return rank_rows(late, [F.col("pickup_datetime").asc(), F.col("order_id").asc()])
+
+
 def open_orders(orders: DataFrame, customers: DataFrame, customer_id=None) -> DataFrame:
     """Every order of a registered customer not yet completed (cancelled and unknown
     statuses included), by promised pickup then creation, NULLs first."""
@@ -181,3 +196,14 @@ WITH {_WIP_SQL}
 SELECT {_WIP_MEASURES_SQL}
 FROM a
 """
+
+OVERDUE_ORDERS_SQL = """
+WITH d AS (SELECT CAST(MAX(created_at) AS DATE) AS as_of FROM pos_orders)
+SELECT o.order_id, c.name AS customer_name, c.phone, o.execution_status, o.pickup_datetime,
+       o.total_amount,
+       CAST(DATE_DIFF('day', CAST(o.pickup_datetime AS DATE), d.as_of) AS INTEGER) AS days_late,
+       ROW_NUMBER() OVER (ORDER BY o.pickup_datetime, o.order_id) AS position
+FROM pos_orders o JOIN customers c ON c.customer_id = o.customer_id, d
+WHERE o.execution_status IN ('EM_EXECUCAO', 'AGUARDANDO_ENTREGA', 'AGUARDANDO_RETIRADA')
+  AND CAST(o.pickup_datetime AS DATE) < d.as_of
+"""

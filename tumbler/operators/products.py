@@ -30,17 +30,20 @@ def _lines(items: DataFrame, orders: DataFrame, start: DateLike, end: DateLike,
     return lines.join(sel, "order_id", "inner")
 
 
-def _performance(lines: DataFrame, keys: list[str], products: DataFrame) -> DataFrame:
+def _measures(lines: DataFrame, keys: list[str]) -> DataFrame:
     per_order = lines.groupBy(*keys, "order_id", "customer_id").agg(
         F.sum("quantity").alias("q"), F.sum("total_price").alias("r"))
     per_customer = per_order.groupBy(*keys, "customer_id").agg(
         F.sum("q").alias("q"), F.sum("r").alias("r"), F.count(F.lit(1)).alias("o"))
-    per_product = per_customer.groupBy(*keys).agg(
+    return per_customer.groupBy(*keys).agg(
         F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
         F.sum("o").alias("order_count"),
         F.count("customer_id").alias("distinct_customer_count"))
+
+
+def _performance(lines: DataFrame, keys: list[str], products: DataFrame) -> DataFrame:
     catalogue = products.select("product_id", F.col("name").alias("product_name"), "category")
-    return per_product.join(catalogue, "product_id", "inner")
+    return _measures(lines, keys).join(catalogue, "product_id", "inner")
 
 
 def product_performance(items: DataFrame, products: DataFrame, orders: DataFrame,
@@ -60,6 +63,52 @@ def product_performance_by_period(items: DataFrame, products: DataFrame, orders:
     return perf.select("product_id", "period", "product_name", "category", *MEASURES)
 
 
+def category_performance(items: DataFrame, products: DataFrame, orders: DataFrame, grain=None,
+                         start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """The same per service category (in lower case; products without one form a category of
+    their own) and period.  An order or customer counts once per category, however many of its
+    products they took."""
+    categories = products.select("product_id", F.lower("category").alias("category"))
+    lines = _lines(items, orders, start, end, canonical_grain(grain)).join(categories, "product_id")
+    return _measures(lines, ["category", "period"])
+
+
+def products_bought_together(items: DataFrame, products: DataFrame, orders: DataFrame,
+                             start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Every pair of catalogued products that an order holds together, with its support,
+    confidence in both directions and lift.
+
+    Orders are reduced to their sets of products, and equal sets are counted before they are
+    taken apart into pairs: lines are not joined with each other, and the pairs of a popular
+    combination are made once.
+    """
+    known = _lines(items.select("order_id", "product_id", "quantity", "total_price"), orders,
+                   start, end).join(products.select("product_id"), "product_id", "left_semi")
+    baskets = (known.groupBy("order_id")
+               .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    all_orders = baskets.agg(F.sum("n")).scalar()
+    singles = (baskets.select(F.explode("basket").alias("product_id"), "n")
+               .groupBy("product_id").agg(F.sum("n").alias("orders"))
+               .join(products.select("product_id", "name"), "product_id"))
+    pairs = (baskets.select("basket", "n", F.posexplode("basket").alias("place", "product_a"))
+             .select("product_a", "n", F.explode(F.expr(
+                 "slice(basket, place + 2, size(basket))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("n").alias("pair_orders")))
+
+    def side(x: str) -> DataFrame:
+        return singles.select(F.col("product_id").alias(f"product_{x}"),
+                              F.col("name").alias(f"name_{x}"), F.col("orders").alias(f"orders_{x}"))
+
+    both = F.col("pair_orders")
+    return pairs.join(side("a"), "product_a").join(side("b"), "product_b").select(
+        "product_a", "product_b", "name_a", "name_b", "pair_orders", "orders_a", "orders_b",
+        (both / all_orders).alias("support"), (both / F.col("orders_a")).alias("confidence_ab"),
+        (both / F.col("orders_b")).alias("confidence_ba"),
+        (both.cast("double") * all_orders
+         / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def product_grand_totals(items: DataFrame, orders: DataFrame, start: DateLike = None,
                          end: DateLike = None) -> DataFrame:
     """One row: line revenue of selected orders (any product), distinct selected orders
@@ -267,3 +316,32 @@ SELECT product_id, rank, order_count, customer_periods,
             ELSE 0.0 END AS customer_pareto_pct
 FROM k, g
 """
+
+CATEGORY_PERFORMANCE_SQL = """
+SELECT LOWER(p.category) AS category, strftime(o.created_at, '%Y-%m') AS period,
+       SUM(i.quantity) AS total_quantity, CAST(SUM(i.total_price) AS BIGINT) AS total_revenue,
+       COUNT(DISTINCT i.order_id) AS order_count,
+       COUNT(DISTINCT o.customer_id) AS distinct_customer_count
+FROM order_items i JOIN products p ON p.product_id = i.product_id
+JOIN pos_orders o ON o.order_id = i.order_id
+WHERE o.created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (
+  SELECT DISTINCT i.order_id, i.product_id, p.name
+  FROM order_items i JOIN products p ON p.product_id = i.product_id
+  JOIN pos_orders o ON o.order_id = i.order_id),
+s AS (SELECT product_id, COUNT(*) AS n FROM l GROUP BY product_id),
+t AS (SELECT COUNT(DISTINCT order_id) AS n FROM l),
+c AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, a.name AS name_a, b.name AS name_b,
+         COUNT(*) AS pair_orders
+  FROM l a JOIN l b ON b.order_id = a.order_id AND a.product_id < b.product_id
+  GROUP BY ALL)
+SELECT c.*, x.n AS orders_a, y.n AS orders_b, pair_orders / t.n AS support,
+       pair_orders / x.n AS confidence_ab, pair_orders / y.n AS confidence_ba,
+       pair_orders * t.n / (x.n * y.n) AS lift
+FROM c JOIN s x ON x.product_id = product_a JOIN s y ON y.product_id = product_b, t
+"""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import GRAINS, period_key, period_position
 from tumbler.functions.dates import DateLike
+from tumbler.functions.timestamps import ledger_time
 from tumbler.operators import (audit, billing, cohorts, customers as cust, ledger, operations,
-                               products as prod, rfm, sales)
+                               order_times, products as prod, rfm, sales, store_credit)
 from tumbler.plans import reports
 from tumbler.session import new_work_dir
-from tumbler.sources.tables import PosTables, load_tables
+from tumbler.sources.tables import PosTables, load_tables, read_table
 
 
 def _t(spark: SparkSession, root: str) -> PosTables:
@@ -71,6 +72,34 @@ def wip_totals(spark, root, customer_id=None):
     return operations.wip_totals(t.orders, t.order_payments, customer_id)
 
 
+def overdue_orders(spark, root, as_of: DateLike = None):
+    """Orders still in the shop after their promised pickup, as of a date (default: the date
+    of the latest order), with the customer to call."""
+    t = _t(spark, root)
+    return operations.overdue_orders(t.orders, t.customers,
+                                     as_of if as_of is not None else data_end_date(t.orders))
+
+
+def turnaround_times(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Per period: median and 90th percentile of the time from order to finished work."""
+    return order_times.turnaround_times(_t(spark, root).orders, grain, start, end)
+
+
+def queue_wait_times(spark, root, grain="month"):
+    """Per period and work queue: how long orders wait in it, from the change feed."""
+    return order_times.queue_wait_times(_t(spark, root).order_changes,
+                                        read_table(spark, root, "feed_messages"), grain)
+
+
+def order_history(spark, root):
+    """Writes every state of every order with its validity interval to a new table in the
+    shared folder, and returns it."""
+    path = new_work_dir(spark, "order_history")
+    order_times.order_history(_t(spark, root).order_changes,
+                              read_table(spark, root, "feed_messages")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Billing ----------------------------------------------------------------------------
 
 def order_balances(spark, root):
@@ -215,6 +244,21 @@ def cashflow_report(spark, root, grain="month", start: DateLike = None, end: Dat
                                        grain, start, end)
 
 
+def credit_ageing(spark, root, as_of: DateLike = None):
+    """The unspent rest of each top-up and bonus and its age, as of a date (default: the date
+    of the latest ledger row)."""
+    rows = _t(spark, root).ledger
+    latest = rows.agg(F.to_date(F.max(ledger_time("timestamp")))).scalar()
+    return store_credit.credit_ageing(ledger.allocate_credit_with_seq(rows),
+                                      as_of if as_of is not None else latest)
+
+
+def reconcile_store_credit(spark, root):
+    """Writes, per customer, payments from store credit against ledger sales, and the customers
+    where they differ, under a new folder in the shared folder; returns the former."""
+    return reports.run_store_credit_audit(_t(spark, root), new_work_dir(spark, "store_credit"))
+
+
 # Sales ------------------------------------------------------------------------------
 
 def period_summary(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
@@ -410,6 +454,18 @@ def product_performance_by_period(spark, root, grain="month", start: DateLike =
                                               start, end)
 
 
+def category_performance(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
+    """Quantity, revenue, distinct orders and customers per service category and period."""
+    t = _t(spark, root)
+    return prod.category_performance(t.order_items, t.products, t.orders, grain, start, end)
+
+
+def products_bought_together(spark, root, start: DateLike = None, end: DateLike = None):
+    """Pairs of services ordered together, with support, confidence and lift."""
+    t = _t(spark, root)
+    return prod.products_bought_together(t.order_items, t.products, t.orders, start, end)
+
+
 def product_grand_totals(spark, root, start: DateLike = None, end: DateLike = None):
     """Line revenue, distinct orders and customers: the product report's totals."""
     t = _t(spark, root)

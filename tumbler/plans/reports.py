@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tumbler.functions.calendar import canonical_grain, period_key
 from tumbler.functions.dates import DateLike, range_condition
 from tumbler.functions.stats import exact_medians
-from tumbler.operators import audit, billing, ledger, operations, rfm, sales
+from tumbler.operators import audit, billing, ledger, operations, rfm, sales, store_credit
 from tumbler.operators.common import (ACTIVE_STATUSES, COMPLETED, PAID, PART_PAID, UNPAID)
 from tumbler.sources.tables import PosTables
 
@@ -276,6 +276,17 @@ def run_integrity_audit(t: PosTables, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/verdict")
 
 
+def run_store_credit_audit(t: PosTables, out: str) -> DataFrame:
+    """Write the reconciliation of store credit once, and the customers whose orders and ledger
+    differ as a list of violations next to it; returns the reconciliation."""
+    spark = t.orders.sparkSession
+    store_credit.reconcile_store_credit(t.order_payments, t.orders, t.ledger) \
+        .write.parquet(f"{out}/reconciliation")
+    reconciled = spark.read.parquet(f"{out}/reconciliation")
+    reconciled.where(F.col("difference") != 0).write.parquet(f"{out}/violations")
+    return reconciled
+
+
 # ----------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the composed pages at their defaults.
 

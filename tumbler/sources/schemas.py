@@ -35,6 +35,10 @@ LEDGER = _schema(("transaction_id", L), ("customer_id", L), ("timestamp", S),
 
 ORDER_CHANGES = _schema(*ORDER_FIELDS, ("version", L))
 
+#: The change feed as logged on arrival: one row per message that carried an order's version.
+FEED_MESSAGES = _schema(("message_id", L), ("order_id", L), ("version", L), ("changed_at", TS),
+                        ("received_at", TS))
+
 #: Stored table name -> declared schema.
 TABLES = {
     "customers": CUSTOMERS,
@@ -44,4 +48,5 @@ TABLES = {
     "order_payments": ORDER_PAYMENTS,
     "ledger_transactions": LEDGER,
     "order_changes": ORDER_CHANGES,
+    "feed_messages": FEED_MESSAGES,
 }
