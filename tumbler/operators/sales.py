@@ -10,7 +10,7 @@ figure is computed from that reduced table, so no aggregate needs a distinct cou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbler.functions.calendar import canonical_grain, period_key, period_position
@@ -68,12 +68,17 @@ def new_vs_returning(orders: DataFrame, grain=None, start: DateLike = None,
                                  first_periods(orders, grain))
 
 
+def ticket_mean() -> Column:
+    """Mean order value of a period summary's row (0 unless revenue is positive)."""
+    mean = F.when(F.col("total_revenue") > 0, F.col("total_revenue") / F.col("order_count"))
+    return F.coalesce(mean, F.lit(0.0)).alias("ticket_mean")
+
+
 def ticket_stats_from(summary: DataFrame, medians: DataFrame) -> DataFrame:
     """Ticket mean from the period summary, median from ``period, median`` rows."""
     medians = medians.withColumnRenamed("median", "ticket_median")
-    mean = F.when(F.col("total_revenue") > 0, F.col("total_revenue") / F.col("order_count"))
     return (summary.join(medians, "period", "left")
-            .select("period", F.coalesce(mean, F.lit(0.0)).alias("ticket_mean"),
+            .select("period", ticket_mean(),
                     F.coalesce("ticket_median", F.lit(0.0)).alias("ticket_median")))
 
 

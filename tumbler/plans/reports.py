@@ -204,8 +204,10 @@ def period_scorecard(t: PosTables, allocation: DataFrame, grain=None, start: Dat
     """Per period of sales or cash flow: orders, revenue, new customers and ticket next
     to cash received directly and store credit used."""
     grain = canonical_grain(grain)
-    ms = management_summary(t.orders, grain, start, end).select(
-        "period", "order_count", "total_revenue", "new_customer_count", "ticket_mean")
+    cp = sales.customer_periods(t.orders, grain, start, end)
+    new = sales.new_vs_returning_from(cp, sales.first_periods(t.orders, grain))
+    ms = sales.period_summary_from(cp).join(new, "period", "left").select(
+        "period", "order_count", "total_revenue", "new_customer_count", sales.ticket_mean())
     flow = ledger.cashflow(t.order_payments, t.orders, allocation, grain, start, end)
     zero = F.lit(0)
     return ms.join(flow, "period", "full").select(
