@@ -137,6 +137,18 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
         assert len(left) + next(r.removed_lines for r in got if r.doc_id == i) == 42 + i
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3, 4, 5])
+def test_short_passages_go_whole(spark, n_lines):
+    passages = [[" ".join(words(100 * p + i, 60 // n_lines)) for i in range(n_lines)] for p in range(20)]
+    rows = [(p, "\n".join(passage), "s", None) for p, passage in enumerate(passages)]
+    rows += [(100 + p, "\n".join([f"head {p}", *passage, "", f"tail {p}"]), "s", None)
+             for p, passage in enumerate(passages)]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    for p in range(20):
+        assert got[p] == rows[p][1]
+        assert got[100 + p] == f"head {p}\ntail {p}"
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = odd_documents(spark).union(spark.range(2000).select(
         F.col("id") + 100, F.lit("the same text"), F.lit("s"), F.lit(None).cast("string")))

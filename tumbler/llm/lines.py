@@ -1,87 +1,93 @@
-"""Removes passages of several lines that the corpus holds more than once.
+"""Removes passages of whole lines that the corpus holds more than once.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines says so.  The cuts
-depend on the lines around them alone, so a passage is cut alike wherever it stands, whatever
-was added before it.  Chunks are counted by hash; those that repeat are then compared as
-text, and all but the first occurrence go.
+A passage counts from a least number of characters, on one line or on many.  Texts are cut into
+overlapping chunks: the shortest runs of lines of that length that begin or end at each
+line.  They depend on their own lines alone, and together they cover every passage that is
+long enough from its first line to its last, wherever it stands.  Of chunks with equal 128-bit
+hashes, all but the first occurrence go.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbler.llm.common import bound, packed, saved, table, text_key, unpacked
 
-#: Lines in the rolling hash.
-ROLLING = 2
-
-
-def chunk_bounds(lines: list[bytes], mean_lines: int) -> list[int]:
-    """Where chunks begin, and the number of lines: a cut follows each line at which the hash of
-    the last two lines is divisible by ``mean_lines``."""
-    hashes = np.fromiter((xxhash.xxh64_intdigest(x) for x in lines), np.uint64, len(lines))
-    rolling = hashes.copy()
-    for back in range(1, ROLLING):
-        rolling[back:] += hashes[:-back] * np.uint64(31 ** back)
-    cuts = np.flatnonzero((rolling >> np.uint64(7)) % np.uint64(mean_lines) == 0) + 1
-    return sorted({0, len(lines), *cuts.tolist()})
-
-
-def line_chunks(text: Column, mean_lines: int) -> Column:
-    """The chunks of at least two lines, one of them with a word: ``first`` line, ``lines``, ``hash``."""
-    def chunks(data: bytes | None) -> list[dict]:
-        lines = (data or b"").split(b"\n")
-        bounds = chunk_bounds(lines, mean_lines)
-        return [{"first": a, "lines": b - a,
-                 "hash": int(np.uint64(xxhash.xxh64_intdigest(b"\n".join(lines[a:b]))).view(np.int64))}
-                for a, b in zip(bounds, bounds[1:]) if b - a > 1 and any(map(bytes.strip, lines[a:b]))]
-
-    @F.pandas_udf("array<struct<first:int,lines:int,hash:bigint>>")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([chunks(t) for t in texts], dtype=object)
+#: Bytes that don't count as characters: white space, and all but the first byte of a code point.
+UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+
+
+def shortest_runs(sizes: np.ndarray, least: int) -> np.ndarray:
+    """The shortest runs (begin, end) of positive ``sizes`` with a sum of ``least`` or more that begin
+    or end at each of them."""
+    n, upto = len(sizes), np.append(0, np.cumsum(sizes))
+    ends = np.searchsorted(upto, upto[:-1] + least)
+    begins = np.searchsorted(upto, upto[1:] - least, "right") - 1
+    runs = np.append(np.arange(n) * (n + 1) + ends, begins * (n + 1) + np.arange(1, n + 1))
+    real = np.append(ends <= n, begins >= 0)
+    return np.stack(np.divmod(np.unique(runs[real]), n + 1), axis=1)
+
+
+def text_chunks(data: bytes, min_chars: int) -> np.ndarray:
+    """Rows of first line, number of lines and two halves of the hash.  Blank lines don't count; they
+    go with the line before them, or with the first one."""
+    lines = data.split(b"\n")
+    sizes = np.fromiter((len(x.translate(None, UNCOUNTED)) for x in lines), np.int64, len(lines))
+    filled = np.flatnonzero(sizes)
+    runs = shortest_runs(sizes[filled], min_chars)
+    hashes = [xxhash.xxh3_128_digest(lines[i]) for i in filled.tolist()]
+    keys = b"".join([xxhash.xxh3_128_digest(b"".join(hashes[a:b])) for a, b in runs.tolist()])
+    starts = np.append(filled, len(lines))
+    starts[0] = 0
+    first, end = starts[runs].T
+    return np.column_stack([first, end - first, np.frombuffer(keys, np.int64).reshape(-1, 2)])
+
+
+def line_chunks(text: Column, min_chars: int) -> Column:
+    """The chunks of a text: ``first`` line, ``lines``, and the hash in ``k1`` and ``k2``."""
+    @F.arrow_udf("array<struct<first:bigint,lines:bigint,k1:bigint,k2:bigint>>")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        chunks = [text_chunks(t.as_py() or b"", min_chars) for t in texts]
+        columns = np.concatenate(chunks).T
+        return pa.ListArray.from_arrays(
+            np.append(0, np.cumsum([len(c) for c in chunks])).astype(np.int32),
+            pa.StructArray.from_arrays([pa.array(c) for c in columns], ["first", "lines", "k1", "k2"]))
 
     return of_texts(text.cast("binary"))
 
 
 def drop_repeated_passages(documents: DataFrame, text: str = "text", id: str = "doc_id",
-                           mean_lines: int = 3) -> DataFrame:
+                           min_chars: int = 40) -> DataFrame:
     """The rows of ``documents`` with repeated passages cut from ``text``, and ``removed_lines``.
 
-    Of equal chunks, the one in the text with the smallest id (null first), and there the
-    first, stays.  Rows that are equal in id and text count as one document and are cut alike.
-    A text that is null stays null; one whose chunks all stand elsewhere becomes empty.
-    Input columns with the names of results are replaced.
+    A passage is a run of whole lines with ``min_chars`` characters or more, white space not
+    counted.  Of equal ones, that in the text with the smallest id (null first), and there the
+    first, stays; so every line that is cut still stands in an earlier place.  Blank lines
+    between the lines make no difference.  Rows that are equal in id and text count as one
+    document and are cut alike.  A text that is null stays null; one whose passages all stand
+    elsewhere becomes empty.  Input columns with the names of results are replaced.
     """
     # What repeats grows with the corpus, so joins with it are planned as shuffles at any size.
     own = F.struct(F.col(id).alias("id"), text_key(F.col(text)).alias("key"))
-    chunked = documents.select(own.alias("doc"), F.col(text).alias("text"),
-                               line_chunks(F.col(text), mean_lines).alias("chunks"))
-    repeated = saved(chunked.select("doc", F.inline("chunks")).groupBy("hash")
-                     .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated")
-
-    lines = F.split("text", "\n", -1)
-    with_text = bound(lines, lambda x: F.transform("chunks", lambda c: F.struct(
-        c["hash"].alias("hash"), c["first"].alias("first"), c["lines"].alias("lines"),
-        F.array_join(F.slice(x, c["first"] + 1, c["lines"]), "\n").alias("passage"))))
-    found = saved(chunked.select("doc", F.inline(with_text)).join(repeated.hint("merge"), "hash")
-                  .select("doc", "first", "lines", "passage").distinct(), "passages")
-    kept = found.groupBy(F.col("passage").alias("same")).agg(
-        F.min(F.struct("doc", "first")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    cuts = (found.join(kept, found.passage == kept.same)
-            .where(F.struct("doc", "first") != F.col("kept"))
-            .groupBy(F.col("doc").alias("of")).agg(
-                F.flatten(F.collect_list(F.sequence("first", F.col("first") + F.col("lines") - 1)))
-                .alias("cut")))
+    chunks = documents.select(own.alias("doc"), F.inline(line_chunks(F.col(text), min_chars)))
+    repeated = saved(chunks.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                     .select("k1", "k2"), "repeated")
+    found = saved(chunks.join(repeated.hint("merge"), ["k1", "k2"]), "passages")
+    kept = found.groupBy("k1", "k2").agg(F.min(F.struct("doc", "first")).alias("kept"))
+    cuts = (found.join(kept.hint("merge"), ["k1", "k2"]).where(F.struct("doc", "first") != F.col("kept"))
+            .select(F.col("doc").alias("of"), F.explode(F.sequence(
+                F.col("first"), F.col("first") + F.col("lines") - 1)).alias("line"))
+            .groupBy("of").agg(F.collect_set(F.col("line").cast("int")).alias("cut")))
     cuts = saved(cuts, "cuts")
 
     rows = packed(documents, [c for c in documents.columns if c.lower() != text.lower()],
                   text=F.col(text), doc=own)
     joined = rows.join(cuts.hint("merge"), rows.doc.eqNullSafe(cuts.of), "left")
-    left = bound(lines, lambda x: F.array_join(F.transform(
+    left = bound(F.split("text", "\n", -1), lambda x: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "cut"), lambda i: x[i]), "\n"))
     return unpacked(joined, **{text: F.when(F.col("cut").isNull(), F.col("text")).otherwise(left)},
                     removed_lines=F.coalesce(F.size("cut"), F.lit(0)))
