@@ -11,6 +11,7 @@ its ordinary documents.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,14 @@ SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\v\f\r"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_upper")
+            "n_upper", "n_echoes")
 #: What is fenced, as (count, per what, distance above the upper quartile that is always usual).
 FENCES = {
     "symbols": ("n_symbols", "n_words", 0.2),
     "word_length": ("word_chars", "n_words", 2.0),
     "upper": ("n_upper", "word_chars", 0.2),
     "dup_lines": ("n_dup_lines", "n_lines", 0.5),
+    "echoes": ("n_echoes", "n_words", 0.2),
 }
 #: Size of the quantile sketches: the rank error is about 0.2 %.
 SKETCH_SIZE = 2000
@@ -68,7 +70,7 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
         lines = [line for line in data.split(b"\n") if line.strip(SPACE)]
         return (len(words), len(solid.decode()), len(data) - len(data.translate(None, SYMBOLS)),
                 len(lines) - len(set(lines)), repeated_words(words), len(lines),
-                len(data) - len(data.translate(None, UPPER)))
+                len(data) - len(data.translate(None, UPPER)), sum(map(eq, words, words[1:])))
 
     return pd.DataFrame([one(t) for t in texts], columns=list(MEASURES), dtype="int64")
 
@@ -76,7 +78,7 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
 def measures(text: Column) -> Column:
     """A struct of counts over a whole text (null: no words): words, code points in words,
     symbols, repeats of earlier lines, words in repeated 8-word windows, lines with a word,
-    capital letters A-Z."""
+    capital letters A-Z, words equal to the word before them."""
     return _measure(text.cast("binary"))
 
 
