@@ -5,7 +5,8 @@ once.  For the others, fixed cutoffs per measure give way to fences taken from t
 mergeable KLL quantile sketches hold the distribution of every measure per language and
 source, and merge into one per language.  A document is dropped if a measure lies far above
 both its source's and its language's usual range, so a small or odd source can't condemn
-its ordinary documents.
+its ordinary documents.  A source may stretch its language's limit only so far: one that is
+mostly junk doesn't make its junk usual.
 """
 
 from __future__ import annotations
@@ -86,21 +87,27 @@ def _ratio(count: str, per: str) -> Column:
     return F.col(f"m.{count}") / F.greatest(F.col(f"m.{per}"), F.lit(1))
 
 
-def _fence(sketch: str, slack: float, spread: float) -> Column:
+def _fence(sketch: str, slack: float, spread: float, reach: float = 1) -> Column:
     low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(spread * (high - low), F.lit(slack))
+    return high + reach * F.greatest(spread * (high - low), F.lit(slack))
+
+
+def _limit(name: str, slack: float, spread: float, reach: float) -> Column:
+    own, whole = _fence(name, slack, spread), _fence(f"all_{name}", slack, spread)
+    return F.least(F.greatest(own, whole), _fence(f"all_{name}", slack, spread, reach))
 
 
 def judge_quality(documents: DataFrame, text: str = "text", lang: str = "lang",
                   source: str = "source", keep: Sequence[str] | None = None, min_words: int = 20, max_repeated: int = 30,
-                  spread: float = 3.0,
+                  spread: float = 3.0, reach: float = 1.5,
                   fences: Mapping[str, tuple[str, str, float]] = FENCES) -> DataFrame:
     """The rows of ``documents`` with their ``MEASURES``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` percent of them in
     repeated windows.  Other rows are kept unless a fenced ratio exceeds the upper quartile by
     more than ``spread`` times the interquartile range (and more than the fence's own slack)
-    in both the row's language and source and its whole language.  Null languages and sources
+    in both the row's language and source and its whole language, or exceeds the language's upper
+    quartile by more than ``reach`` (1 or more) times that distance.  Null languages and sources
     are groups of their own; null and empty texts have no words and fail.  Input columns with the
     names of results are replaced.  All columns, or only those to ``keep``, are returned.  Texts
     are measured twice, for the fences and for the verdict, rather than copied.
@@ -117,8 +124,8 @@ def judge_quality(documents: DataFrame, text: str = "text", lang: str = "lang",
     limits = saved(
         by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
         .select(F.col("s.lang").alias("of_lang"), F.col("s.source").alias("of_source"),
-                *[F.greatest(_fence(name, slack, spread), _fence(f"all_{name}", slack, spread))
-                  .alias(name) for name, (_, _, slack) in fences.items()]), "limits")
+                *[_limit(name, slack, spread, reach).alias(name)
+                  for name, (_, _, slack) in fences.items()]), "limits")
     judged = rows.join(limits, rows.lang.eqNullSafe(limits.of_lang)
                        & rows.source.eqNullSafe(limits.of_source), "left")
     usual = F.lit(True)
