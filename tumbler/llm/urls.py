@@ -8,10 +8,15 @@ explicitly allowed alias isn't blocked, and an address's own rule always comes f
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from html import unescape
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbler.llm.common import packed, saved, table, unpacked
 from tumbler.llm.components import connected_components
@@ -54,17 +59,26 @@ def address_of(url: Column) -> Column:
                                                      F.regexp_replace(query, "[?&]+$", "")))
 
 
+@F.pandas_udf(T.StringType())
+def _absolute(links: pd.Series, urls: pd.Series) -> pd.Series:
+    """Links as they stand in a page's tags, resolved against the page's url; null for none."""
+    def one(link: str | None, url: str | None) -> str | None:
+        # Without a semicolon, "&reg" in "?a=1&region=2" is no character reference.
+        link = re.sub(r"&#?\w+;", lambda found: unescape(found[0]), link or "")
+        try:
+            return urljoin(url or "", link) if link else None
+        except ValueError:
+            return link
+
+    return pd.Series([one(*pair) for pair in zip(links, urls)], dtype=object)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Pairs of addresses of one page: where its canonical link and its redirect lead, and the plain
     spelling (no ``www.`` or ``m.``, closing slash or ``.html``) that sites redirect to."""
     own, body = address_of(F.col(url)), F.coalesce(F.col(html), F.lit(""))
-
-    def absolute(link: Column) -> Column:
-        return F.when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
-            link.startswith("/"), F.concat(F.lit("http://"), host_of(F.col(url)), link)).otherwise(link)
-
     plain = F.regexp_replace(F.regexp_replace(own, r"^(?:www|m)\.", ""), r"(?:/|\.html?)(?=\?|$)", "")
-    targets = F.array(plain, *[address_of(absolute(F.regexp_extract(body, tag, 1)))
+    targets = F.array(plain, *[address_of(_absolute(F.regexp_extract(body, tag, 1), F.col(url)))
                                for tag in (CANONICAL, REFRESH)])
     return (pages.select(own.alias("address"), F.explode(F.array_distinct(targets)).alias("target"))
             .where(F.col("address") != F.col("target")))
