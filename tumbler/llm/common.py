@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop-style path, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
+
+
 def packed(df: DataFrame, keep: Sequence[str] | None = None, **columns: Column) -> DataFrame:
     """``df``'s columns (or those to ``keep``) inside one struct column ``row``, beside the working
     ``columns``, so that no input column can clash with a working name."""

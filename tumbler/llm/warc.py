@@ -17,11 +17,10 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tumbler.llm.common import saved, table
+from tumbler.llm.common import filesystem, saved, table
 from tumbler.session import new_work_dir
 
 BLOCK_END = b"\r\n\r\n"
@@ -30,11 +29,6 @@ RECORD = ("page_id long, url string, record_type string, refers_to long, payload
           "payload_digest string, payload binary")
 
 
-def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Hadoop-style path, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
-
-
 def record_text(page_id: Column, url: Column, payload: Column, digest: Column,
                 refers_to: Column) -> Column:
     """A WARC record without its closing empty lines: a revisit if ``refers_to`` is set."""
@@ -110,10 +104,10 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     """Rewrites the gzip archives in ``source`` with a member per record, into the new folder
     ``target``, and returns the index written beside them: ``file``, ``offset``, ``length``."""
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, folder = _filesystem(target)
+        system, folder = filesystem(target)
         for path in (p for batch in batches for p in batch["path"]):
             name, offset, found = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, []
-            from_system, from_path = _filesystem(path)
+            from_system, from_path = filesystem(path)
             with (from_system.open_input_stream(from_path, compression=None) as data,
                   system.open_output_stream(name, compression=None) as out):
                 for header, block in _records(_inflated(data)):
@@ -127,7 +121,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
 
     files = spark.read.format("binaryFile").load(source).select("path").where(
         F.col("path").endswith(".gz"))
-    system, folder = _filesystem(target)
+    system, folder = filesystem(target)
     system.create_dir(folder)
     index = files.repartition("path").mapInPandas(rewrite, "file string, offset long, length long")
     index.write.parquet(f"{target}/index")
@@ -158,7 +152,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     columns = [x.split()[0] for x in RECORD.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, _ = _filesystem(folder)
+        system, _ = filesystem(folder)
         for batch in batches:
             for name, places in batch.groupby("file"):
                 with system.open_input_file(name) as archive:
