@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import BinaryIO
@@ -35,8 +36,8 @@ FORMAT, LEVELS, BLOCK = 0x3143414454, 4, 512
 HEADER = 8 * (2 + LEVELS)
 #: White space that follows white space, and the mark that pieces are cut at.
 UNCLEAR = re.compile(r"\s[ \n]|\0")
-#: Pieces whose ids a worker remembers, and documents that are read back at a time.
-KNOWN_PIECES, RUN = 1 << 20, 1000
+#: Pieces whose ids a worker remembers, texts cut into pieces together, documents read back together.
+KNOWN_PIECES, TOGETHER, RUN = 1 << 20, 200, 1000
 
 
 @lru_cache(maxsize=2)
@@ -50,7 +51,7 @@ def encoder(tokenizer: str, pieces: bool) -> Callable[[Sequence[str | None]], li
     known: dict[str, bytes] = {}
 
     def ids(texts: Sequence[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False))
+        return (array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False))
 
     def cut(text: str) -> list[str]:
         if UNCLEAR.search(text):
@@ -63,11 +64,11 @@ def encoder(tokenizer: str, pieces: bool) -> Callable[[Sequence[str | None]], li
         if len(known) > KNOWN_PIECES:
             known.clear()
         found = []
-        for text in texts:
-            parts = cut(text or "")
-            new = list(set(parts).difference(known))
+        for start in range(0, len(texts), TOGETHER):
+            parts = [cut(text or "") for text in texts[start:start + TOGETHER]]
+            new = list(set().union(*parts).difference(known))
             known.update(zip(new, ids(new)))
-            found.append(b"".join(map(known.__getitem__, parts)))
+            found += [b"".join(map(known.__getitem__, p)) for p in parts]
         return found
 
     return of_texts
