@@ -558,28 +558,29 @@ def integrity_verdict(spark, root):
 
 # Streaming ---------------------------------------------------------------------------
 
-def _order_feed(spark, root):
+def _order_feed(spark, root, out):
     from tumbler.streaming.order_feed import run_order_feed
 
     # The pattern fits the table as one file and as a folder of part files.
     return run_order_feed(spark, f"{root}/order_changes.parquet*", _t(spark, root).customers,
-                          new_work_dir(spark, "order_feed"))
+                          out or new_work_dir(spark, "order_feed"))
 
 
-def latest_order_state(spark, root):
-    """Streams the change feed once through (available-now trigger) and returns the
-    published current-state table."""
-    return _order_feed(spark, root).published("state")
+def latest_order_state(spark, root, out=None):
+    """Streams what is new in the change feed and returns every order's current state.  Runs
+    with the same folder ``out`` carry on from each other, also across these three jobs;
+    without it, the feed is read from its beginning."""
+    return _order_feed(spark, root, out).orders()
 
 
-def live_work_queues(spark, root):
-    """Streams the change feed once through and returns the published queues."""
-    return _order_feed(spark, root).published("queues")
+def live_work_queues(spark, root, out=None):
+    """Streams what is new in the change feed and returns the work queues; ``out`` as above."""
+    return _order_feed(spark, root, out).queues()
 
 
-def live_queue_counts(spark, root):
-    """Streams the change feed once through and returns the published counts."""
-    return _order_feed(spark, root).published("counts")
+def live_queue_counts(spark, root, out=None):
+    """Streams what is new in the change feed and returns the orders per queue; ``out`` as above."""
+    return _order_feed(spark, root, out).counts()
 
 
 # Ingest and export -------------------------------------------------------------------

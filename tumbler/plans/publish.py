@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tumbler.functions.calendar import canonical_grain
 from tumbler.functions.dates import DateLike
 from tumbler.plans import jobs
+from tumbler.session import shared_dir
 
 PUBLICATIONS = "number long, folder string, report string, row_count long"
 
@@ -79,8 +80,15 @@ def latest_number(spark: SparkSession, target: str) -> int | None:
     return _publications(spark, target).agg(F.max("number")).first()[0]
 
 
-def published_report(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A report as last published under ``target``."""
+def dashboard_folder(spark: SparkSession) -> str:
+    """Where reports are published unless the caller names a folder: always the same one below
+    ``spark.checkpoint.dir`` (or, where only the context has a checkpoint folder, below that)."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/dashboard"
+
+
+def published_report(spark: SparkSession, name: str, target: str | None = None) -> DataFrame:
+    """A report as last published under ``target`` (default: ``dashboard_folder``)."""
+    target = target or dashboard_folder(spark)
     newest = _publications(spark, target).where(F.col("report") == name).agg(
         F.max_by("folder", F.struct("number", "folder"))).first()[0]
     if newest is None:
@@ -91,7 +99,7 @@ def published_report(spark: SparkSession, target: str, name: str) -> DataFrame:
 def publish_reports(spark: SparkSession, root: str, grain: str | None = "month",
                     start: DateLike = None, end: DateLike = None,
                     target: str | None = None) -> DataFrame:
-    """Refresh and publish every dashboard report and the audit under ``target`` (default: a
-    new folder in the shared folder); returns each report's number of rows."""
+    """Refresh and publish every dashboard report and the audit under ``target`` (default:
+    ``dashboard_folder``), in place of the last publication; returns each report's number of rows."""
     return publish(spark, dashboard_reports(spark, root, grain, start, end),
-                   target or jobs.new_work_dir(spark, "dashboard"))
+                   target or dashboard_folder(spark))

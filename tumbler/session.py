@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tumbler/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their state in RocksDB, on the executors' disks, so that it may
+    outgrow memory.  The session's own setting comes back afterwards."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def buckets(spark: SparkSession) -> int:
     """Default number of range buckets for distributed rankings: four per shuffle
     partition, so buckets hashed onto partitions even out."""

@@ -1,142 +1,132 @@
-"""Incremental credit allocation: keep the replayed ledger current as rows arrive,
-without replaying all history.
+"""Incremental credit allocation: keeps the replayed ledger current as rows arrive.
 
-Per customer the store keeps every allocated row and, as its own table, the state after
-the last one (prepaid, bonus, and the (time, seq) position).  A batch only touches its customers:
+Spark's streaming state holds every customer's replayed rows by month, with the balances at both
+ends of each month.  Arriving rows are folded into their months.  Later months are folded again only
+as far as their opening balances have changed, so a row for the newest month touches that month
+alone, and a backdated row corrects what follows it.
 
-* rows later than everything stored for a customer continue from the stored state;
-* a backdated row (earlier than rows already stored) re-derives that customer's rows
-  from the earliest new position onwards, starting from the balances of the last
-  stored row before it.
-
-The affected rows are folded by the same per-customer replay as the batch allocation,
-seeded with each customer's starting state, and merged into the stored allocation by
-``transaction_id``.  Output for micro-batch ``k`` is written as snapshot ``k`` from
-snapshot ``k-1``, so replaying a batch after a restart never double counts.
+New and corrected rows are appended to a plain Parquet table, numbered by ``revision`` within their
+customer; the allocation is each transaction's last revision.  Spark's checkpoint commits state,
+progress and output together: after a stop, nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tumbler.operators.ledger import ALLOCATION_COLUMNS, allocation_input
-from tumbler.operators.ledger_replay import replay_ledger
+from tumbler.operators.ledger_replay import make_ledger_fold
+from tumbler.session import state_on_disk
 from tumbler.sources import schemas
-from tumbler.streaming.snapshots import BucketedSnapshots, bucket_of
-
-
-def _position(prefix: str = ""):
-    return F.struct(F.col(f"{prefix}ts").alias("ts"), F.col(f"{prefix}seq").alias("seq"))
-
-
-def advance(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The allocation after ``arriving`` ledger rows join ``stored`` allocated rows."""
-    new = allocation_input(arriving)
-    cut = new.groupBy("customer_id").agg(F.min(_position()).alias("cut"))
-    touched = stored.join(cut, "customer_id", "inner")
-    before = F.struct("ts", "seq") < F.col("cut")
-    start = (touched.where(before)
-             .groupBy("customer_id")
-             .agg(F.max_by(F.struct("payment_balance", "bonus_balance"), F.struct("ts", "seq"))
-                  .alias("last"))
-             .select("customer_id", F.col("last.payment_balance").alias("start_payment"),
-                     F.col("last.bonus_balance").alias("start_bonus")))
-    redo = touched.where(~before).select("transaction_id", "customer_id", "ts",
-                                         "transaction_type", "amount", "seq")
-    fold_input = (redo.unionByName(new)
-                  .join(start, "customer_id", "left")
-                  .fillna(0, ["start_payment", "start_bonus"]))
-    refolded = replay_ledger(fold_input)
-    kept = (stored.join(cut, "customer_id", "left")
-            .where(F.col("cut").isNull() | (F.struct("ts", "seq") < F.col("cut")))
-            .drop("cut"))
-    return kept.unionByName(refolded)
-
-
-_L, _S, _TS = T.LongType(), T.StringType(), T.TimestampNTZType()
-STORED = T.StructType([T.StructField(name, kind, True) for name, kind in (
-    ("transaction_id", _L), ("customer_id", _L), ("ts", _TS), ("transaction_type", _S),
-    ("amount", _L), ("seq", _L), ("from_payment", _L), ("from_bonus", _L),
-    ("payment_delta", _L), ("bonus_delta", _L), ("payment_balance", _L),
-    ("bonus_balance", _L))])
-
-
-STATE = T.StructType([T.StructField(name, kind, True) for name, kind in (
-    ("customer_id", _L), ("ts", _TS), ("seq", _L), ("payment_balance", _L),
-    ("bonus_balance", _L))])
-
-
-def customer_state(allocation: DataFrame) -> DataFrame:
-    """Per customer: position (ts, seq) and balances of the last allocated row, with the
-    allocation's ``bucket``."""
-    last = F.max_by(F.struct("ts", "seq", "payment_balance", "bonus_balance", "bucket"),
-                    F.struct("ts", "seq"))
-    return (allocation.groupBy("customer_id").agg(last.alias("s"))
-            .select("customer_id", "s.ts", "s.seq", "s.payment_balance", "s.bonus_balance",
-                    "s.bucket"))
-
-
-class LedgerAllocationStore:
-    """Stored allocation (with ``seq``) published under ``out``, bucketed by customer: a
-    micro-batch reads and rewrites only the buckets of the customers it touches."""
-
-    def __init__(self, spark: SparkSession, out: str, n_buckets: int = 64,
-                 compact_after: int = 16):
-        self.spark = spark
-        self.store = BucketedSnapshots(spark, out, n_buckets, compact_after)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        manifest = store.manifest(store.last_committed(before=batch_id))
-        arriving = batch.withColumn("bucket", bucket_of("customer_id", store.n_buckets))
-        touched = store.touched_buckets(arriving)
-        stored = store.read("allocation", STORED, manifest, touched).drop("bucket")
-        advanced = advance(stored, arriving.drop("bucket")).withColumn(
-            "bucket", bucket_of("customer_id", store.n_buckets))
-        manifest = store.write("allocation", batch_id, STORED, manifest, advanced, touched)
-        written = store.read("allocation", STORED, manifest, touched)
-        manifest = store.write("state", batch_id, STATE, manifest, customer_state(written),
-                               touched)
-        store.commit(batch_id, manifest)
-
-    def state(self) -> DataFrame:
-        """Each customer's prepaid and bonus state after their last allocated row."""
-        manifest = self.store.manifest(self.store.last_committed())
-        return self.store.read("state", STATE, manifest).drop("bucket")
-
-    def allocation(self) -> DataFrame:
-        """The current allocation, with the batch allocation's columns."""
-        manifest = self.store.manifest(self.store.last_committed())
-        return self.store.read("allocation", STORED, manifest).select(*ALLOCATION_COLUMNS)
-
-    def start(self, source: str, checkpoint: str, available_now: bool = False,
-              max_files_per_trigger: int | None = None,
-              file_pattern: str | None = None) -> StreamingQuery:
-        """Stream the Parquet files of folder ``source`` (only names matching
-        ``file_pattern`` when given) into the stored allocation."""
-        reader = self.spark.readStream.schema(schemas.LEDGER)
-        if file_pattern:
-            reader = reader.option("pathGlobFilter", file_pattern)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        writer = (reader.parquet(source).writeStream.foreachBatch(self.apply_batch)
-                  .option("checkpointLocation", checkpoint))
-        writer = (writer.trigger(availableNow=True) if available_now
-                  else writer.trigger(processingTime="60 seconds"))
-        return writer.start()
+
+ROWS = {
+    "transaction_id": "long", "customer_id": "long", "ts": "timestamp_ntz", "transaction_type": "string",
+    "amount": "long", "seq": "long", "from_payment": "long", "from_bonus": "long", "payment_delta": "long",
+    "bonus_delta": "long", "payment_balance": "long", "bonus_balance": "long"}
+ARRIVING = list(ROWS)[:6]
+REVISIONS = ", ".join(f"{name} {kind}" for name, kind in (ROWS | {"revision": "long"}).items())
+
+
+def _to_bytes(rows: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _from_bytes(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
+
+
+class CustomerCredit(StatefulProcessor):
+    """Folds one customer's arriving rows into the stored months and returns the rows that are new or
+    have changed.  A transaction that arrives again replaces its earlier copy."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.fold = make_ledger_fold()
+        self.months = handle.getMapState(
+            "months", "month string",
+            "payment long, bonus long, end_payment long, end_bonus long, folded binary")
+        self.revision = handle.getValueState("revision", "revision long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arriving = pd.concat(rows)
+        arriving = dict(list(arriving.groupby(arriving["ts"].dt.strftime("%Y-%m"))))
+        revision = self.revision.get()[0] + 1 if self.revision.exists() else 1
+        self.revision.update((revision,))
+        stored = {month for (month,) in self.months.keys()}
+        earlier = max((m for m in stored if m < min(arriving)), default=None)
+        balances = tuple(self.months.getValue((earlier,))[2:4]) if earlier else (0, 0)
+        for month in sorted(m for m in stored | arriving.keys() if m >= min(arriving)):
+            held = self.months.getValue((month,)) if month in stored else None
+            if month not in arriving and tuple(held[:2]) == balances:
+                balances = tuple(held[2:4])
+                continue
+            before = _from_bytes(held[4]) if held else pd.DataFrame()
+            parts = [part[ARRIVING] for part in (before, arriving.get(month)) if part is not None and len(part)]
+            ledger = pd.concat(parts).drop_duplicates("transaction_id", keep="last").sort_values(["ts", "seq"])
+            start_payment, start_bonus = balances
+            folded = next(self.fold([ledger.assign(start_payment=start_payment, start_bonus=start_bonus)]))
+            balances = tuple(int(folded[c].iloc[-1]) for c in ("payment_balance", "bonus_balance"))
+            self.months.updateValue((month,), (start_payment, start_bonus, *balances, _to_bytes(folded)))
+            yield pd.concat([folded, before, before]).drop_duplicates(keep=False).assign(revision=revision)
+
+
+def start_allocation(spark: SparkSession, source: str, out: str, available_now: bool = False,
+                     max_files_per_trigger: int | None = None,
+                     file_pattern: str | None = None) -> StreamingQuery:
+    """Streams the Parquet files of folder ``source`` (only names matching ``file_pattern`` when given)
+    into the allocation under ``out``, every 60 seconds or, with ``available_now``, once.  A later
+    start with the same ``out`` carries on."""
+    reader = spark.readStream.schema(schemas.LEDGER)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    revisions = allocation_input(reader.parquet(source)).groupBy("customer_id").transformWithStateInPandas(
+        CustomerCredit(), REVISIONS, outputMode="Append", timeMode="None")
+    writer = revisions.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/revisions")
+    trigger = {"availableNow": True} if available_now else {"processingTime": "60 seconds"}
+    with state_on_disk(spark):
+        return writer.trigger(**trigger).start()
+
+
+def current_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every replayed row as last corrected, with ``seq``; none before the first batch."""
+    try:
+        revisions = spark.read.schema(REVISIONS).parquet(f"{out}/revisions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        revisions = spark.createDataFrame([], REVISIONS)
+    last = F.max_by(F.struct(*[c for c in ROWS if c != "transaction_id"]), "revision").alias("last")
+    return revisions.groupBy("transaction_id").agg(last).select("transaction_id", "last.*")
+
+
+def current_allocation(spark: SparkSession, out: str) -> DataFrame:
+    """The allocation under ``out``, with the batch allocation's columns."""
+    return current_rows(spark, out).select(*ALLOCATION_COLUMNS)
+
+
+def current_balances(spark: SparkSession, out: str) -> DataFrame:
+    """Each customer's prepaid and bonus balance after the last replayed row."""
+    last = F.max_by(F.struct("payment_balance", "bonus_balance"), F.struct("ts", "seq")).alias("last")
+    return current_rows(spark, out).groupBy("customer_id").agg(last).select("customer_id", "last.*")
 
 
 def run_incremental_allocation(spark: SparkSession, source: str, out: str,
                                max_files_per_trigger: int | None = None,
-                               file_pattern: str | None = None, n_buckets: int = 64,
-                               compact_after: int = 16) -> LedgerAllocationStore:
-    """Allocate everything now available under ``source`` and stop; a later run with the
-    same ``out`` resumes from its checkpoint."""
-    store = LedgerAllocationStore(spark, out, n_buckets, compact_after)
-    query = store.start(source, f"{out}/_checkpoint", available_now=True,
-                        max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
-    query.awaitTermination()
-    return store
+                               file_pattern: str | None = None) -> DataFrame:
+    """Allocates everything now available under ``source``, stops, and returns the allocation."""
+    start_allocation(spark, source, out, available_now=True, max_files_per_trigger=max_files_per_trigger,
+                     file_pattern=file_pattern).awaitTermination()
+    return current_allocation(spark, out)

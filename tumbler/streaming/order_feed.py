@@ -1,12 +1,14 @@
 """Change feed of order states -> current order state, live work queues and queue counts.
 
-Every message is a full state of one order with an increasing ``version``.  Messages
-may be redelivered (identical copies) or arrive late (after a higher version).  Each
-micro-batch keeps, per order, the row with the highest version among the stored state
-and the batch, so the result depends neither on batching, arrival order nor restarts.
-The work queues are then recomputed from the new state and published whole, with
-their counts; the status filter applies after the latest version is chosen, so an
-order that left a queue disappears from it.
+Every message is a full state of one order with an increasing ``version``.  Messages may be
+redelivered (identical copies) or arrive late (after a higher version).  A streaming aggregation
+holds each order's row with the highest version in Spark's own state, so the result depends
+neither on batching, arrival order nor restarts.
+
+Each refresh appends the orders that it touched to the plain table ``orders``, updates the few that
+are in work (``active``), and publishes the queues made from those.  Spark's checkpoint is the only
+commit: readers follow the last batch that it lists, and a batch that runs again after a stop writes
+beside its unfinished files.
 
 The default trigger refreshes every 60 seconds (the shop-floor page's refresh rate);
 ``available_now=True`` processes what is there and stops, for scheduled runs.
@@ -14,14 +16,17 @@ The default trigger refreshes every 60 seconds (the shop-floor page's refresh ra
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbler.operators import operations
 from tumbler.operators.common import ACTIVE_STATUSES, fixed_rows
+from tumbler.session import state_on_disk
 from tumbler.sources import schemas
-from tumbler.streaming.snapshots import BucketedSnapshots, bucket_of
 
 STATE_COLUMNS = [f.name for f in schemas.ORDER_CHANGES.fields]
 
@@ -37,12 +42,6 @@ def latest_versions(changes: DataFrame) -> DataFrame:
                                   if c != "order_id"]))
 
 
-def merge_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert by ``order_id``: a stored order keeps its row unless the batch brings a
-    higher version; a late, lower version never replaces it."""
-    return latest_versions(stored.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
-
-
 def queue_counts(queues: DataFrame) -> DataFrame:
     """Orders per work queue, empty queues with zero."""
     counted = queues.groupBy("queue").agg(F.count(F.lit(1)).alias("order_count"))
@@ -50,81 +49,81 @@ def queue_counts(queues: DataFrame) -> DataFrame:
             .select("queue", F.coalesce("order_count", F.lit(0)).alias("order_count")))
 
 
-ACTIVE_SCHEMA = schemas.ORDER_CHANGES
+class OrderFeed:
+    """The tables that the feed keeps under ``out``: current orders, work queues and their counts."""
 
+    def __init__(self, spark: SparkSession, out: str, customers: DataFrame):
+        self.spark, self.out, self.customers = spark, out, customers
 
-class OrderFeed:
-    """Publishes ``state`` (every order at its highest version), ``active`` (orders whose
-    latest state is in a work queue), ``queues`` and ``counts`` under ``out``.
-
-    ``state`` and ``active`` are bucketed by ``order_id``: a micro-batch reads and
-    rewrites only the buckets its messages touch.  The queues are recomputed from the
-    active orders alone and published whole."""
-
-    def __init__(self, spark: SparkSession, out: str, customers: DataFrame, n_buckets: int = 64,
-                 compact_after: int = 16):
-        self.spark = spark
-        self.store = BucketedSnapshots(spark, out, n_buckets, compact_after)
-        self.customers = customers
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        manifest = store.manifest(store.last_committed(before=batch_id))
-        incoming = latest_versions(batch).withColumn("bucket",
-                                                     bucket_of("order_id", store.n_buckets))
-        touched = store.touched_buckets(incoming)
-        stored = store.read("state", schemas.ORDER_CHANGES, manifest, touched)
-        merged = merge_state(stored, incoming).withColumn(
-            "bucket", bucket_of("order_id", store.n_buckets))
-        manifest = store.write("state", batch_id, schemas.ORDER_CHANGES, manifest, merged, touched)
-        fresh = store.read("state", schemas.ORDER_CHANGES, manifest, touched)
-        active = fresh.where(F.col("execution_status").isin(*ACTIVE_STATUSES))
-        manifest = store.write("active", batch_id, ACTIVE_SCHEMA, manifest, active, touched)
-        orders = store.read("active", ACTIVE_SCHEMA, manifest).drop("version", "bucket")
-        manifest = store.write_whole("queues", batch_id, manifest,
-                                     operations.work_queues(orders, self.customers))
-        queues = store.read_whole("queues", manifest)
-        manifest = store.write_whole("counts", batch_id, manifest, queue_counts(queues))
-        store.commit(batch_id, manifest)
-
-    def start(self, source: str, checkpoint: str, available_now: bool = False,
+    def start(self, source: str, available_now: bool = False,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Stream the Parquet files of ``source`` (a folder or a path pattern) into the
-        published tables."""
+        """Stream the Parquet files of ``source`` (a folder or a path pattern) into the published tables.
+        A later start with the same ``out`` carries on where the last one stopped."""
         reader = self.spark.readStream.schema(schemas.ORDER_CHANGES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source)
-        writer = (stream.writeStream.foreachBatch(self.apply_batch)
-                  .option("checkpointLocation", checkpoint))
-        writer = (writer.trigger(availableNow=True) if available_now
-                  else writer.trigger(processingTime="60 seconds"))
-        return writer.start()
-
-    def published(self, table: str) -> DataFrame:
-        """The newest committed ``state``, ``active``, ``queues`` or ``counts``; before the first
-        batch, what they are without any order."""
-        manifest = self.store.manifest(self.store.last_committed())
-        if table in ("state", "active"):
-            return self.store.read(table, schemas.ORDER_CHANGES, manifest).drop("bucket")
-        written = self.store.read_whole(table, manifest)
-        if written is not None:
-            return written
-        no_orders = self.spark.createDataFrame([], schemas.ORDER_CHANGES).drop("version")
-        queues = operations.work_queues(no_orders, self.customers)
-        return queues if table == "queues" else queue_counts(queues)
+        writer = (latest_versions(reader.parquet(source)).writeStream.outputMode("update")
+                  .foreachBatch(self.refresh).option("checkpointLocation", f"{self.out}/checkpoint"))
+        trigger = {"availableNow": True} if available_now else {"processingTime": "60 seconds"}
+        with state_on_disk(self.spark):
+            return writer.trigger(**trigger).start()
+
+    def refresh(self, touched: DataFrame, batch: int) -> None:
+        """Publish the tables after ``touched`` orders, each at its highest version, have changed."""
+        self._write(touched, "orders", batch)  # if a batch runs again, its rows are there twice and change nothing
+        touched = self._read("orders", batch)
+        active = touched.where(F.col("execution_status").isin(*ACTIVE_STATUSES))
+        if batch:
+            before = self._read("active", batch - 1)
+            active = before.join(touched.select("order_id"), "order_id", "left_anti").unionByName(active)
+        self._write(active, "active", batch)
+        orders = self._read("active", batch).drop("version")
+        self._write(operations.work_queues(orders, self.customers), "queues", batch)
+
+    def _write(self, df: DataFrame, name: str, batch: int) -> None:
+        df.write.parquet(f"{self.out}/{name}/batch={batch}/attempt={time.time_ns()}")
+
+    def _read(self, name: str, batch: int) -> DataFrame:
+        """A table as the last attempt at ``batch`` wrote it."""
+        folder = f"{self.out}/{name}/batch={batch}"
+        attempt = self.spark.read.format("binaryFile").load(folder).agg(F.max("attempt")).first()[0]
+        return self.spark.read.parquet(f"{folder}/attempt={attempt}")
+
+    def last_batch(self) -> int | None:
+        """The last refresh that Spark has committed, or ``None`` before the first."""
+        number = F.regexp_extract("path", r"(\d+)$", 1).cast("long")
+        try:
+            commits = self.spark.read.format("binaryFile").load(f"{self.out}/checkpoint/commits")
+            return commits.agg(F.max(number)).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def orders(self) -> DataFrame:
+        """Every order at its highest version."""
+        if self.last_batch() is None:
+            return self.spark.createDataFrame([], schemas.ORDER_CHANGES)
+        return latest_versions(self.spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{self.out}/orders"))
+
+    def queues(self) -> DataFrame:
+        """The work queues as last published."""
+        batch = self.last_batch()
+        if batch is None:
+            return operations.work_queues(self.orders().drop("version"), self.customers)
+        return self._read("queues", batch)
+
+    def counts(self) -> DataFrame:
+        """The number of orders in each queue as last published, empty queues included."""
+        return queue_counts(self.queues())
 
 
 def run_order_feed(spark: SparkSession, source: str, customers: DataFrame, out: str,
-                   max_files_per_trigger: int | None = None,
-                   n_buckets: int = 64,
-                   compact_after: int = 16) -> OrderFeed:
+                   max_files_per_trigger: int | None = None) -> OrderFeed:
     """Process everything now available under ``source`` and stop; a later run with the
     same ``out`` resumes from its checkpoint."""
-    feed = OrderFeed(spark, out, customers, n_buckets, compact_after)
-    query = feed.start(source, f"{out}/_checkpoint", available_now=True,
-                       max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
+    feed = OrderFeed(spark, out, customers)
+    feed.start(source, available_now=True, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     return feed
 
 
