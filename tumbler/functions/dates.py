@@ -50,7 +50,22 @@ def range_condition(col: Column | str, start: DateLike = None, end: DateLike = N
     return cond
 
 
+def month_column(col: str) -> str:
+    """The column that holds the first day of ``col``'s month in tables partitioned by it."""
+    return f"{col.removesuffix('_at')}_month"
+
+
 def filter_range(df: DataFrame, col: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Rows of ``df`` whose ``col`` lies in the whole-day range."""
+    """Rows of ``df`` whose ``col`` lies in the whole-day range.  Where ``df`` is partitioned by the
+    month of ``col``, other months aren't read."""
     cond = range_condition(col, start, end)
-    return df if cond is None else df.where(cond)
+    if cond is None:
+        return df
+    month = month_column(col)
+    if month in df.columns:
+        first, last = as_date(start), as_date(end)
+        if first is not None:
+            cond &= F.col(month) >= day_column(first.replace(day=1))
+        if last is not None:
+            cond &= F.col(month) <= day_column(last)
+    return df.where(cond)

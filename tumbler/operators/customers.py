@@ -54,8 +54,7 @@ def customer_performance(orders: DataFrame, customers: DataFrame, start: DateLik
                          end: DateLike = None) -> DataFrame:
     """Revenue and order count per registered customer (any status) in the range, and
     the grand total of those rows on every row.  Grouped by id: namesakes stay apart."""
-    sel = filter_range(orders.select("customer_id", "total_amount", "created_at")
-                       .where(F.col("customer_id").isNotNull()), "created_at", start, end)
+    sel = filter_range(orders, "created_at", start, end).where(F.col("customer_id").isNotNull())
     per = sel.groupBy("customer_id").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).alias("total_revenue"),
         F.count(F.lit(1)).alias("order_count"))
@@ -84,8 +83,7 @@ def customer_period_revenue(orders: DataFrame, grain=None, start: DateLike = Non
                             end: DateLike = None) -> DataFrame:
     """Revenue per period and customer (no customer join: NULL is a customer) with the
     period's total."""
-    sel = filter_range(orders.select("customer_id", "total_amount", "created_at")
-                       .where(F.col("created_at").isNotNull()), "created_at", start, end)
+    sel = filter_range(orders, "created_at", start, end).where(F.col("created_at").isNotNull())
     per = sel.groupBy(period_key("created_at", grain).alias("period"), "customer_id").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"))
     totals = per.groupBy("period").agg(F.sum("revenue").alias("period_revenue"))

@@ -21,8 +21,8 @@ MEASURES = ("total_quantity", "total_revenue", "order_count", "distinct_customer
 
 def _lines(items: DataFrame, orders: DataFrame, start: DateLike, end: DateLike,
            grain=None) -> DataFrame:
-    sel = filter_range(orders.select("order_id", "customer_id", "created_at"), "created_at",
-                       start, end)
+    sel = filter_range(orders, "created_at", start, end).select("order_id", "customer_id",
+                                                                "created_at")
     if grain is not None:
         sel = sel.where(F.col("created_at").isNotNull()).withColumn(
             "period", period_key("created_at", grain))
@@ -113,8 +113,8 @@ def product_grand_totals(items: DataFrame, orders: DataFrame, start: DateLike =
                          end: DateLike = None) -> DataFrame:
     """One row: line revenue of selected orders (any product), distinct selected orders
     (itemless ones too) and distinct customers."""
-    sel = filter_range(orders.select("order_id", "customer_id", "created_at"), "created_at",
-                       start, end)
+    sel = filter_range(orders, "created_at", start, end).select("order_id", "customer_id",
+                                                                "created_at")
     revenue = (items.select("order_id", "total_price").join(sel.select("order_id"), "order_id")
                .agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("grand_revenue")))
     # Orders are unique by id; one pass per customer gives both counts without Expand.

@@ -20,9 +20,9 @@ from tumbler.functions.stats import exact_median
 
 def sales_orders(orders: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Orders with a customer and a creation time, in the creation-date range."""
-    sel = orders.select("order_id", "customer_id", "total_amount", "created_at").where(
+    sel = filter_range(orders, "created_at", start, end)
+    return sel.select("order_id", "customer_id", "total_amount", "created_at").where(
         F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
-    return filter_range(sel, "created_at", start, end)
 
 
 def customer_periods(orders: DataFrame, grain=None, start: DateLike = None,
@@ -130,8 +130,7 @@ def period_value_lists(orders: DataFrame, grain=None, start: DateLike = None,
 
 def order_values(orders: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Every order amount in the creation-date range (any status, NULLs kept)."""
-    return filter_range(orders.select("order_id", "total_amount", "created_at"),
-                        "created_at", start, end).select("order_id", "total_amount")
+    return filter_range(orders, "created_at", start, end).select("order_id", "total_amount")
 
 
 def order_value_histogram(values: DataFrame, bucket_size: float | None = None) -> DataFrame:
@@ -180,8 +179,7 @@ def cumulative_evolution(orders: DataFrame, grain=None, metric: str = "revenue",
         raise ValueError(f"cumulative evolution has no {grain!r} grain")
     if metric not in ("revenue", "orders"):
         raise ValueError(f"unknown metric {metric!r}; expected 'revenue' or 'orders'")
-    sel = filter_range(orders.select("total_amount", "created_at")
-                       .where(F.col("created_at").isNotNull()), "created_at", start, end)
+    sel = filter_range(orders, "created_at", start, end).where(F.col("created_at").isNotNull())
     value = (F.coalesce(F.sum("total_amount"), F.lit(0)) if metric == "revenue"
              else F.count(F.lit(1)))
     per_x = sel.groupBy(period_key("created_at", grain).alias("period"),

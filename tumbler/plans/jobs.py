@@ -19,8 +19,8 @@ from tumbler.session import new_work_dir
 from tumbler.sources.tables import PosTables, load_tables, read_table
 
 
-def _t(spark: SparkSession, root: str) -> PosTables:
-    return load_tables(spark, root)
+def _t(spark: SparkSession, root: str | PosTables) -> PosTables:
+    return root if isinstance(root, PosTables) else load_tables(spark, root)
 
 
 def data_end_date(orders: DataFrame):

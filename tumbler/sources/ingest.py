@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tumbler.functions.timestamps import ledger_time
 from tumbler.operators.common import EXECUTION_STATUSES, PAYMENT_STATUSES
 from tumbler.operators.ledger import CREDIT_TYPES, DEBIT_TYPES
+from tumbler.sources.store import StoredRowsMismatch, counted_write
 from tumbler.sources.tables import load_tables
 
 #: (table, reason) pairs reported, in report order.
@@ -39,10 +40,6 @@ REASONS = (
 COPY_CHUNK = 100_000
 
 
-class IngestCountMismatch(RuntimeError):
-    """A written table does not hold exactly the rows that were read."""
-
-
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).distinct().withColumn(flag, F.lit(True))
 
@@ -132,15 +129,14 @@ def flag_counts(quarantine: DataFrame) -> DataFrame:
 
 def ingest_pos_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the typed tables to ``out/<table>`` and the quarantine to
-    ``out/quarantine``; check every written table against the rows read; return the
-    flag counts read back from the written quarantine."""
+    ``out/quarantine``; check every stored table against the rows that went
+    into it; return the flag counts read back from the written quarantine."""
     typed, quarantine = flag_tables(spark, root)
     for name, df in typed.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        read = df.count()
-        written = spark.read.parquet(f"{out}/{name}").count()
-        if read != written:
-            raise IngestCountMismatch(f"{name}: read {read} rows, wrote {written}")
+        wrote = counted_write(df, lambda rows: rows.write.mode("overwrite").parquet(f"{out}/{name}"))
+        stored = spark.read.parquet(f"{out}/{name}").count()
+        if wrote != stored:
+            raise StoredRowsMismatch(f"{name}: wrote {wrote} rows, stored {stored}")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return flag_counts(spark.read.parquet(f"{out}/quarantine"))
 
