@@ -1,5 +1,7 @@
 """Duplicates, contamination, mixing, archives and shards, on texts made up for the tests."""
 
+import gzip
+import io
 import random
 import tempfile
 
@@ -94,14 +96,27 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
         assert r.words is None or len(r.text.split()) == r.words
     assert len(taken) == documents.count()
     for source, target in targets.items():
-        assert abs(sum(n for i, n in taken.items() if i.source == source) - target) <= 32
+        assert abs(sum(n for i, n in taken.items() if i.source == source) - target) <= 0.5
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
-def test_permutation_and_targets():
+def test_small_sources_of_any_number_get_their_words(spark):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), i)))
+    documents = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 6, "0").alias("source"), text.alias("text"))
+    mix = mixing.mix_sources(documents).where("shard IS NOT NULL").groupBy("source").agg(
+        F.sum("words").alias("taken"), F.max("target").alias("target"), F.max("size").alias("size"))
+    rows = mix.collect()
+    # Weights 5, 2 and 1 share 90 words a source; the first kind stops at twice its size.
+    assert sorted({r.target for r in rows}) == [50, 100, 120] and len(rows) == 3000
+    assert all(r.taken == r.target for r in rows)
+
+
+def test_permutation_and_targets(spark):
     for n in (1, 2, 97):
         assert sorted(mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 3))) == list(range(n))
-    targets = mixing.source_targets({None: 10, "b": 100, "a": 100}, (5, 2, 1), 1.5, 2)
+    sizes = spark.createDataFrame([(None, 10), ("b", 100), ("a", 100)], "source string, size long")
+    targets = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
     assert targets == {"a": 200.0, "b": 95.0, None: 20.0}
 
 
@@ -123,6 +138,39 @@ def test_archives_round_trip(spark):
     assert got[3].payload_digest == got[1].payload_digest
 
 
+def test_repeated_page_ids_and_work_in_parallel(spark):
+    page = "long enough to be referred to " * 5
+    rows = [(3, "a", page), (3, "a", page), (3, "b", page), (4, "c", page), (None, "d", page), (5, "e", "short"),
+            (5, "e", "short"), (6, "f", page + "!"), *((100 + i, "x", f"{i} {page}") for i in range(400))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(16)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warc.write_archives(pages, f"{folder}/whole")
+    index = warc.normalise_archives(spark, f"{folder}/whole", f"{folder}/members")
+    records = warc.read_records(index, folder)
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in records.where(
+        "page_id IS NULL OR page_id < 10").collect()) == [
+        (0, "revisit", 3), (3, "response", None), (3, "revisit", 3), (3, "revisit", 3), (4, "revisit", 3),
+        (5, "response", None), (5, "response", None), (6, "response", None)]
+    assert spark.read.parquet(f"{folder}/members/index").select(F.input_file_name()).distinct().count() > 1
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    none = spark.createDataFrame([], pages.schema)
+    warc.write_archives(none, f"{folder}/none")
+    assert warc.read_records(warc.normalise_archives(spark, f"{folder}/none", f"{folder}/out"), folder).count() == 0
+
+
+def test_cut_off_archives_are_an_error():
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    inflated = lambda data: list(warc._records(warc._inflated(io.BytesIO(data))))
+    for archive in (gzip.compress(record * 3), gzip.compress(record) * 3):
+        assert len(inflated(archive)) == 3
+        whole_members = {len(gzip.compress(record)) * i for i in range(4)} if archive != gzip.compress(record * 3) else {0}
+        for end in set(range(len(archive))) - whole_members:
+            with pytest.raises(ValueError):
+                inflated(archive[:end])
+    with pytest.raises(ValueError):
+        list(warc._records(iter([record, record[:20]])))
+
+
 def test_repeated_passages_keep_their_first_occurrence(spark):
     passage = [" ".join(words(i, 12)) for i in range(40)]
     rows = [(i, "\n".join([f"head {i}"] * (i + 1) + passage + [f"tail {i}"]), "s", None) for i in (1, 2, 3)]

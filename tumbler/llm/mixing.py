@@ -1,17 +1,19 @@
 """Mixes sources to target weights in blocks of fixed length.
 
-The words of a source are one stream, cut into blocks of equal length.  For every output shard
-a multinomial draw says how many blocks each source gives; drawn totals are then settled to
-the targets, by moving the few surplus draws to the sources that came off short.  A
-source's draws are numbered across all shards, and a pseudorandom permutation of its
-block numbers turns the n-th draw into a block.  So no block is taken twice before all have
-been taken once, nothing is shuffled to choose blocks, and a rerun chooses the same ones.
-Finally, blocks and the pieces of documents in them are joined by number.
+The words of a source are one stream, cut into blocks of equal length; the last may be short.  A source
+gives as many words as its target says: all of its blocks, again if need be, and then some of them, the
+last one in part.  A multinomial draw says how many of its blocks each output shard gets.  A source's
+draws are numbered across all shards, and a pseudorandom permutation of its block numbers turns
+the n-th draw into a block.  So no block is taken twice before all have been taken once, nothing is
+shuffled to choose blocks, and a rerun chooses the same ones.  Finally, blocks and the pieces of
+documents in them are joined by number.
+
+Sizes, targets and draws are tables with a row per source, of which there may be any number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tumbler.functions.ranking import rank_rows
 from tumbler.llm.common import WORD, bound, saved, table, unpacked
 
 #: A word with the white space after it, and before it at the start of the text.
@@ -27,41 +30,39 @@ UNIT = r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 ROUNDS, CHUNK = 24, 10_000
 
 
-def source_targets(sizes: Mapping[str | None, int], weights: Sequence[float], share: float,
-                   most: float) -> dict[str | None, float]:
-    """Words wanted of each source: ``share`` times all words, dealt by weight, but of no source
-    over ``most`` times its words; what that leaves goes to the others by weight.  Sources take
-    the repeating ``weights`` in code-point order, null last."""
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    targets: dict[str | None, float] = {}
-    while len(targets) < len(names):
-        free = [s for s in names if s not in targets]
-        rest = share * sum(sizes.values()) - sum(targets.values())
-        unit = rest / sum(weight[s] for s in free)
-        full = [s for s in free if weight[s] * unit > most * sizes[s]]
-        targets |= {s: float(most * sizes[s]) for s in full} or {s: weight[s] * unit for s in free}
-    return targets
-
-
-def draw_counts(quotas: np.ndarray, n_shards: int, seed: int) -> np.ndarray:
-    """Blocks per shard and source: multinomial draws, settled so that sources total ``quotas``."""
-    rng = np.random.default_rng(seed)
-    total = int(quotas.sum())
-    if not total:
-        return np.zeros((n_shards, len(quotas)), np.int64)
-    shard_sizes = np.diff(np.arange(n_shards + 1) * total // n_shards)
-    counts = np.array([rng.multinomial(n, quotas / total) for n in shard_sizes])
-    freed = np.zeros(n_shards, np.int64)
-    for s in np.flatnonzero(counts.sum(0) > quotas):
-        while surplus := int(counts[:, s].sum() - quotas[s]):
-            back = rng.multinomial(surplus, counts[:, s] / counts[:, s].sum())
-            back = np.minimum(back, counts[:, s])
-            counts[:, s] -= back
-            freed += back
-    short = np.repeat(np.arange(len(quotas)), np.maximum(quotas - counts.sum(0), 0))
-    np.add.at(counts, (np.repeat(np.arange(n_shards), freed), rng.permutation(short)), 1)
-    return counts
+def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``sizes`` (``source``, ``size`` in words) with the words wanted of each source as ``target``: ``share``
+    times all words, dealt by weight, but of no source over ``most`` times its words; what that leaves
+    goes to the others by weight.  Sources take the repeating ``weights`` in code-point order, null last."""
+    ranked = rank_rows(sizes, [F.col("source").asc_nulls_last()], position="rank")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
+                          ((F.col("rank") - 1) % len(weights) + 1).cast("int"))
+    sources = ranked.select("source", "size", weight.alias("weight"))
+    limit, unit, n_full = most * F.col("size"), 0.0, -1
+    while True:  # sources only ever fill up, so this ends once no more of them do
+        full = F.col("weight") * unit > limit
+        sums = sources.agg(F.count_if(full).alias("full"), F.sum("size").alias("size"),
+                           F.sum(F.when(full, limit).otherwise(0.0)).alias("held"),
+                           F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).alias("weight")).first()
+        if sums.full == n_full or not sums.weight:
+            break
+        n_full, unit = sums.full, (share * sums.size - sums.held) / sums.weight
+    return sources.select("source", "size", F.least(limit.cast("double"), F.col("weight") * unit).alias("target"))
+
+
+def dealt_draws(n_shards: int, seed: int):
+    """A column function of (number of draws, key of the source): the shards that get some, each with its
+    ``first`` draw and their ``count``."""
+    @F.pandas_udf("array<struct<shard:int,first:bigint,count:bigint>>")
+    def deal(n_draws: pd.Series, keys: pd.Series) -> pd.Series:
+        def one(n: int, key: int) -> list[dict]:
+            counts = np.random.default_rng([seed, key % 2**64]).multinomial(n, [1 / n_shards] * n_shards)
+            first = np.cumsum(counts) - counts
+            return [{"shard": int(s), "first": int(first[s]), "count": int(counts[s])}
+                    for s in np.flatnonzero(counts)]
+        return pd.Series([one(n, key) for n, key in zip(n_draws, keys)], dtype=object)
+
+    return deal
 
 
 def _mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -86,7 +87,9 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 def _block_of(draw: pd.Series, n_blocks: pd.Series, key: pd.Series) -> pd.Series:
     n = n_blocks.to_numpy("int64")
     turn, place = np.divmod(draw.to_numpy("int64"), n)
-    return pd.Series(permuted(place, n, key.to_numpy("int64") * 1_000_003 + turn))
+    last = place == n - 1  # the block that may be short ends every turn
+    mixed = permuted(np.where(last, 0, place), np.maximum(n - 1, 1), key.to_numpy("int64") + turn)
+    return pd.Series(np.where(last, place, mixed))
 
 
 def _pieces(text: Column, start: Column, block_words: int) -> Column:
@@ -99,7 +102,8 @@ def _pieces(text: Column, start: Column, block_words: int) -> Column:
         def piece(block: Column) -> Column:
             first = F.greatest(block * block_words, start)
             words = F.least((block + 1) * block_words - 1, last) - first + 1
-            return F.struct(block.alias("block"), words.alias("words"), F.array_join(
+            return F.struct(block.alias("block"), (first - block * block_words).alias("at"),
+                            words.alias("words"), F.array_join(
                 F.slice(units, (first - start + 1).cast("int"), words.cast("int")), "").alias("piece"))
 
         return F.when(F.size(units) > 0, F.transform(blocks, piece))
@@ -110,18 +114,17 @@ def _pieces(text: Column, start: Column, block_words: int) -> Column:
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2, text: str = "text", source: str = "source", id: str = "doc_id",
                 block_words: int = 128, n_shards: int = 64, seed: int = 7,
-                max_sources: int = 100_000, bucket_rows: int = 2_000) -> DataFrame:
-    """Pieces of documents, once for each time that the mix takes them.
-
-    The columns of ``documents``, ``text`` being the piece, then ``row_id`` (the same for
-    all pieces of one row), ``size`` (words of the whole text), ``source_size``, ``target``,
-    ``block``, ``words`` (of the piece), ``shard`` and ``place`` (a pseudorandom order inside
-    the shard).  Pieces that the mix leaves out have a null shard, and so have texts that are
-    null or have no words, whose block is null too.  Nulls in ``source`` are a source.  Input
-    columns with the names of results are replaced.  More than ``max_sources`` sources are
-    an error, as their targets are worked out on the driver.
+                bucket_rows: int = 2_000) -> DataFrame:
+    """Cuts ``documents`` into pieces by block and says which output shard takes each piece.
+
+    One row per piece and time it is taken: the columns of the document with ``text`` cut to the piece,
+    and ``row_id`` (the same for all pieces of one row), ``size`` (words of the whole text),
+    ``source_size``, ``target``, ``block``, ``words`` (of the piece), ``shard`` and ``place`` (a
+    pseudorandom order inside the shard).  Pieces that the mix leaves out have a null shard, and so have
+    texts that are null or have no words, whose block is null too.  Of the last block that a source
+    gives, only the words up to the target are taken.  Nulls in ``source`` are a source.  Input columns
+    with the names of results are replaced.
     """
-    spark = documents.sparkSession
     n_buckets = 1 + documents.count() // bucket_rows
     size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
     order = F.struct(F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("hash"))
@@ -130,37 +133,32 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
         F.col(source).alias("source"), F.col(text).alias("text"), size.alias("size"),
         order.alias("order"), F.pmod(F.xxhash64(order), F.lit(n_buckets)).alias("bucket"))
 
-    # Where each bucket of a source begins in the source's stream of words.
+    # What is wanted of each source, and where each of its buckets begins in its stream of words.
     sizes = saved(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "source-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
-    if len(totals) > max_sources:
-        raise ValueError(f"More than {max_sources} sources to mix")
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("size")), weights, share, most)
+    goals = saved(targets.select(F.col("source").alias("goal_of"), F.col("size").alias("source_size"), "target"),
+                  "source-goals")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("source").alias("of"), F.col("bucket").alias("in_bucket"),
-                           F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-
-    # The draws: which source's how-manieth draw goes to which shard.
-    source_size = {r.source: r.size for r in totals}
-    targets = source_targets(source_size, weights, share, most)
-    names = list(targets)
-    n_blocks = np.array([-(-source_size[s] // block_words) for s in names], np.int64)
-    quotas = np.array([round(targets[s] / max(source_size[s], 1) * n)
-                       for s, n in zip(names, n_blocks)], np.int64)
-    counts = draw_counts(quotas, n_shards, seed)
-    first = np.cumsum(counts, axis=0) - counts
-    goals = spark.createDataFrame([(s, source_size[s], targets[s]) for s in names],
-                                  "goal_of string, source_size long, target double")
-    dealt = spark.createDataFrame(
-        [(names[i], int(i) + seed, int(n_blocks[i]), int(shard), int(first[shard, i]), int(counts[shard, i]))
-         for shard, i in zip(*np.nonzero(counts))]
-        if names else [], "from string, key long, n_blocks long, shard int, first long, count long")
-    ends = F.col("first") + F.col("count")
+    offsets = sizes.select("source", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")).join(
+        goals, F.col("source").eqNullSafe(F.col("goal_of"))).select(
+        F.col("source").alias("of"), F.col("bucket").alias("in_bucket"), "offset", "source_size", "target")
+
+    # The draws: which source's how-manieth draw goes to which shard, and how many words it takes.
+    wanted, whole = F.round("target").cast("long"), F.col("source_size")
+    sources = goals.where(whole > 0).select(
+        F.col("goal_of").alias("from"), F.xxhash64("goal_of", F.lit(seed)).alias("key"), whole, wanted.alias("wanted"),
+        F.ceil(whole / block_words).alias("n_blocks")).withColumn(
+        "n_draws", F.floor(F.col("wanted") / whole) * F.col("n_blocks")
+        + F.ceil(F.col("wanted") % whole / block_words))
+    dealt = sources.select("*", F.inline(dealt_draws(n_shards, seed)("n_draws", "key")))
+    ends, turn = F.col("first") + F.col("count"), F.floor(F.col("draw") / F.col("n_blocks"))
+    taken_before = turn * whole + F.col("draw") % F.col("n_blocks") * block_words
     draws = (dealt.withColumn("chunk", F.explode(F.sequence("first", ends - 1, F.lit(CHUNK))))
              .repartition("key", "chunk")
              .withColumn("draw", F.explode(F.sequence(
                  "chunk", F.least(F.col("chunk") + CHUNK, ends) - 1)))
              .select("from", _block_of("draw", "n_blocks", "key").alias("number"), "shard",
-                     F.xxhash64("key", "draw").alias("place")))
+                     (F.col("wanted") - taken_before).alias("left"), F.xxhash64("key", "draw").alias("place")))
 
     upto = Window.partitionBy("source", "bucket").orderBy("order")
     numbered = rows.withColumn("position", F.row_number().over(upto)).withColumn(
@@ -169,16 +167,20 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
                            & (F.col("bucket") == F.col("in_bucket")))
     start = F.col("offset") + F.col("end") - F.col("size")
     row_id = F.struct("source", "bucket", "position").alias("row_id")
-    pieces = (placed.select("row", "source", row_id, "size",
+    pieces = (placed.select("row", "source", row_id, "size", "source_size", "target",
                             _pieces(F.col("text"), start, block_words).alias("pieces"))
-              .select("row", "source", "row_id", "size", F.inline_outer("pieces")))
+              .select("row", "source", "row_id", "size", "source_size", "target", F.inline_outer("pieces")))
     # Draws grow with the corpus, which their plan doesn't show: never broadcast them.
     taken = pieces.join(draws.hint("merge"), F.col("source").eqNullSafe(F.col("from"))
                         & (F.col("block") == F.col("number")), "left")
-    taken = taken.join(goals, F.col("source").eqNullSafe(F.col("goal_of")))
+    rest = F.col("left") - F.col("at")  # words that the draw still takes from where the piece begins
+    cut = F.array_join(F.slice(F.regexp_extract_all("piece", F.lit(UNIT), F.lit(0)), F.lit(1), rest.cast("int")), "")
+    partly, out = (rest > 0) & (rest < F.col("words")), rest <= 0
     return unpacked(taken, **{
-        text: F.col("piece"), **{c: F.col(c) for c in (
-            "row_id", "size", "source_size", "target", "block", "words", "shard", "place")}})
+        text: F.when(partly, cut).otherwise(F.col("piece")),
+        **{c: F.col(c) for c in ("row_id", "size", "source_size", "target", "block")},
+        "words": F.when(partly, rest).otherwise(F.col("words")),
+        "shard": F.when(out, None).otherwise(F.col("shard")), "place": F.when(out, None).otherwise(F.col("place"))})
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tumbler.llm.common import filesystem, saved, table
@@ -25,6 +25,10 @@ from tumbler.session import new_work_dir
 
 BLOCK_END = b"\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: What a revisit's payload has in common with the record that it refers to.
+SAME_DIGEST = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Bytes of an archive that one task reads records from at a time.
+STRETCH = 1 << 25
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
           "payload_digest string, payload binary")
 
@@ -38,6 +42,9 @@ def record_text(page_id: Column, url: Column, payload: Column, digest: Column,
     return F.concat_ws(
         "", F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(refers_to.isNull(), "response").otherwise("revisit")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                        "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Profile", F.when(refers_to.isNotNull(), SAME_DIGEST)),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))),
         line("WARC-Target-URI", safe),
         line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), refers_to.cast("string"), F.lit(">"))),
@@ -52,7 +59,8 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     """Writes a record per page into gzip archives, each one stream, in the new ``folder``.
 
     Of pages with equal payloads of at least ``least_bytes``, those with the smallest id hold the
-    payload and the others refer to it; null ids can't be referred to.  A null page is empty.
+    payload and the others refer to it; null ids can't be referred to.  Of rows that are equal in id and
+    payload, one holds it and the others refer to their common id.  A null page is empty.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     own = pages.select(F.col(id).alias("page_id"), F.col(url).alias("url"), payload.alias("payload"),
@@ -60,23 +68,34 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     repeated = saved(own.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
                      .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
                      .where("n > 1").select(F.col("digest").alias("of"), "first"), "repeated-pages")
-    told = own.join(repeated, own.digest == repeated.of, "left")
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    copies = saved(own.where(F.octet_length("payload") >= least_bytes).groupBy("digest", "page_id").count()
+                   .where("count > 1").select(F.col("digest").alias("in"), F.col("page_id").alias("as")), "page-copies")
+    if copies.isEmpty():
+        own = own.withColumn("copy", F.lit(1))
+    else:
+        is_copy = (own.digest == F.col("in")) & own.page_id.eqNullSafe(F.col("as"))
+        number = F.row_number().over(Window.partitionBy("digest", "page_id").orderBy("url"))
+        own = own.join(copies, is_copy, "left_anti").withColumn("copy", F.lit(1)).unionByName(
+            own.join(copies, is_copy, "left_semi").withColumn("copy", number))
+    told = own.join(repeated, F.col("digest") == F.col("of"), "left")
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")) | (F.col("copy") > 1), F.col("first"))
     record = record_text(F.col("page_id"), F.col("url"), F.col("payload"), F.col("digest"), refers_to)
     told.select(record.alias("record")).write.text(folder, compression="gzip",
                                                    lineSep=BLOCK_END.decode())
 
 
 def _inflated(source: BinaryIO, size: int = 1 << 20) -> Iterator[bytes]:
-    """The content of a gzip stream of any number of members."""
-    member = zlib.decompressobj(31)
+    """The content of a gzip stream of any number of members; one that is cut off is an error."""
+    member = None
     while data := source.read(size):
         while data:
+            member = member or zlib.decompressobj(31)
             yield member.decompress(data)
-            if data := member.unused_data:
-                member = zlib.decompressobj(31)
-            elif member.eof:
-                member = zlib.decompressobj(31)
+            data = member.unused_data
+            if member.eof:
+                member = None
+    if member:
+        raise ValueError("A gzip stream is cut off")
 
 
 def _records(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
@@ -98,6 +117,8 @@ def _records(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
             raise ValueError("A WARC record is cut off")
         yield bytes(held[:end]), bytes(held[end:end + length])
         del held[:end + length + len(BLOCK_END)]
+    if held.strip(b"\r\n"):
+        raise ValueError("A WARC record is cut off")
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -123,7 +144,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
         F.col("path").endswith(".gz"))
     system, folder = filesystem(target)
     system.create_dir(folder)
-    index = files.repartition("path").mapInPandas(rewrite, "file string, offset long, length long")
+    # With a stated number, adaptive execution doesn't merge the few small rows into one task.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = files.repartition(n, "path").mapInPandas(rewrite, "file string, offset long, length long")
     index.write.parquet(f"{target}/index")
     return spark.read.parquet(f"{target}/index")
 
@@ -165,7 +188,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             rows = []
                     yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    return index.mapInPandas(read, RECORD)
+    n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(n, "file", F.floor(F.col("offset") / STRETCH))
+            .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
