@@ -63,7 +63,6 @@ def repeated_words(words: list[bytes], width: int = 8) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def _measure(texts: pd.Series) -> pd.DataFrame:
     def one(data: bytes | None) -> tuple[int, ...]:
         data = data or b""
@@ -80,7 +79,9 @@ def measures(text: Column) -> Column:
     """A struct of counts over a whole text (null: no words): words, code points in words,
     symbols, repeats of earlier lines, words in repeated 8-word windows, lines with a word,
     capital letters A-Z, words equal to the word before them."""
-    return _measure(text.cast("binary"))
+    udf = F.pandas_udf(_measure, T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
+    # Spark copies deterministic expressions into filters on them, which would measure each text twice.
+    return udf.asNondeterministic()(text.cast("binary"))
 
 
 def _ratio(count: str, per: str) -> Column:
@@ -109,10 +110,13 @@ def judge_quality(documents: DataFrame, text: str = "text", lang: str = "lang",
     in both the row's language and source and its whole language, or exceeds the language's upper
     quartile by more than ``reach`` (1 or more) times that distance.  Null languages and sources
     are groups of their own; null and empty texts have no words and fail.  Input columns with the
-    names of results are replaced.  All columns, or only those to ``keep``, are returned.  Texts
-    are measured twice, for the fences and for the verdict, rather than copied.
+    names of results are replaced.  All columns, or only those to ``keep``, are returned.  If those leave
+    the text out, each text is measured once and its measures are stored; otherwise it is measured
+    twice, for the fences and for the verdict, rather than copied.
     """
     rows = packed(documents, keep, m=measures(F.col(text)), lang=F.col(lang), source=F.col(source))
+    if keep is not None and text not in keep:
+        rows = saved(rows, "measures")
     failed = ((F.col("m.n_words") < min_words)
               | (100 * F.col("m.n_repeat_words") > max_repeated * F.col("m.n_words")))
     by_source = saved(
