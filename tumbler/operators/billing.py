@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tumbler.functions.dates import DateLike, filter_range
 from tumbler.functions.ranking import rank_rows
-from tumbler.operators.common import COMPLETED, PART_PAID, UNPAID, customer_names
+from tumbler.operators.common import COMPLETED, PART_PAID, UNPAID, customer_names, filter_orders
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -46,9 +46,7 @@ def order_balances(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def completed_selection(orders: DataFrame, start: DateLike = None, end: DateLike = None,
                         customer_id=None) -> DataFrame:
     """Completed orders, optionally of one customer, completed within the range."""
-    sel = orders.where(F.col("execution_status") == COMPLETED)
-    if customer_id is not None:
-        sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
+    sel = filter_orders(orders, customer_id=customer_id, execution=[COMPLETED])
     return filter_range(sel, "completed_at", start, end)
 
 
@@ -94,8 +92,7 @@ def receivables(orders: DataFrame, payments: DataFrame, customers: DataFrame,
                 start: DateLike = None, end: DateLike = None, customer_id=None) -> DataFrame:
     """Completed orders still unpaid or part paid (chosen by status, not balance), of
     registered customers, newest completion first."""
-    sel = completed_selection(orders, start, end, customer_id).where(
-        F.col("payment_status").isin(UNPAID, PART_PAID))
+    sel = filter_orders(completed_selection(orders, start, end, customer_id), payment=[UNPAID, PART_PAID])
     return receivables_of(with_balances(sel, payments), customers)
 
 
@@ -175,12 +172,7 @@ ITEM_FIELDS = ("order_item_id", "product_name", "category", "quantity", "unit_pr
 def selected_orders(orders: DataFrame, order_ids: Iterable[int] | DataFrame | None) -> DataFrame:
     """Orders chosen by id: a list (repeats count once), a DataFrame with an
     ``order_id`` column (semi join), or every order when ``None``."""
-    if order_ids is None:
-        return orders
-    if isinstance(order_ids, DataFrame):
-        return orders.join(order_ids.select("order_id"), "order_id", "left_semi")
-    ids = sorted({int(i) for i in order_ids})
-    return orders.where(F.col("order_id").isin(ids))
+    return filter_orders(orders, order_ids=order_ids)
 
 
 def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:

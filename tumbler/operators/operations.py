@@ -12,7 +12,7 @@ from tumbler.functions.dates import DateLike, day_column
 from tumbler.functions.ranking import rank_rows
 from tumbler.operators.billing import with_balances
 from tumbler.operators.common import (ACTIVE_STATUSES, COMPLETED, IN_PROGRESS, PAID,
-                                      customer_names, fixed_rows)
+                                      customer_names, filter_orders, fixed_rows)
 
 
 def _queue_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,10 +63,7 @@ def overdue_orders(orders: DataFrame, customers: DataFrame, as_of: DateLike | Co
 def open_orders(orders: DataFrame, customers: DataFrame, customer_id=None) -> DataFrame:
     """Every order of a registered customer not yet completed (cancelled and unknown
     statuses included), by promised pickup then creation, NULLs first."""
-    sel = orders.where(F.col("execution_status").isNotNull()
-                       & (F.col("execution_status") != COMPLETED))
-    if customer_id is not None:
-        sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
+    sel = filter_orders(orders, customer_id=customer_id, exclude_execution=[COMPLETED])
     rows = sel.join(customer_names(customers), "customer_id", "inner").select(
         "order_id", "customer_name", "execution_status", "payment_status", "pickup_datetime",
         "total_amount", "created_at")
@@ -93,10 +90,7 @@ def _wip_measures():
 
 
 def _active(orders: DataFrame, customer_id) -> DataFrame:
-    sel = orders.where(F.col("execution_status").isin(*ACTIVE_STATUSES))
-    if customer_id is not None:
-        sel = sel.where(F.col("customer_id") == F.lit(customer_id).cast("long"))
-    return sel
+    return filter_orders(orders, customer_id=customer_id, execution=ACTIVE_STATUSES)
 
 
 def wip_summary_of(balanced: DataFrame, customer_id=None) -> DataFrame:

@@ -109,20 +109,30 @@ def products_bought_together(items: DataFrame, products: DataFrame, orders: Data
          / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
+def order_totals(orders: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """One row: distinct selected orders (itemless ones too) and distinct customers."""
+    # Orders are unique by id; one pass per customer gives both counts without Expand.
+    return (filter_range(orders, "created_at", start, end).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("grand_orders"),
+                 F.count("customer_id").alias("grand_customers")))
+
+
+def line_revenue(items: DataFrame, orders: DataFrame, start: DateLike = None,
+                 end: DateLike = None) -> DataFrame:
+    """One row: line revenue of selected orders, of any product."""
+    sel = filter_range(orders, "created_at", start, end).select("order_id")
+    return (items.select("order_id", "total_price").join(sel, "order_id")
+            .agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("grand_revenue")))
+
+
 def product_grand_totals(items: DataFrame, orders: DataFrame, start: DateLike = None,
                          end: DateLike = None) -> DataFrame:
-    """One row: line revenue of selected orders (any product), distinct selected orders
-    (itemless ones too) and distinct customers."""
-    sel = filter_range(orders, "created_at", start, end).select("order_id", "customer_id",
-                                                                "created_at")
-    revenue = (items.select("order_id", "total_price").join(sel.select("order_id"), "order_id")
-               .agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("grand_revenue")))
-    # Orders are unique by id; one pass per customer gives both counts without Expand.
-    counts = (sel.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"),
-                            F.count("customer_id").alias("customers"))).scalar())
-    return revenue.select("grand_revenue", counts["orders"].alias("grand_orders"),
-                          counts["customers"].alias("grand_customers"))
+    """One row: line revenue of selected orders, distinct selected orders and customers."""
+    counts = order_totals(orders, start, end).select(F.struct("*")).scalar()
+    return line_revenue(items, orders, start, end).select(
+        "grand_revenue", counts["grand_orders"].alias("grand_orders"),
+        counts["grand_customers"].alias("grand_customers"))
 
 
 def product_rollup(by_period: DataFrame) -> DataFrame:

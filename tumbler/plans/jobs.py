@@ -495,8 +495,7 @@ def product_revenue_pareto(spark, root, grain="month", start: DateLike = None,
     """Products ranked by revenue with running share of line revenue."""
     t = _t(spark, root)
     return prod.product_revenue_pareto(product_rollup(spark, root, grain, start, end),
-                                       prod.product_grand_totals(t.order_items, t.orders, start,
-                                                                 end))
+                                       prod.line_revenue(t.order_items, t.orders, start, end))
 
 
 def product_frequency_pareto(spark, root, grain="month", start: DateLike = None,
@@ -504,8 +503,7 @@ def product_frequency_pareto(spark, root, grain="month", start: DateLike = None,
     """Products ranked by order count with running shares of orders and customers."""
     t = _t(spark, root)
     return prod.product_frequency_pareto(product_rollup(spark, root, grain, start, end),
-                                         prod.product_grand_totals(t.order_items, t.orders,
-                                                                   start, end))
+                                         prod.order_totals(t.orders, start, end))
 
 
 # Audit ------------------------------------------------------------------------------
