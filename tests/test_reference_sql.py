@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tumbler.operators import (audit, billing, cohorts, customers, ledger, operations,
+from tumbler.operators import (audit, billing, cohorts, customer_counts, customers, ledger, operations,
                                order_times, products, rfm, sales, store_credit)
 from tumbler.plans import jobs, reports
 from tumbler.sources import export, ingest
@@ -82,6 +82,7 @@ CASES = {
     "cashflow_report": (jobs.cashflow_report, ledger.CASHFLOW_REPORT_SQL),
     "latest_order_state": (jobs.latest_order_state, order_feed.LATEST_ORDER_STATE_SQL),
     "live_work_queues": (jobs.live_work_queues, order_feed.LIVE_WORK_QUEUES_SQL),
+    "distinct_customers": (jobs.distinct_customers, customer_counts.QUARTERLY_CUSTOMERS_SQL),
     "live_queue_counts": (jobs.live_queue_counts, order_feed.LIVE_QUEUE_COUNTS_SQL),
     "ingest_pos_snapshot": (jobs.ingest_pos_snapshot, ingest.INGEST_FLAG_COUNTS_SQL),
     "export_order_report": (jobs.export_order_report, export.ORDER_REPORT_ROWS_SQL),

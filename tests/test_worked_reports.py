@@ -141,3 +141,12 @@ def test_order_counts_need_no_lines_and_medians_no_checkpoint(spark, sf001):
         products.order_totals(jobs._t(spark, sf001).orders).explain()
         jobs.ticket_stats(spark, sf001).explain()
     assert "total_price" not in text.getvalue() and "Scan ExistingRDD" not in text.getvalue()
+
+
+@pytest.mark.parametrize("grain", ["month", "bimester", "quarter", "semester", "year"])
+def test_stored_months_give_the_distinct_customers_of_longer_periods(spark, sf001, grain):
+    got = jobs.distinct_customers(spark, sf001, grain)
+    want = jobs.period_summary(spark, sf001, grain)
+    assert sorted(map(tuple, got.collect())) == sorted(_rows(want, "period", "distinct_customer_count"))
+    with pytest.raises(ValueError):
+        jobs.distinct_customers(spark, sf001, "week")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tumbler.functions.calendar import GRAINS, period_key, period_position
 from tumbler.functions.dates import DateLike
 from tumbler.functions.timestamps import ledger_time
-from tumbler.operators import (audit, billing, cohorts, customers as cust, ledger, operations,
+from tumbler.operators import (audit, billing, cohorts, customer_counts, customers as cust, ledger, operations,
                                order_times, products as prod, rfm, sales, store_credit)
 from tumbler.plans import reports
 from tumbler.session import new_work_dir
@@ -266,6 +266,14 @@ def period_summary(spark, root, grain="month", start: DateLike = None, end: Date
     return sales.period_summary(_t(spark, root).orders, grain, start, end)
 
 
+def distinct_customers(spark, root, grain="trimester", start: DateLike = None, end: DateLike = None):
+    """Stores every month's customers as bitmaps under a new folder in the shared folder, and
+    merges them into exact distinct counts of longer periods."""
+    path = new_work_dir(spark, "monthly_customers")
+    customer_counts.monthly_customers(_t(spark, root).orders, start, end).write.parquet(path)
+    return customer_counts.distinct_customers(spark.read.parquet(path), grain)
+
+
 def new_vs_returning(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
     """Per period: first-time and returning customers."""
     return sales.new_vs_returning(_t(spark, root).orders, grain, start, end)
