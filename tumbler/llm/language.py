@@ -16,11 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tumbler.llm.common import saved, table
 
@@ -59,20 +56,56 @@ def letter_pairs(data: bytes) -> np.ndarray:
     return counts / max(np.linalg.norm(counts), 1)
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _features(texts: pd.Series) -> pd.Series:
-    return pd.Series([letter_pairs(t) for t in texts], dtype=object)
-
-
-def _train(rows: DataFrame, label: str, classes: Sequence[str]) -> list[Machine]:
-    machines = []
-    for first, second in combinations(classes, 2):
-        pair = rows.where(F.col(label).isin(first, second)).select(
-            array_to_vector("features").alias("features"),
-            (F.col(label) == second).cast("double").alias("label"))
-        model = LinearSVC(maxIter=30, regParam=1e-3, standardization=False).fit(pair)
-        machines.append(Machine(first, second, model.coefficients.toArray(), model.intercept))
-    return machines
+def _features(texts: pd.Series) -> pd.DataFrame:
+    """The letter pairs that occur, and how often."""
+    counts = [letter_pairs(t) for t in texts]
+    places = [np.flatnonzero(c).astype(np.int32) for c in counts]
+    return pd.DataFrame({"places": places, "values": [c[p].astype(np.float32) for c, p in zip(counts, places)]})
+
+
+def separating_plane(x: np.ndarray, side: np.ndarray, penalty: float = 1e-3,
+                     steps: int = 200) -> tuple[np.ndarray, float]:
+    """Weights and bias of the linear support vector machine (squared hinge loss) that puts rows of ``x``,
+    each of length 1 at most, on their ``side`` (-1 or 1).  Both sides weigh the same in sum."""
+    share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)).astype(np.float32)
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
+    plane = ahead = np.zeros(x.shape[1], np.float32)
+    for step in range(steps):  # accelerated gradient descent; no curvature of the loss exceeds 4
+        missing = np.maximum(1 - side * (x @ ahead), 0)
+        slope = penalty * ahead - 2 * x.T @ (share * side * missing)
+        before, plane = plane, ahead - slope / (4 + penalty)
+        ahead = plane + step / (step + 3) * (plane - before)
+    return plane[:-1].astype(np.float64), float(plane[-1])
+
+
+def _train(sample: DataFrame, members: Mapping[str, Sequence[str]]) -> tuple[list[Machine], dict[str, list[Machine]]]:
+    """The machines between families and those within each, all trained at once, a task each."""
+    groups = {None: list(members)} | dict(members)
+    duels = [(group, *pair) for group, classes in groups.items() for pair in combinations(classes, 2)]
+    parts = [(i, "lang" if group is not None else "family", name, side)
+             for i, (group, *pair) in enumerate(duels) for name, side in zip(pair, (-1, 1))]
+    if not duels:
+        return [], {name: [] for name in members}
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key")  # sums in the same order whenever a task runs again
+        x = np.zeros((len(rows), N_FEATURES), np.float32)
+        for row, places, values in zip(x, rows["places"], rows["values"]):
+            row[places] = values
+        weights, bias = separating_plane(x, rows["side"].to_numpy(np.float32))
+        return pd.DataFrame({"duel": [rows["duel"].iloc[0]], "weights": [weights], "bias": [bias]})
+
+    as_both = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in ("lang", "family")])
+    known = sample.select("key", "features.places", "features.values", F.inline(as_both))
+    wanted = sample.sparkSession.createDataFrame(parts, "duel int, kind string, name string, side int")
+    n = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = (known.join(wanted, ["kind", "name"]).repartition(n, "duel").groupBy("duel")
+              .applyInPandas(fit, "duel int, weights array<double>, bias double").collect())
+    machines: dict[str | None, list[Machine]] = {group: [] for group in groups}
+    for r in sorted(fitted, key=lambda r: r.duel):
+        group, first, second = duels[r.duel]
+        machines[group].append(Machine(first, second, np.array(r.weights), r.bias))
+    return machines.pop(None), machines
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -96,11 +129,11 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     chosen = reduce(lambda a, b: a | b, [(F.col("lang") == code) & (draw < per_language / n)
                                          for code, n in counts.items()])
     of_family = F.create_map(*[F.lit(x) for name, codes in members.items() for c in codes for x in (c, name)])
-    sample = saved(usable.where(chosen).select("lang", of_family[F.col("lang")].alias("family"),
-                                               _features(F.col("text").cast("binary")).alias("features")),
-                   "language-sample")
-    return LanguageModel(members, _train(sample, "family", list(members)),
-                         {name: _train(sample, "lang", codes) for name, codes in members.items()})
+    features = F.pandas_udf(_features, "struct<places:array<int>,values:array<float>>")
+    sample = saved(usable.where(chosen).select(
+        "lang", of_family[F.col("lang")].alias("family"), F.xxhash64("text").alias("key"),
+        features(F.col("text").cast("binary")).alias("features")), "language-sample")
+    return LanguageModel(members, *_train(sample, members))
 
 
 def _winner(classes: Sequence[str], machines: Sequence[Machine], x: np.ndarray) -> tuple[str, float]:
