@@ -36,6 +36,8 @@ FORMAT, LEVELS, BLOCK = 0x3143414454, 4, 512
 HEADER = 8 * (2 + LEVELS)
 #: White space that follows white space, and the mark that pieces are cut at.
 UNCLEAR = re.compile(r"\s[ \n]|\0")
+#: Pieces that stay apart when they are encoded as the lines of one text.
+PLAIN = re.compile(r" ?\S+")
 #: Pieces whose ids a worker remembers, texts cut into pieces together, documents read back together.
 KNOWN_PIECES, TOGETHER, RUN = 1 << 20, 200, 1000
 
@@ -53,6 +55,19 @@ def encoder(tokenizer: str, pieces: bool) -> Callable[[Sequence[str | None]], li
     def ids(texts: Sequence[str]) -> Iterator[bytes]:
         return (array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False))
 
+    line_break = np.frombuffer(next(ids(["\n"])), "<u4")
+
+    def learn(new: Sequence[str]) -> None:
+        """Encodes pieces, most of them a hundred at a time: calls cost more than short words."""
+        plain = [p for p in new if PLAIN.fullmatch(p)] if len(line_break) == 1 else []
+        lines = [plain[i:i + 100] for i in range(0, len(plain), 100)]
+        for part, found in zip(lines, ids(["\n".join(part) for part in lines])):
+            ends = 4 * np.flatnonzero(np.frombuffer(found, "<u4") == line_break)
+            known.update(zip(part, map(found.__getitem__, map(slice, [0, *(ends + 4).tolist()],
+                                                              [*ends.tolist(), len(found)]))))
+        rest = [p for p in new if p not in known]
+        known.update(zip(rest, ids(rest)))
+
     def cut(text: str) -> list[str]:
         if UNCLEAR.search(text):
             return re.split(r"(?<=\S)(?=[ \n])", text)
@@ -66,8 +81,7 @@ def encoder(tokenizer: str, pieces: bool) -> Callable[[Sequence[str | None]], li
         found = []
         for start in range(0, len(texts), TOGETHER):
             parts = [cut(text or "") for text in texts[start:start + TOGETHER]]
-            new = list(set().union(*parts).difference(known))
-            known.update(zip(new, ids(new)))
+            learn(list(set().union(*parts).difference(known)))
             found += [b"".join(map(known.__getitem__, p)) for p in parts]
         return found
 
