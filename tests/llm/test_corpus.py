@@ -4,6 +4,7 @@ import gzip
 import io
 import random
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -197,6 +198,35 @@ def test_short_passages_go_whole(spark, n_lines):
         assert got[100 + p] == f"head {p}\ntail {p}"
 
 
+def test_line_chunks_are_cut_alike_in_other_surroundings():
+    passage = [" ".join(words(i, 3)) for i in range(60)]
+    plain = {c[:2] for c in map(tuple, lines.text_chunks("\n".join(passage).encode(), 40, False))}
+    shifted = "\n".join([*words(70, 5), *passage, *words(71, 5)]).encode()
+    assert len(plain - {tuple(c) for c in lines.text_chunks(shifted, 40, False)}) <= 2
+    same = lines.text_chunks(b"a\n" * 1000, 40, True)
+    assert sum(c[3] for c in same) == 1000 and max(c[3] for c in same) <= lines.MOST_LINES
+
+
+def test_passages_of_short_lines_go_whole_and_single_short_lines_stay(spark):
+    passages = [[" ".join(words(100 * p + i, 3)) for i in range(18)] for p in range(20)]
+    rows = [(p, "\n".join(passage), "s", None) for p, passage in enumerate(passages)]
+    rows += [(100 + p, "\n".join(["one line", f"head {p}", *passage, f"tail {p}", "two words", "here"]), "s", None)
+             for p, passage in enumerate(passages)]
+    got = {r.doc_id: r for r in lines.drop_repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    for p in range(20):
+        assert got[p].text == rows[p][1]
+        assert got[100 + p].text == f"one line\nhead {p}\ntail {p}\ntwo words\nhere"
+        assert got[100 + p].removed_lines == 18
+
+
+def test_line_chunks_with_equal_hashes_and_other_bytes_stay(spark, monkeypatch):
+    monkeypatch.setattr(lines, "xxhash", SimpleNamespace(
+        xxh3_64_intdigest=xxhash.xxh3_64_intdigest, xxh3_128_digest=lambda data: bytes(16)))
+    rows = [(i, " ".join(words(i, 30)), "s", None) for i in range(4)] + [(9, " ".join(words(0, 30)), "s", None)]
+    got = lines.drop_repeated_passages(spark.createDataFrame(rows, DOC)).collect()
+    assert {r.doc_id: r.text for r in got} == {r[0]: r[1] for r in rows[:4]} | {9: ""}
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = odd_documents(spark).union(spark.range(2000).select(
         F.col("id") + 100, F.lit("the same text"), F.lit("s"), F.lit(None).cast("string")))
