@@ -41,6 +41,13 @@ def test_no_nested_loop_or_python(spark, sf001, name):
         assert bad not in text, bad
 
 
+@pytest.mark.parametrize("name", ["customer_pareto", "product_revenue_pareto", "product_frequency_pareto"])
+def test_revenue_rankings_write_no_text(spark, sf001, name):
+    text = _plan(getattr(jobs, name)(spark, sf001))
+    assert "Scan ExistingRDD" in text
+    assert "name#" not in text and "category#" not in text
+
+
 def test_python_only_in_the_ledger_replay(spark, sf001):
     text = _plan(jobs.allocate_credit(spark, sf001))
     assert "MapInPandas" in text

@@ -67,7 +67,8 @@ def customer_performance(orders: DataFrame, customers: DataFrame, start: DateLik
 def customer_pareto(performance: DataFrame) -> DataFrame:
     """Customers ranked by revenue (ties by id): position, share of the total, running
     revenue and share, and average ticket in cents."""
-    ranked = rank_rows(performance, [F.col("total_revenue").desc(), F.col("customer_id").asc()],
+    narrow = performance.select("customer_id", "total_revenue", "order_count", "grand_total_revenue")
+    ranked = rank_rows(narrow, [F.col("total_revenue").desc(), F.col("customer_id").asc()],
                        running={"cumulative_revenue": F.col("total_revenue")})
     g = F.col("grand_total_revenue")
     pct = lambda c: F.when(g > 0, F.col(c) / g * 100.0).otherwise(0.0)

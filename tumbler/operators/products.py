@@ -184,7 +184,8 @@ def top_product_series(by_period: DataFrame, product_ids=None, n: int = 3) -> Da
 def product_revenue_pareto(rollup: DataFrame, grand: DataFrame) -> DataFrame:
     """Products by revenue (ties by id): average price, running revenue and its share
     of all line revenue."""
-    ranked = rank_rows(rollup, [F.col("total_revenue").desc(), F.col("product_id").asc()],
+    narrow = rollup.select("product_id", "total_revenue", "total_quantity")
+    ranked = rank_rows(narrow, [F.col("total_revenue").desc(), F.col("product_id").asc()],
                        running={"cumulative_revenue": F.col("total_revenue")}, position="rank")
     g = grand.select("grand_revenue").scalar()
     return ranked.select(
@@ -199,7 +200,8 @@ def product_frequency_pareto(rollup: DataFrame, grand: DataFrame) -> DataFrame:
     """Products by order count (ties by revenue, then id): running orders and
     customer-periods as shares of distinct orders and customers -- not capped, so they
     may pass 100%."""
-    ranked = rank_rows(rollup, [F.col("order_count").desc(), F.col("total_revenue").desc(),
+    narrow = rollup.select("product_id", "order_count", "customer_periods", "total_revenue")
+    ranked = rank_rows(narrow, [F.col("order_count").desc(), F.col("total_revenue").desc(),
                                 F.col("product_id").asc()],
                        running={"cumulative_orders": F.col("order_count"),
                                 "cumulative_customers": F.col("customer_periods")},
