@@ -1,8 +1,10 @@
 """The corpus pipeline on a small table with nulls and repeated rows."""
 
 import os
+from urllib.parse import urlparse
 
 import corpus_pipeline
+from tumbler.session import shared_dir
 
 
 def test_every_stage_keeps_the_columns_and_the_last_deals_all_rows(spark, data_root):
@@ -19,3 +21,12 @@ def test_every_stage_keeps_the_columns_and_the_last_deals_all_rows(spark, data_r
     empty = documents.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_only_the_last_table_is_left(spark, data_root):
+    written = os.path.join(urlparse(shared_dir(spark)).path, "tumbler")
+    before = set(os.listdir(written)) if os.path.isdir(written) else set()
+    shards = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    left = set(os.listdir(written)) - before
+    assert len(left) == 1 and left.pop().startswith("sharding")
+    assert shards.count() > 500 and not shards.where("shard IS NULL").count()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,36 @@ from tumbler.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+class WrittenTables:
+    """The tables that ``saved`` writes inside a block of ``written_tables``."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def add(self, folder: str) -> None:
+        self._folders.append(folder)
+
+    def remove_earlier(self, spark: SparkSession) -> None:
+        """Removes all but the last.  Nothing may need them any more: what was made from them must have
+        been written itself."""
+        while len(self._folders) > 1:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+_written: ContextVar[WrittenTables | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_tables() -> Iterator[WrittenTables]:
+    """Notes the tables written inside the block, so that they can be removed."""
+    before = _written.set(WrittenTables())
+    try:
+        yield _written.get()
+    finally:
+        _written.reset(before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the session's shared folder and read back.
 
@@ -24,6 +56,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
+    if tables := _written.get():
+        tables.add(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
