@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tumbler.llm.common import saved, table
+from tumbler.llm.common import saved, table, written_tables
 from tumbler.llm.decontaminate import find_benchmark_words
 from tumbler.llm.mixing import mix_sources
 from tumbler.llm.quality import judge_quality
@@ -53,8 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the ``documents`` table; each stage's result is written and read again."""
+    """All stages on the ``documents`` table; each stage's result is written and read again.  Once it is
+    written, the result of the stage before and the stage's own working tables are removed."""
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with written_tables() as tables:
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            tables.remove_earlier(spark)
     return docs
