@@ -41,11 +41,15 @@ def first_periods(orders: DataFrame, grain=None) -> DataFrame:
             .select("customer_id", period_key("first_at", grain).alias("first_period")))
 
 
+def summary_measures() -> list[Column]:
+    """Aggregates over the (period, customer) rows of a period."""
+    return [F.sum("orders").alias("order_count"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
+            F.count(F.lit(1)).alias("distinct_customer_count")]
+
+
 def period_summary_from(cp: DataFrame) -> DataFrame:
-    return cp.groupBy("period").agg(
-        F.sum("orders").alias("order_count"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
-        F.count(F.lit(1)).alias("distinct_customer_count"))
+    return cp.groupBy("period").agg(*summary_measures())
 
 
 def period_summary(orders: DataFrame, grain=None, start: DateLike = None,
@@ -54,11 +58,15 @@ def period_summary(orders: DataFrame, grain=None, start: DateLike = None,
     return period_summary_from(customer_periods(orders, grain, start, end))
 
 
-def new_vs_returning_from(cp: DataFrame, firsts: DataFrame) -> DataFrame:
+def new_and_returning() -> list[Column]:
+    """Aggregates over (period, customer) rows that carry the customer's first period."""
     new = F.col("first_period") == F.col("period")
+    return [F.count_if(new).alias("new_customer_count"), F.count_if(~new).alias("returning_customer_count")]
+
+
+def new_vs_returning_from(cp: DataFrame, firsts: DataFrame) -> DataFrame:
     return (cp.select("period", "customer_id").join(firsts, "customer_id")
-            .groupBy("period").agg(F.count_if(new).alias("new_customer_count"),
-                                   F.count_if(~new).alias("returning_customer_count")))
+            .groupBy("period").agg(*new_and_returning()))
 
 
 def new_vs_returning(orders: DataFrame, grain=None, start: DateLike = None,
@@ -92,14 +100,11 @@ def ticket_stats(orders: DataFrame, grain=None, start: DateLike = None,
                              exact_median(selected, ["period"], "total_amount"))
 
 
-def revenue_per_customer_stats_from(cp: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """Mean and median of the (period, customer) revenues; ``medians`` (``period,
-    median``) may come precomputed."""
+def revenue_per_customer_stats_from(cp: DataFrame) -> DataFrame:
+    """Mean and median of the (period, customer) revenues."""
     valued = cp.where(F.col("revenue").isNotNull())
     means = valued.groupBy("period").agg(F.avg("revenue").alias("revenue_mean"))
-    if medians is None:
-        medians = exact_median(valued, ["period"], "revenue")
-    medians = medians.withColumnRenamed("median", "revenue_median")
+    medians = exact_median(valued, ["period"], "revenue", "revenue_median")
     periods = cp.select("period").distinct()
     return (periods.join(means, "period", "left").join(medians, "period", "left")
             .select("period", F.coalesce("revenue_mean", F.lit(0.0)).alias("revenue_mean"),

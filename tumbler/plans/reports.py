@@ -147,25 +147,24 @@ def customer_financial_summary(t: PosTables, start: DateLike = None,
 def management_summary(orders: DataFrame, grain=None, start: DateLike = None,
                        end: DateLike = None) -> DataFrame:
     """Per period: orders, revenue, customers, new and returning customers, ticket and
-    per-customer statistics -- all from one (period, customer) reduction."""
+    per-customer statistics.  All but the medians are aggregates of the same (period, customer) rows."""
     grain = canonical_grain(grain)
     cp = sales.customer_periods(orders, grain, start, end)
-    summary = sales.period_summary_from(cp)
-    nvr = sales.new_vs_returning_from(cp, sales.first_periods(orders, grain))
+    totals = cp.join(sales.first_periods(orders, grain), "customer_id").groupBy("period").agg(
+        *sales.summary_measures(), *sales.new_and_returning(),
+        F.coalesce(F.avg("revenue"), F.lit(0.0)).alias("revenue_mean"))
     selected = sales.sales_orders(orders, start, end).select(
         period_key("created_at", grain).alias("period"), F.col("total_amount").alias("v"))
     medians = exact_medians({"ticket": selected,
                              "customer": cp.select("period", F.col("revenue").alias("v"))},
                             ["period"], "v")
-    tickets = sales.ticket_stats_from(summary, medians["ticket"])
-    per_customer = sales.revenue_per_customer_stats_from(cp, medians["customer"])
-    return (summary.join(nvr, "period", "left").join(tickets, "period", "left")
-            .join(per_customer, "period", "left")
-            .select("period", "order_count", "total_revenue", "distinct_customer_count",
-                    F.coalesce("new_customer_count", F.lit(0)).alias("new_customer_count"),
-                    F.coalesce("returning_customer_count", F.lit(0))
-                    .alias("returning_customer_count"),
-                    "ticket_mean", "ticket_median", "revenue_mean", "revenue_median"))
+    for name, column in (("ticket", "ticket_median"), ("customer", "revenue_median")):
+        totals = totals.join(medians[name].withColumnRenamed("median", column), "period", "left")
+    median = lambda column: F.coalesce(column, F.lit(0.0)).alias(column)
+    return totals.select(
+        "period", "order_count", "total_revenue", "distinct_customer_count", "new_customer_count",
+        "returning_customer_count", sales.ticket_mean(), median("ticket_median"), "revenue_mean",
+        median("revenue_median"))
 
 
 # ----------------------------------------------------------------------------------
