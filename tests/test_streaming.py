@@ -139,3 +139,18 @@ def test_incremental_allocation_of_shuffled_arrivals(spark, seed):
     want = ledger.allocate_credit(spark.createDataFrame(rows, schemas.LEDGER))
     key = lambda r: r.transaction_id
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_incremental_allocation_of_a_history_in_several_stretches(spark):
+    rng = random.Random(3)
+    rows = [_ledger_row(i, 1, f"{2020 + i // 1200}-{i // 100 % 12 + 1:02}-{i % 28 + 1:02}",
+                        rng.choice(["PAYMENT_RECEIVED", "BONUS_ADDED", "SALE", "SALE"]), rng.randrange(500), i)
+            for i in range(3600)]
+    backdated = [_ledger_row(9001, 1, "2019-05-01", "BONUS_ADDED", 70, 9001),
+                 _ledger_row(9002, 1, "2021-06-15", "PAYMENT_RECEIVED", 90, 9002)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for arriving in (rows[:3000], rows[3000:], backdated):
+        _write_batches(spark, f"{work}/src", [arriving], schemas.LEDGER)
+        got = ledger_feed.run_incremental_allocation(spark, f"{work}/src", f"{work}/out")
+    want = ledger.allocate_credit(spark.createDataFrame(rows + backdated, schemas.LEDGER))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -48,6 +48,31 @@ _FOLD_SCHEMA = ("transaction_id long, customer_id long, ts timestamp_ntz, "
                 "payment_balance long, bonus_balance long")
 
 
+def make_movement():
+    """Build the rule of one ledger row: from its type, its amount and the balances before it to what it
+    takes from prepaid credit and from bonus and how it changes either.  Built inside a factory so the
+    function ships to workers by value."""
+
+    # Movement codes -> 1 prepaid credit, 2 prepaid debit, 3 bonus, 4 spend; others 0.
+    effects = {"PAYMENT_RECEIVED": 1, "BALANCE_CORRECTION_CREDIT": 1,
+               "BALANCE_CORRECTION_DEBIT": 2, "BONUS_ADDED": 3, "SALE": 4,
+               "DISCOUNT_APPLIED": 4}
+
+    def movement(kind, amount, payment, bonus):
+        effect = effects.get(kind, 0)
+        if effect == 4:
+            from_payment = min(amount, max(payment, 0))
+            from_bonus = min(amount - from_payment, max(bonus, 0))
+            return from_payment, from_bonus, from_bonus - amount, -from_bonus
+        if effect == 1:
+            return 0, 0, amount, 0
+        if effect == 2:
+            return 0, 0, -amount, 0
+        return 0, 0, 0, amount if effect == 3 else 0
+
+    return movement
+
+
 def make_ledger_fold():
     """Build the per-partition fold.  Built inside a factory so the function ships to
     workers by value; it needs only pandas and numpy there.
@@ -57,10 +82,7 @@ def make_ledger_fold():
 
     import pandas as pd
 
-    # Movement codes -> 1 prepaid credit, 2 prepaid debit, 3 bonus, 4 spend; others 0.
-    effects = {"PAYMENT_RECEIVED": 1, "BALANCE_CORRECTION_CREDIT": 1,
-               "BALANCE_CORRECTION_DEBIT": 2, "BONUS_ADDED": 3, "SALE": 4,
-               "DISCOUNT_APPLIED": 4}
+    movement = make_movement()
 
     def fold(batches):
         current, p, b = None, 0, 0
@@ -69,7 +91,7 @@ def make_ledger_fold():
             if n == 0:
                 continue
             cust = pdf["customer_id"].tolist()
-            effect = [effects.get(k, 0) for k in pdf["transaction_type"].tolist()]
+            kinds = pdf["transaction_type"].tolist()
             amt = pdf["amount"].tolist()
             start_p = pdf["start_payment"].tolist() if "start_payment" in pdf else None
             start_b = pdf["start_bonus"].tolist() if "start_bonus" in pdf else None
@@ -80,26 +102,9 @@ def make_ledger_fold():
                     current = c
                     p = start_p[i] if start_p is not None else 0
                     b = start_b[i] if start_b is not None else 0
-                e, a = effect[i], amt[i]
-                if e == 4:
-                    cover = p if p > 0 else 0
-                    up = a if a < cover else cover
-                    rest = a - up
-                    cover = b if b > 0 else 0
-                    ub = rest if rest < cover else cover
-                    from_p[i], from_b[i] = up, ub
-                    delta_p[i], delta_b[i] = ub - a, -ub
-                    p += ub - a
-                    b -= ub
-                elif e == 1:
-                    delta_p[i] = a
-                    p += a
-                elif e == 2:
-                    delta_p[i] = -a
-                    p -= a
-                elif e == 3:
-                    delta_b[i] = a
-                    b += a
+                from_p[i], from_b[i], delta_p[i], delta_b[i] = movement(kinds[i], amt[i], p, b)
+                p += delta_p[i]
+                b += delta_b[i]
                 bal_p[i], bal_b[i] = p, b
             res = pdf[["transaction_id", "customer_id", "ts", "transaction_type", "amount",
                        "seq"]].copy()
