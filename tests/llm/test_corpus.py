@@ -1,5 +1,6 @@
 """Duplicates, contamination, mixing, archives and shards, on texts made up for the tests."""
 
+import contextlib
 import gzip
 import io
 import random
@@ -239,3 +240,18 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) <= set(range(4))
     assert max(size.values()) - min(size.values()) <= 2 * max(r.size for r in got)
     assert sharding.shard_records(rows.limit(0), 4).count() == 0
+
+
+def test_mixing_shuffles_texts_once_to_number_and_place_them(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "x y z") for i in range(9)], "doc_id long, source string, text string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # joins as between tables too large to broadcast
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            mixing.mix_sources(docs).explain("simple")
+    finally:
+        spark.conf.set(name, before)
+    placing = out.getvalue().split("Generate inline(pieces", 1)[1].split("Scan ExistingRDD", 1)[0]
+    assert placing.count("Exchange hashpartitioning") == 1

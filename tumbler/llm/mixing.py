@@ -141,7 +141,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("source", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")).join(
         goals, F.col("source").eqNullSafe(F.col("goal_of"))).select(
-        F.col("source").alias("of"), F.col("bucket").alias("in_bucket"), "offset", "source_size", "target")
+        F.struct("source").alias("of"), "bucket", "offset", "source_size", "target")
 
     # The draws: which source's how-manieth draw goes to which shard, and how many words it takes.
     wanted, whole = F.round("target").cast("long"), F.col("source_size")
@@ -160,11 +160,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
              .select("from", _block_of("draw", "n_blocks", "key").alias("number"), "shard",
                      (F.col("wanted") - taken_before).alias("left"), F.xxhash64("key", "draw").alias("place")))
 
-    upto = Window.partitionBy("source", "bucket").orderBy("order")
-    numbered = rows.withColumn("position", F.row_number().over(upto)).withColumn(
+    # The rows meet their offsets by the very columns that number them, so that the texts are shuffled once for
+    # both.  A struct with a null equals another, which a null source doesn't.
+    upto = Window.partitionBy("of", "bucket").orderBy("order")
+    numbered = rows.withColumn("of", F.struct("source")).withColumn("position", F.row_number().over(upto)).withColumn(
         "end", F.sum("size").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    placed = numbered.join(offsets, F.col("source").eqNullSafe(F.col("of"))
-                           & (F.col("bucket") == F.col("in_bucket")))
+    placed = numbered.join(offsets, ["of", "bucket"])
     start = F.col("offset") + F.col("end") - F.col("size")
     row_id = F.struct("source", "bucket", "position").alias("row_id")
     pieces = (placed.select("row", "source", row_id, "size", "source_size", "target",
