@@ -33,9 +33,14 @@ def no_broadcasts(spark):
 
 
 def _plan(df) -> str:
-    text = io.StringIO()
-    with contextlib.redirect_stdout(text):
-        df.explain("simple")
+    name, text = "spark.sql.maxMetadataStringLength", io.StringIO()
+    before = df.sparkSession.conf.get(name)
+    df.sparkSession.conf.set(name, "1000")  # else long column numbers cut the filters off
+    try:
+        with contextlib.redirect_stdout(text):
+            df.explain("simple")
+    finally:
+        df.sparkSession.conf.set(name, before)
     return text.getvalue()
 
 
