@@ -3,10 +3,12 @@ Python runs only in the ledger replay."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from tumbler.plans import jobs
+from tumbler.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -41,6 +43,15 @@ def test_no_nested_loop_or_python(spark, sf001, name):
         assert bad not in text, bad
 
 
+@pytest.mark.parametrize("name", ["product_performance", "product_performance_by_period", "category_performance",
+                                  "products_bought_together"])
+def test_order_lines_are_grouped_in_parts_that_follow_their_size(spark, sf001, name):
+    """A given number of parts is kept; others are merged, up to gigabytes of one task's memory."""
+    text = _plan(getattr(jobs, name)(spark, sf001))
+    splits = read_table(spark, sf001, "order_items").rdd.getNumPartitions()
+    assert re.search(rf"hashpartitioning\(order_id#\d+L?, {16 * splits}\), REPARTITION_BY_NUM", text)
+
+
 @pytest.mark.parametrize("name", ["customer_pareto", "product_revenue_pareto", "product_frequency_pareto"])
 def test_revenue_rankings_write_no_text(spark, sf001, name):
     text = _plan(getattr(jobs, name)(spark, sf001))

@@ -6,6 +6,8 @@ no date range, every customer."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,20 @@ from tumbler.operators import (audit, billing, cohorts, customer_counts, custome
                                order_times, products as prod, rfm, sales, store_credit)
 from tumbler.plans import reports
 from tumbler.session import new_work_dir
-from tumbler.sources.tables import PosTables, load_tables, read_table
+from tumbler.sources.tables import PosTables, dealt, load_tables, read_table
 
 
 def _t(spark: SparkSession, root: str | PosTables) -> PosTables:
     return root if isinstance(root, PosTables) else load_tables(spark, root)
 
 
+def _t_by_order(spark: SparkSession, root: str | PosTables) -> PosTables:
+    """The same for reports that group order lines: read from files, these are dealt out by order.
+    Given tables stay as they are, as they may be stored by order."""
+    t = _t(spark, root)
+    return t if t is root else replace(t, order_items=dealt(t.order_items, "order_id"))
+
+
 def data_end_date(orders: DataFrame):
     """The date of the latest order, as a scalar subquery (the default RFM as-of)."""
     return orders.agg(F.to_date(F.max("created_at"))).scalar()
@@ -450,27 +459,27 @@ def cohort_matrix(spark, root, grain="month", start: DateLike = None, end: DateL
 
 def product_performance(spark, root, start: DateLike = None, end: DateLike = None):
     """Per product: quantity, line revenue, distinct orders and customers."""
-    t = _t(spark, root)
+    t = _t_by_order(spark, root)
     return prod.product_performance(t.order_items, t.products, t.orders, start, end)
 
 
 def product_performance_by_period(spark, root, grain="month", start: DateLike = None,
                                   end: DateLike = None):
     """Product performance per product and period."""
-    t = _t(spark, root)
+    t = _t_by_order(spark, root)
     return prod.product_performance_by_period(t.order_items, t.products, t.orders, grain,
                                               start, end)
 
 
 def category_performance(spark, root, grain="month", start: DateLike = None, end: DateLike = None):
     """Quantity, revenue, distinct orders and customers per service category and period."""
-    t = _t(spark, root)
+    t = _t_by_order(spark, root)
     return prod.category_performance(t.order_items, t.products, t.orders, grain, start, end)
 
 
 def products_bought_together(spark, root, start: DateLike = None, end: DateLike = None):
     """Pairs of services ordered together, with support, confidence and lift."""
-    t = _t(spark, root)
+    t = _t_by_order(spark, root)
     return prod.products_bought_together(t.order_items, t.products, t.orders, start, end)
 
 

@@ -31,6 +31,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+#: Tasks that the rows of one input split are dealt to.
+TASKS_PER_SPLIT = 16
+
+
+def dealt(table: DataFrame, key: str) -> DataFrame:
+    """The rows of a table just read, dealt out by ``key`` to a number of tasks that follows the table's size.
+
+    Spark merges shuffled rows into one part per core or into parts of 64 MB, whichever is smaller.
+    Packed rows of few numbers grow over twentyfold when they are sorted and grouped, so such parts
+    take gigabytes of a task's memory.  Parts whose number is given are left as they are."""
+    return table.repartition(TASKS_PER_SPLIT * max(1, table.rdd.getNumPartitions()), key)
+
+
 def load_tables(spark: SparkSession, root: str) -> PosTables:
     """All seven tables under ``root`` (one ``<name>.parquet`` each).
 
