@@ -2,13 +2,15 @@
 
 import csv
 import glob
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tumbler.sources import schemas
 from tumbler.sources.export import export_order_report
-from tumbler.sources.ingest import REASONS, ingest_pos_snapshot
+from tumbler.sources.ingest import REASONS, flag_tables, ingest_pos_snapshot
+from tumbler.sources.tables import read_table
 from tests.helpers import tables
 
 
@@ -54,6 +56,15 @@ def test_ingest_flags_without_removing_rows(spark):
     assert "ts" in typed.columns and typed.where(F.col("ts").isNull()).count() == 1
 
 
+def test_lines_and_payments_meet_their_orders_in_parts_that_follow_the_size(spark, sf001, capsys):
+    """A given number of parts is kept; others are merged, up to gigabytes of one task's memory."""
+    _, quarantine = flag_tables(spark, sf001)
+    quarantine.explain()
+    splits = read_table(spark, sf001, "pos_orders").rdd.getNumPartitions()
+    dealt = re.findall(rf"hashpartitioning\(order_id#\d+L?, {16 * splits}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert len(dealt) == 2
+
+
 def test_export_totals_use_order_amounts_not_lines(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = tables(

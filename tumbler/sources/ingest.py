@@ -17,7 +17,7 @@ from tumbler.functions.timestamps import ledger_time
 from tumbler.operators.common import EXECUTION_STATUSES, PAYMENT_STATUSES
 from tumbler.operators.ledger import CREDIT_TYPES, DEBIT_TYPES
 from tumbler.sources.store import StoredRowsMismatch, counted_write
-from tumbler.sources.tables import load_tables
+from tumbler.sources.tables import dealt, load_tables
 
 #: (table, reason) pairs reported, in report order.
 REASONS = (
@@ -72,6 +72,7 @@ def _repeated_quarantine(table: str, df: DataFrame) -> DataFrame:
 def flag_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """(typed tables, quarantine) of the snapshot under ``root``, both lazy."""
     t = load_tables(spark, root)
+    known_orders = _known(dealt(t.orders, "order_id"), "order_id", "__known_order")
     orders = (t.orders.join(_known(t.customers, "customer_id", "__known_customer"),
                             "customer_id", "left"))
     orders_f = _flagged(orders, {
@@ -82,12 +83,11 @@ def flag_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], D
         "bad_payment_status": F.coalesce(~F.col("payment_status").isin(*PAYMENT_STATUSES),
                                          F.lit(True)),
     })
-    items = (t.order_items.join(_known(t.orders, "order_id", "__known_order"), "order_id", "left")
+    items = (t.order_items.join(known_orders, "order_id", "left")
              .join(_known(t.products, "product_id", "__known_product"), "product_id", "left"))
     items_f = _flagged(items, {"unknown_order": F.col("__known_order").isNull(),
                                "unknown_product": F.col("__known_product").isNull()})
-    payments = t.order_payments.join(_known(t.orders, "order_id", "__known_order"), "order_id",
-                                     "left")
+    payments = t.order_payments.join(known_orders, "order_id", "left")
     payments_f = _flagged(payments, {
         "null_order": F.col("order_id").isNull(),
         "unknown_order": F.col("order_id").isNotNull() & F.col("__known_order").isNull(),
